@@ -37,10 +37,11 @@ def checked_orders(log: DataFrame) -> DataFrame:
     )
 
 
-def order_records(log: DataFrame) -> DataFrame:
+def order_records(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Accepted order lines ``topic, partition, offset, ip, category, amount``, one per record."""
     checked = checked_orders(log).where(F.col("reason").isNull())
-    return distinct_records(checked.select(*RECORD_KEY, "ip", "category", "amount"))
+    accepted = checked.select(*RECORD_KEY, "ip", "category", "amount")
+    return distinct_records(accepted) if dedupe else accepted
 
 
 def order_rejects(log: DataFrame) -> DataFrame:
@@ -54,6 +55,21 @@ def with_ip_number(orders: DataFrame) -> DataFrame:
     return orders.withColumn("ip_num", ipv4_number(F.col("ip")))
 
 
+def prepare_ranges(ranges: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_RANGE_ROWS) -> DataFrame:
+    """The range-join build side, size-checked once; reuse it across micro-batches."""
+    if "_block" in ranges.columns:
+        return ranges
+    return broadcast_if_small(
+        range_blocks(ranges).select(
+            F.col("block").alias("_block"),
+            F.col("ip_start").alias("_ip_start"),
+            F.col("ip_end").alias("_ip_end"),
+            F.col("province"),
+        ),
+        max_broadcast_rows,
+    )
+
+
 def geolocate(orders: DataFrame, ranges: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_RANGE_ROWS) -> DataFrame:
     """Add ``province`` from the range holding ``ip_num``; null when none does.
 
@@ -64,15 +80,7 @@ def geolocate(orders: DataFrame, ranges: DataFrame, max_broadcast_rows: int = MA
     both sides shuffle on the block and adaptive execution splits hot blocks.
     Ranges must be disjoint (``load_ip_ranges`` checks), so at most one matches.
     """
-    blocks = broadcast_if_small(
-        range_blocks(ranges).select(
-            F.col("block").alias("_block"),
-            F.col("ip_start").alias("_ip_start"),
-            F.col("ip_end").alias("_ip_end"),
-            F.col("province"),
-        ),
-        max_broadcast_rows,
-    )
+    blocks = prepare_ranges(ranges, max_broadcast_rows)
     probe = orders.withColumn("_probe_block", F.shiftright(F.col("ip_num"), BLOCK_BITS))
     joined = probe.join(
         blocks,

@@ -44,14 +44,15 @@ def checked_payments(log: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).drop("is_object")
 
 
-def payment_records(log: DataFrame, with_timestamp: bool = False) -> DataFrame:
+def payment_records(log: DataFrame, with_timestamp: bool = False, dedupe: bool = True) -> DataFrame:
     """Accepted payments, one row per (topic, partition, offset).
 
     ``with_timestamp`` keeps the broker timestamp for arrival-order work.
     """
     extra = ("timestamp",) if with_timestamp else ()
     checked = checked_payments(log).where(F.col("reason").isNull())
-    return distinct_records(checked.select(*RECORD_COLUMNS, *extra))
+    accepted = checked.select(*RECORD_COLUMNS, *extra)
+    return distinct_records(accepted) if dedupe else accepted
 
 
 def payment_rejects(log: DataFrame) -> DataFrame:

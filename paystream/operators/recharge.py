@@ -130,17 +130,24 @@ def with_time_buckets(df: DataFrame) -> DataFrame:
     )
 
 
-def recharge_facts(log: DataFrame, **codes: str) -> DataFrame:
+def recharge_facts(log: DataFrame, dedupe: bool = True, **codes: str) -> DataFrame:
     """Classified, time-bucketed accepted records, one row per record.
 
     Columns: the record key, ``service, result_code, fee, province_code,
     request_id, notify_time, is_order, is_success, is_failed, paid, minute,
     hour, day`` and the broker ``timestamp``. Metrics select a few of them;
-    Catalyst prunes the rest before the de-duplicating shuffle.
+    Catalyst prunes the rest before the de-duplicating shuffle. A topic
+    stream already delivers each offset once, so streams pass
+    ``dedupe=False`` and keep no de-duplication state.
     """
-    checked = checked_recharge(log, **codes).where(F.col("reason").isNull())
-    facts = with_time_buckets(classify(checked, **codes)).drop("value", "reason")
-    return distinct_records(facts)
+    return facts_from_checked(checked_recharge(log, **codes), dedupe, **codes)
+
+
+def facts_from_checked(checked: DataFrame, dedupe: bool = True, **codes: str) -> DataFrame:
+    """``recharge_facts`` from rows already parsed by ``checked_recharge``."""
+    accepted = checked.where(F.col("reason").isNull())
+    facts = with_time_buckets(classify(accepted, **codes)).drop("value", "reason")
+    return distinct_records(facts) if dedupe else facts
 
 
 def time_buckets(facts: DataFrame) -> DataFrame:

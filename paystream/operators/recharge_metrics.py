@@ -23,13 +23,19 @@ from paystream.operators.sizing import broadcast_if_small
 MAX_BROADCAST_DICTIONARY_ROWS = 1_000_000
 
 
-def _dictionary(dictionary: DataFrame) -> DataFrame:
+def prepare_dictionary(dictionary: DataFrame) -> DataFrame:
+    """The dictionary as a join side, size-checked once; reuse it across micro-batches."""
+    if "_code" in dictionary.columns:
+        return dictionary
     return broadcast_if_small(
         dictionary.select(F.col("code").alias("_code"), F.col("name").alias("_name")),
         MAX_BROADCAST_DICTIONARY_ROWS,
     )
 
 
+_dictionary = prepare_dictionary
+
+
 def name_provinces(df: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add ``province``: the dictionary name of ``province_code``, '' when unknown."""
     joined = df.join(_dictionary(dictionary), F.col("province_code") == F.col("_code"), "left")
