@@ -42,7 +42,16 @@ def _in_two_parts(log: DataFrame, topic_dir: str, cap: int, run) -> None:
     run()
 
 
+# records one micro-batch shuffle task is sized for
+RECORDS_PER_BATCH_TASK = 200_000
+# input records per partition of the counters' state
+RECORDS_PER_STATE_PARTITION = 2_000_000
+
+
 def _run_job(job: TopicJob, log: DataFrame) -> TopicJob:
+    sizes = log.agg(F.count_distinct("partition").alias("partitions"), F.count(F.lit(1)).alias("records")).collect()[0]
+    job.batch_shuffle_partitions = max(1, job.records_per_trigger * sizes.partitions // RECORDS_PER_BATCH_TASK)
+    job.state_partitions = max(1, sizes.records // RECORDS_PER_STATE_PARTITION)
     _in_two_parts(log, job.topic_dir, job.records_per_trigger, job.process_available)
     return job
 

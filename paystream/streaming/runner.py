@@ -55,10 +55,18 @@ def run_until_caught_up(
 
 
 def skip_empty(handle_batch: BatchHandler) -> BatchHandler:
-    """Wrap a handler so that empty micro-batches write nothing."""
+    """Wrap a handler so that empty micro-batches write nothing.
+
+    The batch is cached first, so the emptiness test and the handler's
+    writes compute it (and, for a stateful query, update its state) once.
+    """
 
     def handler(df: DataFrame, batch_id: int) -> None:
-        if not df.isEmpty():
-            handle_batch(df, batch_id)
+        df.persist()
+        try:
+            if not df.isEmpty():
+                handle_batch(df, batch_id)
+        finally:
+            df.unpersist()
 
     return handler
