@@ -19,6 +19,8 @@ from paystream.sources.logs import distinct_records
 
 # largest range-join build side that is shipped to every task
 MAX_BROADCAST_RANGE_ROWS = 2_000_000
+# distinct join keys that rows without an address are spread over
+NULL_BLOCKS = 4096
 
 
 def checked_orders(log: DataFrame) -> DataFrame:
@@ -81,7 +83,12 @@ def geolocate(orders: DataFrame, ranges: DataFrame, max_broadcast_rows: int = MA
     Ranges must be disjoint (``load_ip_ranges`` checks), so at most one matches.
     """
     blocks = prepare_ranges(ranges, max_broadcast_rows)
-    probe = orders.withColumn("_probe_block", F.shiftright(F.col("ip_num"), BLOCK_BITS))
+    # invalid addresses get a negative block that matches no range, spread by
+    # record key, so a shuffle join never sends them all to one task
+    spread_block = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in RECORD_KEY]), F.lit(NULL_BLOCKS))
+    probe = orders.withColumn(
+        "_probe_block", F.coalesce(F.shiftright(F.col("ip_num"), BLOCK_BITS), spread_block)
+    )
     joined = probe.join(
         blocks,
         (F.col("_probe_block") == F.col("_block"))

@@ -44,10 +44,18 @@ def read_all_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """Keep one row per (topic, partition, offset).
 
-    Callers project the columns they need first, so the shuffle on the record
-    key carries compact typed columns rather than whole raw values.
+    Rows equal in the record key are copies, equal in every column, and all
+    derived columns are functions of the row, so a plain ``distinct`` over
+    the projected columns keeps exactly one row per key. It plans as a hash
+    aggregate with map-side combine (``dropDuplicates`` would aggregate
+    ``first()`` of string columns, which forces a sort). Callers project the
+    columns they need first, so the shuffle carries compact typed columns
+    rather than whole raw values.
     """
-    return df.dropDuplicates(list(RECORD_KEY))
+    missing = [c for c in RECORD_KEY if c not in df.columns]
+    if missing:
+        raise ValueError(f"records need the key columns {missing}")
+    return df.distinct()
 
 
 def partition_extents(logs: DataFrame) -> DataFrame:
