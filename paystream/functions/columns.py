@@ -59,6 +59,14 @@ def parse_wall_clock(text: Column, pattern: str, length: int) -> Column:
     return F.try_to_timestamp(F.substring(text, 1, length), F.lit(pattern))
 
 
+def epoch_millis(text: Column) -> Column:
+    """``yyyyMMddHHmmssSSS`` at the start of ``text`` as epoch milliseconds, null if invalid."""
+    second = parse_wall_clock(text, "yyyyMMddHHmmss", 14)
+    millis = F.substring(text, 15, 3)
+    valid = second.isNotNull() & F.coalesce(millis.rlike(r"^[0-9]{3}\z"), F.lit(False))
+    return F.when(valid, F.unix_millis(second) + millis.cast("bigint"))
+
+
 def parse_day(text: Column) -> Column:
     """The first ten characters of ``text`` as a ``yyyy-MM-dd`` date, null if invalid."""
     return F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")

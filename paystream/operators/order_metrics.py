@@ -35,3 +35,12 @@ def revenue_by_province(located: DataFrame) -> DataFrame:
 def revenue_by_province_category(located: DataFrame) -> DataFrame:
     """Revenue and orders per (province, category)."""
     return _revenue(located, "province", "category")
+
+
+def category_hourly_revenue(orders: DataFrame) -> DataFrame:
+    """Revenue and orders per category and hour of broker time.
+
+    Order lines carry no event time, so the hour is the broker's append
+    time; rows need the envelope ``timestamp``.
+    """
+    return _revenue(orders.withColumn("hour", F.date_trunc("hour", F.col("timestamp"))), "category", "hour")

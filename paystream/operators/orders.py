@@ -39,10 +39,14 @@ def checked_orders(log: DataFrame) -> DataFrame:
     )
 
 
-def order_records(log: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Accepted order lines ``topic, partition, offset, ip, category, amount``, one per record."""
+def order_records(log: DataFrame, dedupe: bool = True, with_timestamp: bool = False) -> DataFrame:
+    """Accepted order lines ``topic, partition, offset, ip, category, amount``, one per record.
+
+    ``with_timestamp`` keeps the broker timestamp.
+    """
     checked = checked_orders(log).where(F.col("reason").isNull())
-    accepted = checked.select(*RECORD_KEY, "ip", "category", "amount")
+    extra = ("timestamp",) if with_timestamp else ()
+    accepted = checked.select(*RECORD_KEY, "ip", "category", "amount", *extra)
     return distinct_records(accepted) if dedupe else accepted
 
 

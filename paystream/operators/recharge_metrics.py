@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystream.functions.columns import half_up_tenths, sum_amount
+from paystream.functions.columns import epoch_millis, half_up_tenths, sum_amount
 from paystream.operators.ranking import top_k
 from paystream.operators.recharge import classify, province_present
 from paystream.settings import RECORD_KEY
@@ -225,3 +225,36 @@ def recharge_read_totals(checked: DataFrame) -> DataFrame:
         F.count_if("is_success").cast("bigint").alias("successes"),
         sum_amount("paid").alias("amount"),
     )
+
+
+def notify_latency(facts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Notification latency of recharge orders per province name.
+
+    Latency is ``receiveNotifyTime`` minus the request time, both read to the
+    millisecond (the first 17 characters, ``yyyyMMddHHmmssSSS``); orders where
+    either does not parse are left out. Per province: orders measured, and
+    the smallest, mean and largest latency in milliseconds.
+    """
+    latency = (epoch_millis(F.col("notify_time")) - epoch_millis(F.col("request_id"))).alias("latency_ms")
+    timed = province_lookup(facts, dictionary).select("province", latency).where(F.col("latency_ms").isNotNull())
+    return timed.groupBy("province").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min("latency_ms").alias("min_latency_ms"),
+        F.avg("latency_ms").alias("avg_latency_ms"),
+        F.max("latency_ms").alias("max_latency_ms"),
+    )
+
+
+def province_hourly_success(facts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Orders, successes and success percentage per province name and hour."""
+    per_code = (
+        province_present(facts)
+        .groupBy("province_code", "hour")
+        .agg(F.count(F.lit(1)).alias("orders"), F.count_if("is_success").cast("bigint").alias("successes"))
+    )
+    counts = (
+        name_provinces(per_code, dictionary)
+        .groupBy("province", "hour")
+        .agg(F.sum("orders").cast("bigint").alias("orders"), F.sum("successes").cast("bigint").alias("successes"))
+    )
+    return counts.withColumn("success_pct", half_up_tenths(F.col("successes"), F.col("orders"), 100))

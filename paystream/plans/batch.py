@@ -196,6 +196,18 @@ def approx_fee_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rm.approx_fee_quantiles(recharge_facts(t.recharge), t.dictionary)
 
 
+def notify_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notification latency of recharge orders per province."""
+    t = Tables(spark, data_dir)
+    return rm.notify_latency(recharge_facts(t.recharge), t.dictionary)
+
+
+def province_hourly_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, successes and success percentage per province and hour."""
+    t = Tables(spark, data_dir)
+    return rm.province_hourly_success(recharge_facts(t.recharge), t.dictionary)
+
+
 # ---- shop orders ----------------------------------------------------------
 
 
@@ -259,6 +271,11 @@ def revenue_by_province_category(spark: SparkSession, data_dir: str) -> DataFram
     return om.revenue_by_province_category(_located(spark, data_dir))
 
 
+def category_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and orders per category and broker-time hour."""
+    return om.category_hourly_revenue(order_records(Tables(spark, data_dir).orders, with_timestamp=True))
+
+
 # ---- payments -------------------------------------------------------------
 
 

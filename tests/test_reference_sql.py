@@ -53,6 +53,9 @@ QUERIES = {
     "lateness_profile": batch.lateness_profile,
     "ingest_reconciliation": batch.ingest_reconciliation,
     "resume_from_saved_offsets": batch.resume_from_saved_offsets_batch,
+    "notify_latency": batch.notify_latency,
+    "province_hourly_success": batch.province_hourly_success,
+    "category_hourly_revenue": batch.category_hourly_revenue,
 }
 
 SQL = reference_sql()
