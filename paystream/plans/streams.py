@@ -32,8 +32,29 @@ from paystream.streaming.jobs import OrderRevenue, PaymentStats, RechargeMonitor
 from paystream.streaming.runner import run_until_caught_up, skip_empty
 
 
-def _in_two_parts(log: DataFrame, topic_dir: str, cap: int, run) -> None:
-    """Land the topic half at a time; ``run()`` after each half resumes from its checkpoints."""
+# micro-batches a stream is split into when its contract sets no intake cap
+DEFAULT_ROUNDS = 8
+
+
+def cap_for_rounds(log: DataFrame, rounds: int = DEFAULT_ROUNDS) -> int:
+    """Records per partition per trigger that read the fullest partition in ``rounds`` batches."""
+    fullest = (
+        distinct_records(log.select("topic", "partition", "offset"))
+        .groupBy("topic", "partition")
+        .count()
+        .agg(F.coalesce(F.max("count"), F.lit(0)))
+        .collect()[0][0]
+    )
+    return max(1, -(-fullest // rounds))
+
+
+def _in_two_parts(log: DataFrame, topic_dir: str, cap: int | None, run) -> None:
+    """Land the topic half at a time; ``run()`` after each half resumes from its checkpoints.
+
+    ``cap`` is records per partition per trigger; None splits the stream
+    into about ``DEFAULT_ROUNDS`` micro-batches.
+    """
+    cap = cap or cap_for_rounds(log)
     rounds = round_count(log, cap)
     split = max(1, rounds // 2)
     land_topic(log, topic_dir, cap, (None, split))
@@ -100,11 +121,12 @@ def payment_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running counters of all three jobs, read back from their stores."""
-    # counters have no intake requirement here; larger rounds mean fewer batches
+    # counters have no intake requirement here, so each job runs in about eight batches
+    t = Tables(spark, data_dir)
     stores = [
-        recharge_job(spark, data_dir, cap=1_000).store(),
-        order_job(spark, data_dir, cap=1_000).store(),
-        payment_job(spark, data_dir, cap=1_000).store().where(F.col("key") == S.DAY_PAYMENT_KEY),
+        recharge_job(spark, data_dir, cap=cap_for_rounds(t.recharge)).store(),
+        order_job(spark, data_dir, cap=cap_for_rounds(t.orders)).store(),
+        payment_job(spark, data_dir, cap=cap_for_rounds(t.payments)).store().where(F.col("key") == S.DAY_PAYMENT_KEY),
     ]
     return stores[0].unionByName(stores[1]).unionByName(stores[2])
 
@@ -151,7 +173,7 @@ def jdbc_append(
     url: str | None = None,
     table: str = "PROVINCE_HOURLY_FAILURES",
     properties: dict[str, str] | None = None,
-    cap: int = 1_000,
+    cap: int | None = None,
 ) -> DataFrame:
     """Per-batch hourly province failures appended to a relational table, summed back.
 
@@ -185,7 +207,7 @@ def jdbc_append(
 # ---- per-batch deltas and cumulative snapshots ----------------------------
 
 
-def _recharge_batches(spark: SparkSession, data_dir: str, name: str, handle, cap: int = 1_000) -> str:
+def _recharge_batches(spark: SparkSession, data_dir: str, name: str, handle, cap: int | None = None) -> str:
     t = Tables(spark, data_dir)
     work = run_dir(spark, name)
     topic = f"{work}/topic"
@@ -271,7 +293,9 @@ def stream_rate_limited(spark: SparkSession, data_dir: str, cap: int = S.RECHARG
 # ---- native stateful streaming aggregations --------------------------------
 
 
-def _running(spark: SparkSession, log: DataFrame, name: str, aggregate, keys: list[str], cap: int = 1_000) -> DataFrame:
+def _running(
+    spark: SparkSession, log: DataFrame, name: str, aggregate, keys: list[str], cap: int | None = None
+) -> DataFrame:
     """Run a stateful aggregation in update mode over a landed topic, stopping and resuming once.
 
     No watermark: every record updates its own group however late it is,
@@ -310,7 +334,7 @@ def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     def per_hour(stream: DataFrame) -> DataFrame:
         return rm.hourly_flow(recharge_facts(stream, dedupe=False))
 
-    return _running(spark, Tables(spark, data_dir).recharge, "stream_late_records", per_hour, ["hour"], cap=500).select(
+    return _running(spark, Tables(spark, data_dir).recharge, "stream_late_records", per_hour, ["hour"]).select(
         "hour", "successes", "amount"
     )
 
@@ -321,12 +345,12 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     def per_category(stream: DataFrame) -> DataFrame:
         return om.revenue_by_category(order_records(stream, dedupe=False))
 
-    return _running(spark, Tables(spark, data_dir).orders, "stream_resume", per_category, ["category"], cap=500).select(
+    return _running(spark, Tables(spark, data_dir).orders, "stream_resume", per_category, ["category"]).select(
         "category", "revenue", "orders"
     )
 
 
-def stream_top_provinces(spark: SparkSession, data_dir: str, cap: int = 1_000) -> DataFrame:
+def stream_top_provinces(spark: SparkSession, data_dir: str, cap: int | None = None) -> DataFrame:
     """Top-10 provinces re-ranked after every batch over all records read so far.
 
     The stream keeps order and failure counts per province (complete output
@@ -361,7 +385,7 @@ def stream_top_provinces(spark: SparkSession, data_dir: str, cap: int = 1_000) -
 # ---- topics, landing tables, restarts ---------------------------------------
 
 
-def topic_stream_read(spark: SparkSession, data_dir: str, cap: int = 1_000) -> DataFrame:
+def topic_stream_read(spark: SparkSession, data_dir: str, cap: int | None = None) -> DataFrame:
     """Every landed topic read as a stream from its earliest offsets, each record once."""
     t = Tables(spark, data_dir)
     work = run_dir(spark, "topic_stream_read")
@@ -430,7 +454,7 @@ def payment_landing_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resume_from_saved_offsets(spark: SparkSession, data_dir: str, group: str = S.RECHARGE_GROUP, cap: int = 1_000) -> DataFrame:
+def resume_from_saved_offsets(spark: SparkSession, data_dir: str, group: str = S.RECHARGE_GROUP, cap: int | None = None) -> DataFrame:
     """Restart the recharge job as ``group`` from its saved positions and total what it reads.
 
     Every partition starts at the group's saved next offset, or at its
