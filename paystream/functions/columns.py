@@ -67,9 +67,9 @@ def epoch_millis(text: Column) -> Column:
     return F.when(valid, F.unix_millis(second) + millis.cast("bigint"))
 
 
-def parse_day(text: Column) -> Column:
-    """The first ten characters of ``text`` as a ``yyyy-MM-dd`` date, null if invalid."""
-    return F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+def parse_day(text: Column, pattern: str = "yyyy-MM-dd") -> Column:
+    """The first ten characters of ``text`` as a date in ``pattern``, null if invalid."""
+    return F.try_to_date(F.substring(text, 1, 10), pattern)
 
 
 def ipv4_number(ip: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystream.functions.columns import AMOUNT, ipv4_number, is_decimal_text
-from paystream.operators.sizing import broadcast_if_small
+from paystream.operators.sizing import broadcast_if_small, require_no_rejects
 from paystream.settings import RECORD_KEY
 from paystream.sources.ip_ranges import BLOCK_BITS, range_blocks
 from paystream.sources.logs import distinct_records
@@ -23,9 +23,13 @@ MAX_BROADCAST_RANGE_ROWS = 2_000_000
 NULL_BLOCKS = 4096
 
 
-def checked_orders(log: DataFrame) -> DataFrame:
+# order line token separator, as a regular expression
+ORDER_SEPARATOR = " "
+
+
+def checked_orders(log: DataFrame, separator: str = ORDER_SEPARATOR) -> DataFrame:
     """Every envelope row with ``ip, category, amount`` and ``reason`` (null if accepted)."""
-    tokens = F.split(F.col("value"), " ", -1)
+    tokens = F.split(F.col("value"), separator, -1)
     amount_text = F.get(tokens, 4)
     reason = F.when(F.size(tokens) < 5, F.lit("too_few_tokens")).when(
         ~is_decimal_text(amount_text) | amount_text.try_cast(AMOUNT).isNull(), F.lit("bad_amount")
@@ -39,12 +43,16 @@ def checked_orders(log: DataFrame) -> DataFrame:
     )
 
 
-def order_records(log: DataFrame, dedupe: bool = True, with_timestamp: bool = False) -> DataFrame:
+def order_records(log: DataFrame, dedupe: bool = True, with_timestamp: bool = False, strict: bool = False) -> DataFrame:
     """Accepted order lines ``topic, partition, offset, ip, category, amount``, one per record.
 
-    ``with_timestamp`` keeps the broker timestamp.
+    ``with_timestamp`` keeps the broker timestamp; with ``strict`` any
+    unreadable line raises instead of being quarantined.
     """
-    checked = checked_orders(log).where(F.col("reason").isNull())
+    checked = checked_orders(log)
+    if strict:
+        require_no_rejects(checked, "order")
+    checked = checked.where(F.col("reason").isNull())
     extra = ("timestamp",) if with_timestamp else ()
     accepted = checked.select(*RECORD_KEY, "ip", "category", "amount", *extra)
     return distinct_records(accepted) if dedupe else accepted

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystream.functions.columns import is_json_object, json_text_fields, parse_day, to_amount
+from paystream.operators.sizing import require_no_rejects
 from paystream.settings import RECORD_KEY
 from paystream.sources.logs import distinct_records
 
@@ -19,8 +20,11 @@ FIELDS = ("date", "phoneNum", "money")
 RECORD_COLUMNS = ("topic", "partition", "offset", "phone", "date_text", "day", "month", "amount")
 
 
-def checked_payments(log: DataFrame) -> DataFrame:
-    """Every envelope row with the typed payment fields and ``reason`` (null if accepted)."""
+def checked_payments(log: DataFrame, day_pattern: str = "yyyy-MM-dd") -> DataFrame:
+    """Every envelope row with the typed payment fields and ``reason`` (null if accepted).
+
+    ``day_pattern`` reads the day from the start of ``date`` (ten characters).
+    """
     parsed = log.select(
         "topic", "partition", "offset", "value", "timestamp",
         json_text_fields(F.col("value"), FIELDS).alias("j"),
@@ -31,7 +35,7 @@ def checked_payments(log: DataFrame) -> DataFrame:
         is_json_object(j).alias("is_object"),
         j["phoneNum"].alias("phone"),
         j["date"].alias("date_text"),
-        parse_day(j["date"]).alias("day"),
+        parse_day(j["date"], day_pattern).alias("day"),
         F.substring(j["date"], 1, 7).alias("month"),
         to_amount(j["money"]).alias("amount"),
     )
@@ -44,13 +48,19 @@ def checked_payments(log: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).drop("is_object")
 
 
-def payment_records(log: DataFrame, with_timestamp: bool = False, dedupe: bool = True) -> DataFrame:
+def payment_records(
+    log: DataFrame, with_timestamp: bool = False, dedupe: bool = True, strict: bool = False
+) -> DataFrame:
     """Accepted payments, one row per (topic, partition, offset).
 
-    ``with_timestamp`` keeps the broker timestamp for arrival-order work.
+    ``with_timestamp`` keeps the broker timestamp for arrival-order work;
+    with ``strict`` any unreadable record raises instead of being quarantined.
     """
     extra = ("timestamp",) if with_timestamp else ()
-    checked = checked_payments(log).where(F.col("reason").isNull())
+    checked = checked_payments(log)
+    if strict:
+        require_no_rejects(checked, "payment")
+    checked = checked.where(F.col("reason").isNull())
     accepted = checked.select(*RECORD_COLUMNS, *extra)
     return distinct_records(accepted) if dedupe else accepted
 

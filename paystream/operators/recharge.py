@@ -23,6 +23,7 @@ from paystream.functions.columns import (
     parse_wall_clock,
     to_amount,
 )
+from paystream.operators.sizing import require_no_rejects
 from paystream.settings import RECHARGE_SERVICE, RECORD_KEY, SUCCESS_CODE
 from paystream.sources.logs import distinct_records
 
@@ -88,9 +89,14 @@ def checked_recharge(
     return typed.withColumn("reason", reason).drop("is_object")
 
 
-def recharge_records(log: DataFrame, **codes: str) -> DataFrame:
-    """Accepted records, one row per (topic, partition, offset)."""
+def recharge_records(log: DataFrame, strict: bool = False, **codes: str) -> DataFrame:
+    """Accepted records, one row per (topic, partition, offset).
+
+    With ``strict`` any unreadable record raises instead of being quarantined.
+    """
     checked = checked_recharge(log, **codes)
+    if strict:
+        require_no_rejects(checked, "recharge")
     return distinct_records(checked.where(F.col("reason").isNull()).select(*RECORD_COLUMNS))
 
 

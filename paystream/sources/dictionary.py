@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def province_dictionary(lines: DataFrame) -> DataFrame:
+def province_dictionary(lines: DataFrame, separator: str = " ") -> DataFrame:
     """One ``(code, name)`` per province code from ``(line_no, line)`` rows.
 
     A line splits at single spaces with trailing empty tokens dropped, so a
@@ -14,7 +14,7 @@ def province_dictionary(lines: DataFrame) -> DataFrame:
     skipped. The name is token 1, so a name with a space keeps its first word.
     For a code on several lines, the highest ``line_no`` wins.
     """
-    tokens = F.split(F.regexp_replace(F.col("line"), r" +\z", ""), " ", -1)
+    tokens = F.split(F.regexp_replace(F.col("line"), f"({separator})+\\z", ""), separator, -1)
     entries = lines.select(F.col("line_no").cast("bigint").alias("line_no"), tokens.alias("t")).where(
         F.size("t") >= 2
     )

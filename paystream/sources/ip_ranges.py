@@ -24,9 +24,13 @@ def _block(col):
     return F.least(F.shiftright(col, BLOCK_BITS), F.lit(LAST_BLOCK).cast("bigint"))
 
 
-def range_lines(lines: DataFrame) -> DataFrame:
+# field separator of the range file, as a regular expression
+RANGE_SEPARATOR = r"\|"
+
+
+def range_lines(lines: DataFrame, separator: str = RANGE_SEPARATOR) -> DataFrame:
     """Parse every line: ``line_no, line, ip_start, ip_end, province, well_formed``."""
-    fields = F.split(F.col("line"), r"\|", -1)
+    fields = F.split(F.col("line"), separator, -1)
     start_text, end_text = F.get(fields, 2), F.get(fields, 3)
     well_formed = (
         (F.size(fields) >= 7)

@@ -7,6 +7,8 @@ and ``value`` the next offset to read.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,3 +85,25 @@ def consumer_lag(saved: DataFrame, logs: DataFrame) -> DataFrame:
         "end_offset",
         F.greatest(F.col("end_offset") - F.col("start_offset"), F.lit(0)).alias("lag"),
     )
+
+
+def starting_offsets_json(resume: DataFrame, group: str, max_partitions: int = 100_000) -> str:
+    """Kafka ``startingOffsets`` JSON for ``group`` from ``resume_positions`` rows.
+
+    ``{"topic": {"0": 123, ...}}``, one entry per partition the group
+    resumes, so a new query starts where the saved positions say and reads
+    never-saved partitions from their earliest offset. The map has one entry
+    per topic partition, a bounded set; more than ``max_partitions`` raises.
+    """
+    rows = (
+        resume.where(F.col("group_id") == group)
+        .select("topic", "partition", "start_offset")
+        .limit(max_partitions + 1)
+        .collect()
+    )
+    if len(rows) > max_partitions:
+        raise ValueError(f"more than {max_partitions} partitions to resume for {group}")
+    offsets: dict[str, dict[str, int]] = {}
+    for r in rows:
+        offsets.setdefault(r.topic, {})[str(r.partition)] = int(r.start_offset)
+    return json.dumps(offsets, sort_keys=True)

@@ -36,3 +36,14 @@ def test_resume_reads_unsaved_partitions_from_earliest(spark):
     assert got == {(0, 2, "saved"), (1, 9, "saved"), (2, 0, "earliest")}
     lag = {(r.partition, r.lag) for r in consumer_lag(saved, logs).collect()}
     assert lag == {(0, 1), (1, 0), (2, 3)}
+
+
+def test_starting_offsets_json_for_a_restart(spark):
+    import json
+
+    from paystream.sources.positions import starting_offsets_json
+
+    logs = envelopes(spark, "recharge-notify", [str(i) for i in range(6)], partitions=2)
+    store = spark.createDataFrame([("offsets:g", "recharge-notify-0", "2")], "hash_key string, field string, value string")
+    text = starting_offsets_json(resume_positions(saved_positions(store), logs), "g")
+    assert json.loads(text) == {"recharge-notify": {"0": 2, "1": 0}}

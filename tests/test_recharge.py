@@ -126,3 +126,17 @@ def test_dictionary_last_line_wins_and_odd_lines(spark):
         lines(spark, ["101 Arvenna", "112 Lornach", "", "112 Lornachy ", "130 Upper Vellan", "132", "127 Zhélun"])
     )
     assert dict(d.collect()) == {"101": "Arvenna", "112": "Lornachy", "130": "Upper", "127": "Zhélun"}
+
+
+def test_strict_mode_raises_on_rejects(spark):
+    from paystream.operators.sizing import RejectedRecords
+
+    log = envelopes(spark, "recharge-notify", RECHARGE[:2] + ['{"broken'])
+    with pytest.raises(RejectedRecords):
+        recharge_records(log, strict=True)
+    assert recharge_records(envelopes(spark, "recharge-notify", RECHARGE[:2]), strict=True).count() == 2
+
+
+def test_dictionary_with_another_separator(spark):
+    d = province_dictionary(lines(spark, ["101\tArvenna", "102\tBel crosse\t"]), separator="\t")
+    assert dict(d.collect()) == {"101": "Arvenna", "102": "Bel crosse"}
