@@ -29,7 +29,7 @@ from paystream.sources import positions
 from paystream.sources.logs import distinct_records
 from paystream.sources.topics import land_topic, publish_records, read_published, round_count, topic_stream
 from paystream.streaming.jobs import OrderRevenue, PaymentStats, RechargeMonitor, TopicJob, progress_delta
-from paystream.streaming.runner import run_until_caught_up, skip_empty
+from paystream.streaming.runner import run_until_caught_up, skip_empty, stateful_session
 
 
 # micro-batches a stream is split into when its contract sets no intake cap
@@ -304,6 +304,7 @@ def _running(
     """
     work = run_dir(spark, name)
     topic = f"{work}/topic"
+    session = stateful_session(spark)
 
     def write(changed: DataFrame, batch_id: int) -> None:
         write_batch(changed, f"{work}/changes", batch_id)
@@ -311,7 +312,7 @@ def _running(
     _in_two_parts(
         log, topic, cap,
         lambda: run_until_caught_up(
-            aggregate(topic_stream(spark, topic)), skip_empty(write), f"{work}/checkpoint", output_mode="update"
+            aggregate(topic_stream(session, topic)), skip_empty(write), f"{work}/checkpoint", output_mode="update"
         ),
     )
     return latest_values(read_batches(spark, f"{work}/changes"), keys)
@@ -371,10 +372,11 @@ def stream_top_provinces(spark: SparkSession, data_dir: str, cap: int | None = N
     def rank(all_counts: DataFrame, batch_id: int) -> None:
         write_batch(rm.top_provinces(all_counts), f"{work}/rankings", batch_id)
 
+    session = stateful_session(spark)
     _in_two_parts(
         t.recharge, topic, cap,
         lambda: run_until_caught_up(
-            counts(topic_stream(spark, topic)), skip_empty(rank), f"{work}/checkpoint", output_mode="complete"
+            counts(topic_stream(session, topic)), skip_empty(rank), f"{work}/checkpoint", output_mode="complete"
         ),
     )
     rankings = read_batches(spark, f"{work}/rankings")

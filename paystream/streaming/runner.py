@@ -11,11 +11,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def stateful_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for a stateful query whose groups never expire.
+
+    State lives in RocksDB on local disk rather than in executor memory, and
+    checkpoints write only changed keys. The settings are fixed by the first
+    run of a checkpoint; a session of its own keeps them from following, or
+    changing, any other query's settings.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    if state_partitions:
+        session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return session
+
 
 def start(
     stream: DataFrame,
