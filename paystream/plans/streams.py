@@ -474,12 +474,12 @@ def resume_from_saved_offsets(spark: SparkSession, data_dir: str, group: str = S
         MAX_BROADCAST_PARTITIONS,
     )
     totals = SnapshotTable(f"{work}/totals", ["_one"], {"records": "sum", "orders": "sum", "successes": "sum", "amount": "sum"})
-    progress = SnapshotTable(f"{work}/progress", ["group_id", "topic", "partition"], {"next_offset": "max"})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         delta = rm.recharge_read_totals(checked_recharge(batch)).select(F.lit(1).alias("_one"), "*")
         totals.apply(delta, batch_id)
-        progress.apply(progress_delta(batch, group), batch_id)
+        # the next offsets per partition read in this batch: the saved positions
+        write_batch(progress_delta(batch, group), f"{work}/progress", batch_id)
 
     def run() -> None:
         stream = (

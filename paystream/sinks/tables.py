@@ -65,6 +65,8 @@ class SnapshotTable:
         self.keys = list(keys)
         self.merge = dict(merge)
         self._known: list[int] | None = None
+        # the snapshot schema, once known, spares a schema-inference job per read
+        self._schema = None
 
     def _ids(self, spark: SparkSession) -> list[int]:
         if self._known is None:
@@ -76,7 +78,8 @@ class SnapshotTable:
         ids = [i for i in self._ids(spark) if before is None or i < before]
         if not ids:
             return None
-        return spark.read.parquet(f"{self.path}/batch_id={max(ids)}")
+        reader = spark.read.schema(self._schema) if self._schema is not None else spark.read
+        return reader.parquet(f"{self.path}/batch_id={max(ids)}")
 
     def _combine(self, col: str) -> Column:
         how = self.merge[col]
@@ -97,6 +100,7 @@ class SnapshotTable:
         merged = current.groupBy(*self.keys).agg(*[self._combine(c) for c in self.merge])
         # restore each value column's type; sums of counts stay bigint, money stays decimal
         merged = merged.select(*self.keys, *[F.col(c).cast(delta.schema[c].dataType).alias(c) for c in self.merge])
+        self._schema = merged.schema
         write_batch(merged, self.path, batch_id)
         ids = self._ids(spark)
         if batch_id not in ids:
