@@ -138,8 +138,13 @@ def test_payment_job_store(spark, data_dir):
 def test_hash_sinks_read_back(spark, data_dir):
     dictionary = {r.code: r.name for r in batch.province_dictionary(spark, data_dir).collect()}
     assert {r.field: r.value for r in streams.dictionary_publish(spark, data_dir).collect()} == dictionary
-    records = streams.keyed_record_sink(spark, data_dir)
-    assert records.count() == 2 * batch.monthly_phone_average(spark, data_dir).count()
+    records = _store(streams.keyed_record_sink(spark, data_dir))
+    per_phone = batch.monthly_phone_average(spark, data_dir).collect()
+    assert len(records) == 2 * len(per_phone)
+    for r in per_phone:
+        key = f"{S.PHONE_MONTH_PREFIX}{r.phone}:{r.month}"
+        assert records[(key, "cnt")] == r.payments
+        assert records[(key, "money")] == pytest.approx(r.mean)
 
 
 def test_snapshot_replay_changes_nothing(spark, tmp_path):
