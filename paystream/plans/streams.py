@@ -32,7 +32,7 @@ from paystream.streaming.jobs import OrderRevenue, PaymentStats, RechargeMonitor
 from paystream.streaming.runner import run_until_caught_up, skip_empty, stateful_session
 
 
-# micro-batches a stream is split into when its contract sets no intake cap
+# micro-batches a stream is split into when the query sets no intake cap
 DEFAULT_ROUNDS = 8
 
 
