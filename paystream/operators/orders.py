@@ -2,8 +2,8 @@
 
 An order line is single-space separated ``user ip category item amount``.
 Splitting at every single space means a doubled space yields an empty token
-and shifts later tokens. Tokens 1, 2
-and 4 are read; a line needs at least five tokens and a decimal token 4.
+and shifts later tokens. Tokens 1, 2 and 4 are read; a line needs at least
+five tokens and a decimal token 4.
 """
 
 from __future__ import annotations
