@@ -26,6 +26,7 @@ ORDERS = [
     "u7 1.2.3 Books i7 2",
 ]
 
+# deliberately broken lines, made up for the test
 BAD_ORDERS = [
     ("u1 1.0.1.0 books i1", "too_few_tokens"),
     ("u1  1.0.1.0 books i1 10", "bad_amount"),

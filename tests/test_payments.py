@@ -17,6 +17,7 @@ PAYMENTS = [
     '{"date":"2019-08-01 11:00:00","phoneNum":" 10000000002","money":"1.25","channel":"wallet"}',
 ]
 
+# deliberately broken records, made up for the test
 BAD = [
     ('{"date":"2019-08","phoneNum":"1","money":1}', "bad_date"),
     ('{"date":"2019/08/01 10:00:00","phoneNum":"1","money":1}', "bad_date"),

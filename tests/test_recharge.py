@@ -22,6 +22,7 @@ RECHARGE = [
     '{"serviceName":"reChargeNotifyReq","bussinessRst":"0000","chargefee":"50","provinceCode":"","requestId":"20190829093030"}',
 ]
 
+# deliberately broken records, made up for the test
 BAD = [
     ('{"serviceName":"reChargeNotifyReq","bussinessRst":"0000"', "bad_json"),
     ("[1, 2]", "bad_json"),
