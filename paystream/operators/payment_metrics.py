@@ -79,3 +79,36 @@ def approx_distinct_payers(payments: DataFrame, rsd: float = 0.01) -> DataFrame:
     return payments.groupBy("month").agg(
         F.approx_count_distinct("phone", rsd).cast("double").alias("approx_phones")
     )
+
+
+def phone_monthly_churn(payments: DataFrame) -> DataFrame:
+    """Per month, the paying phones and how many of them do not pay in the next month.
+
+    ``next_month`` is the calendar month after ``month``. A phone churns in a
+    month when it paid then and has no payment in the next month. The
+    distinct (phone, month) pairs are joined with themselves shifted by one
+    month on (phone, month), a shuffle join keyed by phone, so no month is
+    ever gathered in one task. The latest month has no next month in the
+    data, so its churn is null rather than everyone.
+    """
+    active = payments.select("phone", "month").distinct()
+    following = active.select(
+        "phone",
+        F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01"))), -1), "yyyy-MM").alias("month"),
+        F.lit(True).alias("pays_next"),
+    )
+    per_month = (
+        active.join(following, ["phone", "month"], "left")
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("phones"),
+            F.count_if(F.col("pays_next").isNull()).cast("bigint").alias("churned"),
+        )
+    )
+    # one row per calendar month, so a window over all of them is small
+    last = F.max("month").over(Window.partitionBy())
+    return per_month.select(
+        "month",
+        "phones",
+        F.when(F.col("month") < last, F.col("churned")).alias("churned"),
+    )

@@ -9,7 +9,7 @@ with a tenth of all orders) cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystream.functions.columns import epoch_millis, half_up_tenths, sum_amount
@@ -258,3 +258,21 @@ def province_hourly_success(facts: DataFrame, dictionary: DataFrame) -> DataFram
         .agg(F.sum("orders").cast("bigint").alias("orders"), F.sum("successes").cast("bigint").alias("successes"))
     )
     return counts.withColumn("success_pct", half_up_tenths(F.col("successes"), F.col("orders"), 100))
+
+
+def province_daily_failure_trend(facts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Daily failure ratio per province and its change from the province's previous day.
+
+    Per (province, day) with orders: orders, failed orders, the failure ratio
+    (0–1, half up to one decimal) and ``ratio_change``, this day's ratio
+    minus the ratio of the province's previous day with orders (null on its
+    first day), to spot provinces whose failures climb. The window runs per
+    province over its days only, a group bounded by the calendar.
+    """
+    daily = (
+        daily_province_summary(facts, dictionary)
+        .select("province", "day", "orders", "failed_orders")
+        .withColumn("failed_ratio", half_up_tenths(F.col("failed_orders"), F.col("orders"), 1))
+    )
+    previous = F.lag("failed_ratio").over(Window.partitionBy("province").orderBy("day"))
+    return daily.withColumn("ratio_change", F.round(F.col("failed_ratio") - previous, 1))

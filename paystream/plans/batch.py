@@ -208,6 +208,12 @@ def province_hourly_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return rm.province_hourly_success(recharge_facts(t.recharge), t.dictionary)
 
 
+def province_daily_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily failure ratio per province and its change from the previous day."""
+    t = Tables(spark, data_dir)
+    return rm.province_daily_failure_trend(recharge_facts(t.recharge), t.dictionary)
+
+
 # ---- shop orders ----------------------------------------------------------
 
 
@@ -319,6 +325,11 @@ def approx_distinct_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     return pm.approx_distinct_payers(payment_records(Tables(spark, data_dir).payments))
 
 
+def phone_monthly_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paying phones per month and how many do not pay the next month."""
+    return pm.phone_monthly_churn(payment_records(Tables(spark, data_dir).payments))
+
+
 # ---- positions and data quality -------------------------------------------
 
 

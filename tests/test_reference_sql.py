@@ -56,6 +56,8 @@ QUERIES = {
     "notify_latency": batch.notify_latency,
     "province_hourly_success": batch.province_hourly_success,
     "category_hourly_revenue": batch.category_hourly_revenue,
+    "province_daily_failure_trend": batch.province_daily_failure_trend,
+    "phone_monthly_churn": batch.phone_monthly_churn,
 }
 
 SQL = reference_sql()
