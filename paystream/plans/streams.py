@@ -408,16 +408,20 @@ def log_ingest(spark: SparkSession, data_dir: str, targets: dict[str, str] | Non
     """Each record value of the recharge and order logs published unchanged to a target topic.
 
     ``targets`` maps a source topic to its target topic; a source missing
-    from it publishes under its own name.
+    from it publishes under its own name. All records go out in one write,
+    partitioned by target topic.
     """
     t = Tables(spark, data_dir)
-    targets = targets or {}
     work = run_dir(spark, "log_ingest")
-    for log in (t.recharge, t.orders):
-        records = distinct_records(log.select("topic", "partition", "offset", "value"))
-        for source in [r[0] for r in records.select("topic").distinct().collect()]:
-            target = targets.get(source, source)
-            publish_records(records.where(F.col("topic") == source), f"{work}/topics", target)
+    records = distinct_records(
+        t.recharge.select("topic", "partition", "offset", "value").unionByName(
+            t.orders.select("topic", "partition", "offset", "value")
+        )
+    )
+    target = F.col("topic")
+    for source, name in (targets or {}).items():
+        target = F.when(F.col("topic") == source, F.lit(name)).otherwise(target)
+    publish_records(records.select(target.alias("target"), "value"), f"{work}/topics")
     return read_published(spark, f"{work}/topics")
 
 

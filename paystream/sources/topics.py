@@ -116,10 +116,15 @@ def kafka_topic_stream(
     return envelope(reader.load().withColumn("value", F.col("value").cast("string")))
 
 
-def publish_records(values: DataFrame, root: str, topic: str) -> None:
-    """Append each row's ``value`` as one keyless record to ``topic`` under ``root``."""
+def publish_records(values: DataFrame, root: str, topic: str | None = None) -> None:
+    """Append each row's ``value`` as one keyless record under ``root``.
+
+    The record goes to ``topic`` when given, else to the row's ``target``
+    column, so one write can feed several topics.
+    """
+    name = F.lit(topic) if topic is not None else F.col("target")
     values.select(
-        F.lit(None).cast("string").alias("key"), F.col("value"), F.lit(topic).alias("topic")
+        F.lit(None).cast("string").alias("key"), F.col("value"), name.alias("topic")
     ).write.mode("append").partitionBy("topic").parquet(root)
 
 
