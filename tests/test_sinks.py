@@ -63,3 +63,18 @@ def test_latest_values_take_the_newest_batch(spark):
     )
     got = sorted(tuple(r) for r in latest_values(changes, ["key", "field"]).collect())
     assert got == [("k", "f", 3.0), ("k", "g", 5.0)]
+
+
+def test_compacted_store_reads_the_same(spark, tmp_path):
+    path = str(tmp_path / "store")
+    rows = "key string, field string, value double"
+    kv.write_changes(spark.createDataFrame([("k", "a", 1.0), ("k", "b", 2.0)], rows), path, 0)
+    kv.write_changes(spark.createDataFrame([("k", "a", 3.0)], rows), path, 1)
+    before = sorted(tuple(r) for r in kv.read_store(spark, path).collect())
+    assert kv.compact_store(spark, path) == 1
+    assert sorted(tuple(r) for r in kv.read_store(spark, path).collect()) == before
+    kv.write_changes(spark.createDataFrame([("k", "b", 5.0), ("j", "x", 7.0)], rows), path, 2)
+    kv.write_changes(spark.createDataFrame([("k", "b", 5.0), ("j", "x", 7.0)], rows), path, 2)  # a replayed batch
+    assert kv.compact_store(spark, path) == 2
+    got = sorted(tuple(r) for r in kv.read_store(spark, path).collect())
+    assert got == [("j", "x", 7.0), ("k", "a", 3.0), ("k", "b", 5.0)]
