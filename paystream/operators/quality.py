@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystream.functions.columns import parse_wall_clock
+from paystream.functions.columns import half_up_tenths, parse_wall_clock
 from paystream.operators.sizing import broadcast_if_small
 from paystream.settings import RECORD_KEY
 from paystream.sources.logs import distinct_records
@@ -113,3 +113,22 @@ def ingest_reconciliation(checked: list[DataFrame]) -> DataFrame:
         F.count_if(~F.col("ok")).cast("bigint").alias("rejected"),
         (F.sum("rows") - F.count(F.lit(1))).cast("bigint").alias("repeated_offsets"),
     )
+
+
+def retry_share(orders: DataFrame, repeated: DataFrame, max_broadcast_values: int = MAX_BROADCAST_FINGERPRINTS) -> DataFrame:
+    """Orders and retried orders per (province, hour), with the retried percentage.
+
+    ``orders`` holds one row per recharge order with ``topic, value,
+    province, hour``; ``repeated`` is ``repeated_records`` output. An order
+    is retried when its exact value was delivered at two or more offsets of
+    its topic. The repeated values are few (retries are rare), so they are
+    broadcast when their count is within the limit.
+    """
+    flagged = repeated.select("topic", "value", F.lit(True).alias("_retried"))
+    flagged = broadcast_if_small(flagged, max_broadcast_values)
+    joined = orders.join(flagged, ["topic", "value"], "left")
+    counts = joined.groupBy("province", "hour").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.coalesce(F.col("_retried"), F.lit(False))).cast("bigint").alias("retried_orders"),
+    )
+    return counts.withColumn("retry_pct", half_up_tenths(F.col("retried_orders"), F.col("orders"), 100))

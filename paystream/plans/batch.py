@@ -25,6 +25,7 @@ from paystream.operators.orders import (
 from paystream.operators.payments import checked_payments, payment_records, payment_rejects
 from paystream.operators.recharge import (
     checked_recharge,
+    facts_from_checked,
     province_present,
     recharge_facts,
     recharge_records,
@@ -368,6 +369,17 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.lateness_profile(recharge.unionByName(payments))
 
 
+def recharge_retry_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of recharge orders per province and hour whose value was delivered again."""
+    t = Tables(spark, data_dir)
+    checked = checked_recharge(t.recharge)
+    facts = facts_from_checked(checked.withColumn("raw_value", F.col("value")))
+    orders = rm.province_lookup(facts, t.dictionary).select(
+        "topic", F.col("raw_value").alias("value"), "province", "hour"
+    )
+    return quality.retry_share(orders, quality.repeated_records(t.recharge))
+
+
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records read, accepted and rejected per topic."""
     t = Tables(spark, data_dir)

@@ -58,6 +58,7 @@ QUERIES = {
     "category_hourly_revenue": batch.category_hourly_revenue,
     "province_daily_failure_trend": batch.province_daily_failure_trend,
     "phone_monthly_churn": batch.phone_monthly_churn,
+    "recharge_retry_rate": batch.recharge_retry_rate,
 }
 
 SQL = reference_sql()
