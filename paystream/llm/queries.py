@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paystream.llm.packing import pack_documents
 from paystream.llm.quality import quality_verdicts
 
 
@@ -18,3 +19,8 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals and verdict of the rule-based quality filter for every document."""
     return quality_verdicts(documents(spark, data_dir))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces with their place in sequences of 1024 tokens."""
+    return pack_documents(documents(spark, data_dir))
