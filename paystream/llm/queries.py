@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paystream.llm.language import fold, predict_languages, train
 from paystream.llm.packing import pack_documents
 from paystream.llm.quality import quality_verdicts
+from paystream.llm.urls import judge_urls
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +26,16 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token pieces with their place in sequences of 1024 tokens."""
     return pack_documents(documents(spark, data_dir))
+
+
+def languages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of the labels is held out from training."""
+    docs = documents(spark, data_dir)
+    held_out = fold("doc_id", 3) == 1
+    predicted = predict_languages(docs, train(docs.filter(~held_out)))
+    return predicted.withColumn("held_out", held_out)
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict for the URL of every page."""
+    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"))
