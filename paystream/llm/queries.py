@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paystream.llm.language import fold, predict_languages, train
 from paystream.llm.packing import pack_documents
 from paystream.llm.quality import quality_verdicts
+from paystream.llm.similarity import similar_documents
 from paystream.llm.urls import judge_urls
 
 
@@ -39,3 +40,8 @@ def languages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, fitting rule and verdict for the URL of every page."""
     return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def similar_groups_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of similar documents: at least 85% of four-word shingles in common."""
+    return similar_documents(documents(spark, data_dir), words=4, percent=85)
