@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -127,6 +128,24 @@ def has_letter(texts: Texts) -> np.ndarray:
     return found
 
 
+def identify(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Language and share of belief of each text; `und` and 0 for a null text or one without a letter."""
+    names = np.array([*model.languages, UNKNOWN], object)
+    predicted, scores = [np.empty(0, object)], [np.empty(0)]
+    for _, _, texts in chunks(texts_of(column)):
+        known = has_letter(texts) & bool(model.languages)
+        best, score = np.full(len(texts), -1), np.zeros(len(texts))
+        if model.languages:
+            sums = np.zeros((len(texts.data) + 1, model.weights.shape[1]))
+            np.cumsum(model.weights[gram_buckets(texts)], axis=0, out=sums[1:])
+            grams = np.maximum(np.diff(texts.offsets) - 2, 1)
+            evidence = np.diff(sums[texts.offsets], axis=0)
+            best, score = decode(model, evidence * (np.minimum(grams, EVIDENCE_GRAMS) / grams)[:, None])
+        predicted.append(names[np.where(known, best, -1)])
+        scores.append(np.where(known, score, 0.0))
+    return np.concatenate(predicted), np.concatenate(scores)
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: key, lang_pred, score (0 to 1) and ambiguous.
 
@@ -136,25 +155,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id"
     shared = docs.sparkSession.sparkContext.broadcast(model)  # buckets x bits, whatever the corpus
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            predicted, scores = [], []
-            for _, _, texts in chunks(texts_of(batch.column(1))):
-                known = has_letter(texts) & bool(model.languages)
-                best, score = np.full(len(texts), -1), np.zeros(len(texts))
-                if model.languages:
-                    sums = np.zeros((len(texts.data) + 1, model.weights.shape[1]))
-                    np.cumsum(model.weights[gram_buckets(texts)], axis=0, out=sums[1:])
-                    grams = np.maximum(np.diff(texts.offsets) - 2, 1)
-                    evidence = np.diff(sums[texts.offsets], axis=0)
-                    best, score = decode(model, evidence * (np.minimum(grams, EVIDENCE_GRAMS) / grams)[:, None])
-                predicted.append(names[np.where(known, best, -1)])
-                scores.append(np.where(known, score, 0.0))
-            score = np.concatenate(scores or [np.empty(0)])
+            predicted, score = identify(batch.column(1), shared.value)
             yield pa.RecordBatch.from_pydict({
                 key: batch.column(0),
-                "lang_pred": pa.array(np.concatenate(predicted or [np.empty(0, object)]), pa.string()),
+                "lang_pred": pa.array(predicted, pa.string()),
                 "score": score,
                 "ambiguous": score < SURE,
             })
@@ -165,6 +170,17 @@ def predict_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id"
     )
 
 
+def keep_clear_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """The documents whose language is known and not ambiguous, with their own columns unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def clear(bodies: pd.Series) -> pd.Series:
+        return pd.Series(identify(pa.array(bodies, pa.string()), shared.value)[1] >= SURE)
+
+    return docs.filter(clear(text))
+
+
 def fold(key: str, folds: int) -> Column:
     """Fold of a row, from the checksum of its key as text; a null key is in fold 0."""
     return F.coalesce(F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds)), F.lit(0))

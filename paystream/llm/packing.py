@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystream.session import shared_dir
+from paystream.session import run_dir, shared_dir
 
 CAPACITY = 1024
 END_ID = 2
@@ -183,7 +183,9 @@ def pack_documents(
     Repeated rows are packed once each; an empty table gives an empty result.
     Read the pieces of a sequence by rising offset to get its tokens.
     """
-    shared_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    saved = run_dir(spark, "token-pieces")
     pieces = token_pieces(docs, tokenizer_dir, key, text, capacity, with_ids=with_ids)
-    pieces = pieces.withColumn("item", F.monotonically_increasing_id()).checkpoint()
+    pieces.withColumn("item", F.monotonically_increasing_id()).write.parquet(saved)
+    pieces = spark.read.parquet(saved)
     return pieces.join(pack(pieces.select("item", "length"), capacity), "item").drop("item")

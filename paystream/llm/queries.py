@@ -7,11 +7,14 @@ n_chars) and `pages` (page_id, url, html).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paystream.llm import secret_scan
 from paystream.llm.language import fold, predict_languages, train
 from paystream.llm.packing import pack_documents
 from paystream.llm.quality import quality_verdicts
 from paystream.llm.similarity import similar_documents
+from paystream.llm.spans import count_of, listed
 from paystream.llm.urls import judge_urls
 
 
@@ -45,3 +48,14 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_groups_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of similar documents: at least 85% of four-word shingles in common."""
     return similar_documents(documents(spark, data_dir), words=4, percent=85)
+
+
+def secrets_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, and all spans with a checksum of the patterns' own."""
+    docs = documents(spark, data_dir)
+    return secret_scan.find_secrets(docs, secret_scan.train(docs)).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in secret_scan.KINDS[:3]),
+        F.sha2(listed(by_rule_only=True), 256).alias("base_sha256"),
+        listed().alias("spans"),
+    )

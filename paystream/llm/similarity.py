@@ -320,3 +320,15 @@ def similar_documents(
         F.col("key").alias(key), "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("name")).otherwise(F.col("key")).alias("component_id"),
     )
+
+
+def keep_one_per_group(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT
+) -> DataFrame:
+    """The document with the smallest key of every group of similar ones, with its own columns unchanged.
+
+    Rows that repeat both key and text count once.
+    """
+    groups = similar_documents(docs, key, text, words, percent)
+    kept = groups.filter(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("kept")).distinct()
+    return docs.join(kept, docs[key].eqNullSafe(kept["kept"]), "left_semi").dropDuplicates([key, text])
