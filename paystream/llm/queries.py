@@ -15,6 +15,7 @@ from paystream.llm.packing import pack_documents
 from paystream.llm.quality import quality_verdicts
 from paystream.llm.similarity import similar_documents
 from paystream.llm.spans import count_of, listed
+from paystream.llm.unigram import decode_documents, encode_documents
 from paystream.llm.urls import judge_urls
 
 
@@ -59,3 +60,10 @@ def secrets_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(by_rule_only=True), 256).alias("base_sha256"),
         listed().alias("spans"),
     )
+
+
+def pieces_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as vocabulary pieces, and the checksum of the text decoded from them."""
+    return decode_documents(encode_documents(documents(spark, data_dir))).select(
+        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2("decoded", 256).alias("decoded_sha256")
+    )
