@@ -137,4 +137,7 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
 def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that break no rule, with their own columns unchanged."""
-    return quality_signals(docs, text).filter(~fails_any(LENGTH_AND_REPEATS + RATIOS)).select("row.*")
+    kept = ~fails_any(LENGTH_AND_REPEATS + RATIOS)
+    # a filter moves below a projection and repeats its expressions there, but not below a generator
+    judged = quality_signals(docs, text).select("row", F.explode(F.array(kept)).alias("kept"))
+    return judged.filter("kept").select("row.*")
