@@ -13,6 +13,7 @@ from paystream.llm import secret_scan
 from paystream.llm.language import fold, predict_languages, train
 from paystream.llm.packing import pack_documents
 from paystream.llm.quality import quality_verdicts
+from paystream.llm.scoring import score_documents
 from paystream.llm.similarity import similar_documents
 from paystream.llm.spans import count_of, listed
 from paystream.llm.unigram import decode_documents, encode_documents
@@ -67,3 +68,9 @@ def pieces_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_documents(encode_documents(documents(spark, data_dir))).select(
         "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a fifth of them is held out from training."""
+    held_out = fold("doc_id", 5) == 1
+    return score_documents(documents(spark, data_dir), ~held_out).withColumn("held_out", held_out)
