@@ -20,6 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paystream.llm.utf8 import slices
 from paystream.session import run_dir, shared_dir
 
 CAPACITY = 1024
@@ -64,7 +65,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(rank_lines.value)
-        for batch in batches:
+        for batch in slices(batches):
             rows, pieces = [], []
             for row, body in enumerate(batch.column(1)):
                 ids = np.append(encoding.encode_to_numpy(body.as_py() or ""), end_id).astype("<u4")

@@ -7,17 +7,17 @@ shape, its neighbours and how the whole text looks.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystream.llm import crf
 from paystream.llm.spans import Span, find_spans, with_added
-from paystream.llm.utf8 import LOWER, Texts, chunks, hash_ranges, texts_of, words_of
+from paystream.llm.utf8 import LOWER, Texts, chunks, hash_ranges, slices, texts_of, words_of
 
 KINDS = ("assign", "access", "hex", "model")
 KEYWORDS = ("password", "passwd", "secret", "token", "api")
@@ -198,14 +198,18 @@ def mask_secrets(docs: DataFrame, model: SecretModel, text: str = "text", length
     """The same rows and columns with every secret in the text replaced by a mark, and `length` brought up to date."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("string")
-    def masked(bodies: pd.Series) -> pd.Series:
-        found = []
-        for _, _, texts in chunks(texts_of(pa.array(bodies, pa.string()))):
-            found += model_spans(texts, shared.value)
-        return bodies.where(bodies.isna(), [_mask(body or "", more) for body, more in zip(bodies, found)])
+    at = docs.columns.index(text)
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = []
+            for _, _, texts in chunks(texts_of(batch.column(at))):
+                found += model_spans(texts, shared.value)
+            masked = [body and _mask(body, more) for body, more in zip(batch.column(at).to_pylist(), found)]
+            columns = [*batch.columns[:at], pa.array(masked, pa.string()), *batch.columns[at + 1 :]]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
-    docs = docs.withColumn(text, masked(text))
+    docs = docs.mapInArrow(mask, docs.schema)
     return docs.withColumn(length, F.length(text).cast(docs.schema[length].dataType)) if length in docs.columns else docs
 
 

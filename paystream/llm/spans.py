@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystream.llm.utf8 import slices
+
 SPANS = "array<struct<kind: string, start: long, end: long, by_rule: boolean>>"
 SPAN_TYPE = pa.list_(pa.struct([
     ("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_rule", pa.bool_()),
@@ -29,7 +31,7 @@ def find_spans(docs: DataFrame, key: str, text: str, find: Callable[[list[str]],
     """Per document: key and `spans`, as `find` gives them for the texts of a batch."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = find([body or "" for body in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_pydict({key: batch.column(0), "spans": pa.array(found, SPAN_TYPE)})
 

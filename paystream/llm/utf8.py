@@ -1,7 +1,7 @@
 """Vectorised reading of many texts at once, as the UTF-8 bytes Arrow holds them in.
 
 A batch of texts is one byte array and the offsets where each text begins.
-Words, their hashes and code point positions come from a few numpy passes over
+Words and their hashes come from a few numpy passes over
 the bytes, without a Python object per word.
 """
 
@@ -26,6 +26,13 @@ _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _CODE_OF_BYTE = np.random.default_rng(20260101).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for work that makes Python objects of them."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 class Texts(NamedTuple):
     """`data[offsets[i]:offsets[i + 1]]` are the bytes of text i."""
 
@@ -109,10 +116,3 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, window:
         hashes[at:past] = (sums[right] - sums[left]) * shift[left] + (right - left).astype(np.uint64)
         at = past
     return mix(hashes)
-
-
-def code_points(data: np.ndarray) -> np.ndarray:
-    """Position in code points of every byte position, the end included."""
-    points = np.zeros(len(data) + 1, np.int64)
-    np.cumsum(~IS_CONTINUATION[data], out=points[1:])
-    return points
