@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystream.llm import secret_scan
+from paystream.llm import personal_data, secret_scan
 from paystream.llm.language import fold, predict_languages, train
 from paystream.llm.packing import pack_documents
 from paystream.llm.quality import quality_verdicts
@@ -74,3 +74,14 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document; a fifth of them is held out from training."""
     held_out = fold("doc_id", 5) == 1
     return score_documents(documents(spark, data_dir), ~held_out).withColumn("held_out", held_out)
+
+
+def personal_data_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by pattern, and all spans with a checksum of the patterns' own."""
+    docs = documents(spark, data_dir)
+    return personal_data.find_personal_data(docs, personal_data.train(docs)).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(listed(by_rule_only=True), 256).alias("base_sha256"),
+        listed().alias("spans"),
+    )
