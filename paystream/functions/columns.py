@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
 
 # a plain decimal number: optional minus, digits, optional point with digits
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
@@ -26,22 +25,22 @@ TOTAL = T.DecimalType(38, 2)
 
 
 def json_text_fields(value: Column | str, fields: Iterable[str]) -> Column:
-    """Parse a JSON object, reading every listed field as text.
+    """Parse a JSON object, reading every listed field as text; null when the value is not one JSON object.
 
     Strings keep their text and numbers are read as their text, so a quoted
-    ``"1.5"`` and a bare ``1.5`` give the same value. The struct carries a
-    ``_corrupt_record`` field that is set when the value is not one JSON object.
+    ``"1.5"`` and a bare ``1.5`` give the same value. The value is read as the
+    only element of an array, so text after the object, a second object and
+    single-quoted names are not accepted.
     """
-    schema = T.StructType(
-        [T.StructField(name, T.StringType()) for name in fields]
-        + [T.StructField(CORRUPT, T.StringType())]
-    )
-    return F.from_json(value, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    schema = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in fields]))
+    wrapped = F.concat(F.lit("["), value, F.lit("]"))
+    parsed = F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})
+    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))[0]
 
 
 def is_json_object(parsed: Column) -> Column:
     """True when ``json_text_fields`` read a whole JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def is_decimal_text(text: Column) -> Column:

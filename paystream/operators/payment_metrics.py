@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystream.functions.columns import sum_amount
 from paystream.operators.ranking import top_k
 
-# the legacy recurrence is folded over at most this many latest payments of a
-# (phone, month); older ones weigh less than 1/65**64 of the result, far
-# below double precision, so the folded value is the same double
-RECURRENCE_TAIL = 64
+# so many latest payments of a (phone, month) are folded one by one, as the
+# legacy jobs did; the value before them is a weighted sum over all older ones
+FOLDED_ONE_BY_ONE = 64
 
 
 def daily_payments(payments: DataFrame) -> DataFrame:
@@ -28,35 +27,43 @@ def monthly_phone_average(payments: DataFrame) -> DataFrame:
     )
 
 
-def monthly_phone_recurrence(payments: DataFrame, tail: int = RECURRENCE_TAIL) -> DataFrame:
+def _log_gamma(n: Column) -> Column:
+    """Natural logarithm of (n - 1)! for a whole n >= 1: Stirling's series at n + 5, taken back to n."""
+    y = n + F.lit(5.0)
+    series = (y - 0.5) * F.log(y) - y + 0.9189385332046727 + 1 / (12 * y)
+    for power, scale in ((3, -360), (5, 1260), (7, -1680)):
+        series = series + 1 / (scale * F.pow(y, F.lit(power)))
+    return series - F.log(n * (n + 1.0) * (n + 2.0) * (n + 3.0) * (n + 4.0))
+
+
+def monthly_phone_recurrence(payments: DataFrame, one_by_one: int = FOLDED_ONE_BY_ONE) -> DataFrame:
     """The legacy figure v1 = x1, vk = (v(k-1) + xk) / k per (phone, month).
 
     Payments are ordered by broker timestamp, then partition, then offset.
-    The count comes from a plain aggregate; the fold needs only the latest
-    ``tail`` payments, which a ranked window with a group limit picks without
-    ever moving a whole (phone, month) into one task.
+    After m payments the figure is the sum of xk * (k-1)! / m!, which needs no
+    order once each payment knows its number k. Numbers come from counts per
+    hour and ranks within the hour, so a busy phone is spread over its hours.
     """
-    counts = payments.groupBy("phone", "month").agg(F.count(F.lit(1)).alias("payments"))
-    latest_first = Window.partitionBy("phone", "month").orderBy(
-        F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc()
-    )
-    recent = (
-        payments.withColumn("_back", F.row_number().over(latest_first))
-        .where(F.col("_back") <= tail)
-        .groupBy("phone", "month")
-        .agg(F.array_sort(F.collect_list(F.struct(F.col("_back"), F.col("amount").cast("double").alias("x")))).alias("xs"))
+    group, hour = ["phone", "month"], F.date_trunc("hour", "timestamp").alias("hour")
+    payments = payments.select(*group, hour, "timestamp", "partition", "offset", F.col("amount").cast("double").alias("x"))
+    hours = payments.groupBy(*group, "hour").agg(F.count(F.lit(1)).alias("in_hour"))
+    by_hour = Window.partitionBy(*group).orderBy("hour")
+    hours = hours.select(
+        *group, "hour",
+        (F.sum("in_hour").over(by_hour) - F.col("in_hour")).alias("before"),
+        F.sum("in_hour").over(Window.partitionBy(*group)).alias("n"),
     )
-    joined = counts.join(recent, ["phone", "month"])
-    # xs is sorted newest first; position i (0-based from the oldest kept) is payment n - size + 1 + i
-    oldest_first = F.reverse(F.col("xs"))
-    first_k = F.col("payments") - F.size("xs") + 1
-    folded = F.aggregate(
-        oldest_first,
-        F.struct(F.lit(0.0).alias("v"), first_k.cast("double").alias("k")),
-        lambda acc, p: F.struct(((acc["v"] + p["x"]) / acc["k"]).alias("v"), (acc["k"] + 1).alias("k")),
-        lambda acc: acc["v"],
+    within = Window.partitionBy(*group, "hour").orderBy("timestamp", "partition", "offset")
+    numbered = payments.join(hours, [*group, "hour"]).withColumn("k", F.col("before") + F.row_number().over(within))
+    older = F.greatest(F.col("n") - one_by_one, F.lit(0))
+    weight = F.exp(_log_gamma(F.col("k")) - _log_gamma(older + 1))
+    gathered = numbered.groupBy(*group).agg(
+        F.max("n").alias("payments"),
+        F.coalesce(F.sum(F.when(F.col("k") <= older, F.col("x") * weight)), F.lit(0.0)).alias("start"),
+        F.array_sort(F.collect_list(F.when(F.col("k") > older, F.struct("k", "x")))).alias("latest"),
     )
-    return joined.select("phone", "month", "payments", folded.alias("recurrence"))
+    folded = F.aggregate("latest", F.col("start"), lambda v, p: (v + p["x"]) / p["k"])
+    return gathered.select(*group, "payments", folded.alias("recurrence"))
 
 
 def monthly_payments(payments: DataFrame) -> DataFrame:

@@ -264,9 +264,9 @@ def province_daily_failure_trend(facts: DataFrame, dictionary: DataFrame) -> Dat
     """Daily failure ratio per province and its change from the province's previous day.
 
     Per (province, day) with orders: orders, failed orders, the failure ratio
-    (0–1, half up to one decimal) and ``ratio_change``, this day's ratio
-    minus the ratio of the province's previous day with orders (null on its
-    first day), to spot provinces whose failures climb. The window runs per
+    (0–1, half up to one decimal) and ``ratio_change``, this day's exact ratio
+    minus the ratio of the province's previous day with orders (three decimals,
+    null on its first day), to spot provinces whose failures climb. The window runs per
     province over its days only, a group bounded by the calendar.
     """
     daily = (
@@ -274,5 +274,6 @@ def province_daily_failure_trend(facts: DataFrame, dictionary: DataFrame) -> Dat
         .select("province", "day", "orders", "failed_orders")
         .withColumn("failed_ratio", half_up_tenths(F.col("failed_orders"), F.col("orders"), 1))
     )
-    previous = F.lag("failed_ratio").over(Window.partitionBy("province").orderBy("day"))
-    return daily.withColumn("ratio_change", F.round(F.col("failed_ratio") - previous, 1))
+    exact = F.col("failed_orders") / F.col("orders")
+    previous = F.lag(exact).over(Window.partitionBy("province").orderBy("day"))
+    return daily.withColumn("ratio_change", F.round(exact - previous, 3))

@@ -87,3 +87,19 @@ def test_monthly_distinct_phones_and_estimate(payments):
     approx = {r.month: r.approx_phones for r in pm.approx_distinct_payers(payments).collect()}
     assert exact == {"2019-08": 3, "2019-09": 1}
     assert approx == {"2019-08": 3.0, "2019-09": 1.0}
+
+
+def test_recurrence_keeps_an_early_payment_before_many_zeros(spark):
+    amounts = ["37.50"] + ["0.00"] * 100
+    values = [f'{{"date": "2026-01-05 08:00:00", "phoneNum": "1", "money": "{a}"}}' for a in amounts]
+    row = pm.monthly_phone_recurrence(payment_records(envelopes(spark, "pay_json", values), with_timestamp=True)).first()
+    assert row.recurrence > 0 and abs(row.recurrence / _fold([float(a) for a in amounts]) - 1) < 1e-9
+
+
+def test_only_one_whole_json_object_is_accepted(spark):
+    good = '{"date": "2026-01-05 08:00:00", "phoneNum": "1", "money": 2}'
+    # made-up broken records
+    broken = [good + " trailing", good + good, good + "," + good, good.replace('"', "'"), f"[{good}]", "null", "", "5"]
+    log = envelopes(spark, "pay_json", [good, *broken])
+    assert payment_records(log).count() == 1
+    assert [r.reason for r in payment_rejects(log).collect()] == ["bad_json"] * len(broken)
