@@ -38,6 +38,16 @@ def json_text_fields(value: Column | str, fields: Iterable[str]) -> Column:
     return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))[0]
 
 
+def parsed_once(parsed: Column) -> Column:
+    """The same value, computed once per row however many columns and filters use it.
+
+    A generator of one row: the optimizer copies neither expressions nor
+    filters through it, so the parse isn't repeated in each of them. It has to
+    stand at the top level of a ``select``.
+    """
+    return F.explode(F.array(parsed))
+
+
 def is_json_object(parsed: Column) -> Column:
     """True when ``json_text_fields`` read a whole JSON object."""
     return parsed.isNotNull()

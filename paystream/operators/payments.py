@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystream.functions.columns import is_json_object, json_text_fields, parse_day, to_amount
+from paystream.functions.columns import is_json_object, json_text_fields, parse_day, parsed_once, to_amount
 from paystream.operators.sizing import require_no_rejects
 from paystream.settings import RECORD_KEY
 from paystream.sources.logs import distinct_records
@@ -27,7 +27,7 @@ def checked_payments(log: DataFrame, day_pattern: str = "yyyy-MM-dd") -> DataFra
     """
     parsed = log.select(
         "topic", "partition", "offset", "value", "timestamp",
-        json_text_fields(F.col("value"), FIELDS).alias("j"),
+        parsed_once(json_text_fields(F.col("value"), FIELDS)).alias("j"),
     )
     j = F.col("j")
     typed = parsed.select(

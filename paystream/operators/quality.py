@@ -8,13 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystream.functions.columns import half_up_tenths, parse_wall_clock
-from paystream.operators.sizing import broadcast_if_small
 from paystream.settings import RECORD_KEY
 from paystream.sources.logs import distinct_records
 
-# candidate value fingerprints shipped to every task at most
-MAX_BROADCAST_FINGERPRINTS = 5_000_000
-
 
 def _fingerprint(value: Column) -> list[Column]:
     # two independent hashes and the length: 96 bits that equal values share
@@ -34,7 +30,6 @@ def repeated_records(logs: DataFrame) -> DataFrame:
     prints = distinct_records(logs.select(*RECORD_KEY, *_fingerprint(F.col("value"))))
     keys = ["topic", "_h1", "_h2", "_len"]
     candidates = prints.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).drop("_n")
-    candidates = broadcast_if_small(candidates, MAX_BROADCAST_FINGERPRINTS)
     matched = logs.select(*RECORD_KEY, "value", *_fingerprint(F.col("value"))).join(candidates, keys, "left_semi")
     return (
         distinct_records(matched.select(*RECORD_KEY, "value"))
@@ -115,17 +110,16 @@ def ingest_reconciliation(checked: list[DataFrame]) -> DataFrame:
     )
 
 
-def retry_share(orders: DataFrame, repeated: DataFrame, max_broadcast_values: int = MAX_BROADCAST_FINGERPRINTS) -> DataFrame:
+def retry_share(orders: DataFrame, repeated: DataFrame) -> DataFrame:
     """Orders and retried orders per (province, hour), with the retried percentage.
 
     ``orders`` holds one row per recharge order with ``topic, value,
     province, hour``; ``repeated`` is ``repeated_records`` output. An order
     is retried when its exact value was delivered at two or more offsets of
-    its topic. The repeated values are few (retries are rare), so they are
-    broadcast when their count is within the limit.
+    its topic. Raw values can be large, so the join is left to adaptive
+    execution, which knows their real size.
     """
     flagged = repeated.select("topic", "value", F.lit(True).alias("_retried"))
-    flagged = broadcast_if_small(flagged, max_broadcast_values)
     joined = orders.join(flagged, ["topic", "value"], "left")
     counts = joined.groupBy("province", "hour").agg(
         F.count(F.lit(1)).alias("orders"),

@@ -13,6 +13,8 @@ classified facts all derive from it, so one scan feeds every metric.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from paystream.functions.columns import (
     is_json_object,
     json_text_fields,
     parse_wall_clock,
+    parsed_once,
     to_amount,
 )
 from paystream.operators.sizing import require_no_rejects
@@ -63,7 +66,7 @@ def checked_recharge(
     """
     parsed = log.select(
         "topic", "partition", "offset", "value", "timestamp",
-        json_text_fields(F.col("value"), FIELDS).alias("j"),
+        parsed_once(json_text_fields(F.col("value"), FIELDS)).alias("j"),
     )
     j = F.col("j")
     typed = parsed.select(
@@ -136,23 +139,30 @@ def with_time_buckets(df: DataFrame) -> DataFrame:
     )
 
 
-def recharge_facts(log: DataFrame, dedupe: bool = True, **codes: str) -> DataFrame:
+def recharge_facts(
+    log: DataFrame, columns: Sequence[str] | None = None, dedupe: bool = True, **codes: str
+) -> DataFrame:
     """Classified, time-bucketed accepted records, one row per record.
 
     Columns: the record key, ``service, result_code, fee, province_code,
     request_id, notify_time, is_order, is_success, is_failed, paid, minute,
-    hour, day`` and the broker ``timestamp``. Metrics select a few of them;
-    Catalyst prunes the rest before the de-duplicating shuffle. A topic
-    stream already delivers each offset once, so streams pass
-    ``dedupe=False`` and keep no de-duplication state.
+    hour, day`` and the broker ``timestamp``; with ``columns``, the key and
+    those alone. Name the columns a metric needs, since every column given
+    here travels through the de-duplicating shuffle. A topic stream already
+    delivers each offset once, so streams pass ``dedupe=False`` and keep no
+    de-duplication state.
     """
-    return facts_from_checked(checked_recharge(log, **codes), dedupe, **codes)
+    return facts_from_checked(checked_recharge(log, **codes), columns, dedupe, **codes)
 
 
-def facts_from_checked(checked: DataFrame, dedupe: bool = True, **codes: str) -> DataFrame:
+def facts_from_checked(
+    checked: DataFrame, columns: Sequence[str] | None = None, dedupe: bool = True, **codes: str
+) -> DataFrame:
     """``recharge_facts`` from rows already parsed by ``checked_recharge``."""
     accepted = checked.where(F.col("reason").isNull())
     facts = with_time_buckets(classify(accepted, **codes)).drop("value", "reason")
+    if columns is not None:
+        facts = facts.select(*RECORD_KEY, *columns)
     return distinct_records(facts) if dedupe else facts
 
 
@@ -162,5 +172,5 @@ def time_buckets(facts: DataFrame) -> DataFrame:
 
 
 def province_present(facts: DataFrame) -> DataFrame:
-    """Recharge orders with a non-empty province code (codes are not trimmed)."""
-    return facts.where(F.col("is_order") & (F.col("province_code") != F.lit("")))
+    """Recharge orders with a non-empty province code (codes are not trimmed; other records have none)."""
+    return facts.where(F.col("province_code") != F.lit(""))

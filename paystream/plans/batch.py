@@ -104,18 +104,18 @@ def recharge_rejects_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recharge_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order, success and failure flags with the amount paid."""
-    facts = recharge_facts(Tables(spark, data_dir).recharge)
+    facts = recharge_facts(Tables(spark, data_dir).recharge, ["is_order", "is_success", "is_failed", "paid", "province_code"])
     return facts.select(*RECORD_KEY, "is_order", "is_success", "is_failed", "paid", "province_code")
 
 
 def time_buckets_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute, hour and day of each accepted recharge record."""
-    return time_buckets(recharge_facts(Tables(spark, data_dir).recharge))
+    return time_buckets(recharge_facts(Tables(spark, data_dir).recharge, ["minute", "hour", "day"]))
 
 
 def province_present_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recharge orders with a non-empty province code, with failure flag and hour."""
-    facts = recharge_facts(Tables(spark, data_dir).recharge)
+    facts = recharge_facts(Tables(spark, data_dir).recharge, ["province_code", "is_failed", "hour"])
     return province_present(facts).select(*RECORD_KEY, "province_code", "is_failed", "hour")
 
 
@@ -127,36 +127,36 @@ def province_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def province_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Province name of each recharge order with a code; '' when unknown."""
     t = Tables(spark, data_dir)
-    return rm.province_lookup(recharge_facts(t.recharge), t.dictionary).select(
+    return rm.province_lookup(recharge_facts(t.recharge, ["province_code"]), t.dictionary).select(
         *RECORD_KEY, "province_code", "province"
     )
 
 
 def recharge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network-wide orders, successes and amount paid."""
-    return rm.recharge_totals(recharge_facts(Tables(spark, data_dir).recharge))
+    return rm.recharge_totals(recharge_facts(Tables(spark, data_dir).recharge, ["is_order", "is_success", "paid"]))
 
 
 def volume_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and recharge orders per minute."""
-    return rm.volume_per_minute(recharge_facts(Tables(spark, data_dir).recharge))
+    return rm.volume_per_minute(recharge_facts(Tables(spark, data_dir).recharge, ["minute", "is_order"]))
 
 
 def province_hourly_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed orders per province code and hour, with the name."""
     t = Tables(spark, data_dir)
-    return rm.province_hourly_failures(recharge_facts(t.recharge), t.dictionary)
+    return rm.province_hourly_failures(recharge_facts(t.recharge, ["province_code", "hour", "is_failed"]), t.dictionary)
 
 
 def province_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, failures and failure ratio per province name."""
     t = Tables(spark, data_dir)
-    return rm.province_order_stats(recharge_facts(t.recharge), t.dictionary)
+    return rm.province_order_stats(recharge_facts(t.recharge, ["province_code", "is_failed"]), t.dictionary)
 
 
 def hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful orders and amount per hour."""
-    return rm.hourly_flow(recharge_facts(Tables(spark, data_dir).recharge))
+    return rm.hourly_flow(recharge_facts(Tables(spark, data_dir).recharge, ["hour", "is_success", "paid"]))
 
 
 def top_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,19 +166,19 @@ def top_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, successes and success percentage per hour."""
-    return rm.hourly_success_rate(recharge_facts(Tables(spark, data_dir).recharge))
+    return rm.hourly_success_rate(recharge_facts(Tables(spark, data_dir).recharge, ["hour", "is_order", "is_success"]))
 
 
 def unknown_province_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Province codes the dictionary does not know, with counts."""
     t = Tables(spark, data_dir)
-    return rm.unknown_province_codes(recharge_facts(t.recharge), t.dictionary)
+    return rm.unknown_province_codes(recharge_facts(t.recharge, ["province_code", "is_failed"]), t.dictionary)
 
 
 def daily_province_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily orders, successes, failures and amount per province name."""
     t = Tables(spark, data_dir)
-    return rm.daily_province_summary(recharge_facts(t.recharge), t.dictionary)
+    return rm.daily_province_summary(recharge_facts(t.recharge, ["day", "province_code", "is_success", "is_failed", "paid"]), t.dictionary)
 
 
 def result_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,25 +194,25 @@ def peak_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_fee_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of successful amounts per province."""
     t = Tables(spark, data_dir)
-    return rm.approx_fee_quantiles(recharge_facts(t.recharge), t.dictionary)
+    return rm.approx_fee_quantiles(recharge_facts(t.recharge, ["province_code", "is_success", "paid"]), t.dictionary)
 
 
 def notify_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notification latency of recharge orders per province."""
     t = Tables(spark, data_dir)
-    return rm.notify_latency(recharge_facts(t.recharge), t.dictionary)
+    return rm.notify_latency(recharge_facts(t.recharge, ["province_code", "request_id", "notify_time"]), t.dictionary)
 
 
 def province_hourly_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, successes and success percentage per province and hour."""
     t = Tables(spark, data_dir)
-    return rm.province_hourly_success(recharge_facts(t.recharge), t.dictionary)
+    return rm.province_hourly_success(recharge_facts(t.recharge, ["province_code", "hour", "is_success"]), t.dictionary)
 
 
 def province_daily_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily failure ratio per province and its change from the previous day."""
     t = Tables(spark, data_dir)
-    return rm.province_daily_failure_trend(recharge_facts(t.recharge), t.dictionary)
+    return rm.province_daily_failure_trend(recharge_facts(t.recharge, ["day", "province_code", "is_success", "is_failed", "paid"]), t.dictionary)
 
 
 # ---- shop orders ----------------------------------------------------------
@@ -364,7 +364,7 @@ def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and largest lag per topic and lag band."""
     t = Tables(spark, data_dir)
-    recharge = quality.recharge_event_time(recharge_facts(t.recharge))
+    recharge = quality.recharge_event_time(recharge_facts(t.recharge, ["timestamp", "request_id"]))
     payments = quality.payment_event_time(payment_records(t.payments, with_timestamp=True))
     return quality.lateness_profile(recharge.unionByName(payments))
 
@@ -373,7 +373,7 @@ def recharge_retry_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of recharge orders per province and hour whose value was delivered again."""
     t = Tables(spark, data_dir)
     checked = checked_recharge(t.recharge)
-    facts = facts_from_checked(checked.withColumn("raw_value", F.col("value")))
+    facts = facts_from_checked(checked.withColumn("raw_value", F.col("value")), ["raw_value", "province_code", "hour"])
     orders = rm.province_lookup(facts, t.dictionary).select(
         "topic", F.col("raw_value").alias("value"), "province", "hour"
     )

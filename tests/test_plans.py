@@ -1,6 +1,7 @@
 """Physical plans: the range join is a hash join and no query evaluates Python per row."""
 
 import os
+import re
 
 import pytest
 
@@ -32,3 +33,15 @@ def test_range_join_is_a_hash_join(spark, data_dir):
 def test_no_python_in_batch_plans(spark, data_dir, name):
     plan = plan_text(getattr(batch, name)(spark, data_dir))
     assert not any(node in plan for node in PYTHON_NODES), name
+
+
+@pytest.mark.parametrize("name", ["recharge_totals", "volume_per_minute", "daily_payments", "monthly_phone_average"])
+def test_each_record_is_parsed_once(spark, data_dir, name):
+    assert plan_text(getattr(batch, name)(spark, data_dir)).count("from_json(") == 1
+
+
+def test_totals_shuffle_only_what_they_sum(spark, data_dir):
+    plan = plan_text(batch.recharge_totals(spark, data_dir))
+    shuffled = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    names = {re.sub(r"#.*", "", c) for c in shuffled[0].split(", ")}
+    assert names == {"topic", "partition", "offset", "is_order", "is_success", "paid"}
