@@ -9,6 +9,8 @@ restarted from their checkpoints in between.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,36 +29,21 @@ from paystream.sinks.landing import merge_into, read_landing
 from paystream.sinks.tables import SnapshotTable, latest_values, read_batches, write_batch
 from paystream.sources import positions
 from paystream.sources.logs import distinct_records
-from paystream.sources.topics import land_topic, publish_records, read_published, round_count, topic_stream
+from paystream.sources.topics import land_topic, longest_partition, publish_records, read_published, topic_stream
 from paystream.streaming.jobs import OrderRevenue, PaymentStats, RechargeMonitor, TopicJob, progress_delta
 from paystream.streaming.runner import run_until_caught_up, skip_empty, stateful_session
 
 
-# micro-batches a stream is split into when the query sets no intake cap
-DEFAULT_ROUNDS = 8
-
-
-def cap_for_rounds(log: DataFrame, rounds: int = DEFAULT_ROUNDS) -> int:
-    """Records per partition per trigger that read the fullest partition in ``rounds`` batches."""
-    fullest = (
-        distinct_records(log.select("topic", "partition", "offset"))
-        .groupBy("topic", "partition")
-        .count()
-        .agg(F.coalesce(F.max("count"), F.lit(0)))
-        .collect()[0][0]
-    )
-    return max(1, -(-fullest // rounds))
-
-
-def _in_two_parts(log: DataFrame, topic_dir: str, cap: int | None, run) -> None:
+def _in_two_parts(log: DataFrame, topic_dir: str, cap: int | None, run: Callable[[], None]) -> None:
     """Land the topic half at a time; ``run()`` after each half resumes from its checkpoints.
 
-    ``cap`` is records per partition per trigger; None splits the stream
-    into about ``DEFAULT_ROUNDS`` micro-batches.
+    ``cap`` is records per partition per trigger. None stands for
+    ``RECORDS_PER_TRIGGER``, or less where a topic would fit in one batch and
+    leave nothing to resume.
     """
-    cap = cap or cap_for_rounds(log)
-    rounds = round_count(log, cap)
-    split = max(1, rounds // 2)
+    longest = longest_partition(log)
+    cap = cap or max(1, min(S.RECORDS_PER_TRIGGER, -(-longest // 2)))
+    split = max(1, -(-longest // cap) // 2)
     land_topic(log, topic_dir, cap, (None, split))
     run()
     land_topic(log, topic_dir, cap, (split, None))
@@ -69,39 +56,44 @@ RECORDS_PER_BATCH_TASK = 200_000
 RECORDS_PER_STATE_PARTITION = 2_000_000
 
 
-def _run_job(job: TopicJob, log: DataFrame) -> TopicJob:
+def _run_job(job: TopicJob, log: DataFrame, cap: int | None, interval: str | None, counters_only: bool) -> TopicJob:
+    job.records_per_trigger, job.interval = cap or S.RECORDS_PER_TRIGGER, interval if cap else None
     sizes = log.agg(F.count_distinct("partition").alias("partitions"), F.count(F.lit(1)).alias("records")).collect()[0]
     job.batch_shuffle_partitions = max(1, job.records_per_trigger * sizes.partitions // RECORDS_PER_BATCH_TASK)
     job.state_partitions = max(1, sizes.records // RECORDS_PER_STATE_PARTITION)
-    _in_two_parts(log, job.topic_dir, job.records_per_trigger, job.process_available)
+    _in_two_parts(log, job.topic_dir, cap, job.count_available if counters_only else job.process_available)
     return job
 
 
 # ---- the three jobs -------------------------------------------------------
+# each takes at most `cap` records per partition per interval; without a cap it runs at full speed
 
 
-def recharge_job(spark: SparkSession, data_dir: str, cap: int = S.RECHARGE_RECORDS_PER_TRIGGER) -> RechargeMonitor:
+def recharge_job(
+    spark: SparkSession, data_dir: str, cap: int | None = S.RECHARGE_RECORDS_PER_TRIGGER, counters_only: bool = False
+) -> RechargeMonitor:
     t = Tables(spark, data_dir)
     work = run_dir(spark, "recharge_monitor")
     job = RechargeMonitor(spark, work, f"{work}/topic", t.dictionary)
-    job.records_per_trigger = cap
-    return _run_job(job, t.recharge)
+    return _run_job(job, t.recharge, cap, S.RECHARGE_INTERVAL, counters_only)
 
 
-def order_job(spark: SparkSession, data_dir: str, cap: int = S.ORDER_RECORDS_PER_TRIGGER) -> OrderRevenue:
+def order_job(
+    spark: SparkSession, data_dir: str, cap: int | None = S.ORDER_RECORDS_PER_TRIGGER, counters_only: bool = False
+) -> OrderRevenue:
     t = Tables(spark, data_dir)
     work = run_dir(spark, "order_revenue")
     job = OrderRevenue(spark, work, f"{work}/topic", t.ranges)
-    job.records_per_trigger = cap
-    return _run_job(job, t.orders)
+    return _run_job(job, t.orders, cap, S.ORDER_INTERVAL, counters_only)
 
 
-def payment_job(spark: SparkSession, data_dir: str, cap: int = S.PAYMENT_RECORDS_PER_TRIGGER) -> PaymentStats:
+def payment_job(
+    spark: SparkSession, data_dir: str, cap: int | None = S.PAYMENT_RECORDS_PER_TRIGGER, counters_only: bool = False
+) -> PaymentStats:
     t = Tables(spark, data_dir)
     work = run_dir(spark, "payment_stats")
     job = PaymentStats(spark, work, f"{work}/topic")
-    job.records_per_trigger = cap
-    return _run_job(job, t.payments)
+    return _run_job(job, t.payments, cap, S.PAYMENT_INTERVAL, counters_only)
 
 
 def recharge_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,13 +113,9 @@ def payment_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running counters of all three jobs, read back from their stores."""
-    # counters have no intake requirement here, so each job runs in about eight batches
-    t = Tables(spark, data_dir)
-    stores = [
-        recharge_job(spark, data_dir, cap=cap_for_rounds(t.recharge)).store(),
-        order_job(spark, data_dir, cap=cap_for_rounds(t.orders)).store(),
-        payment_job(spark, data_dir, cap=cap_for_rounds(t.payments)).store().where(F.col("key") == S.DAY_PAYMENT_KEY),
-    ]
+    jobs = [job(spark, data_dir, cap=None, counters_only=True) for job in (recharge_job, order_job, payment_job)]
+    stores = [job.store() for job in jobs]
+    stores[2] = stores[2].where(F.col("key") == S.DAY_PAYMENT_KEY)
     return stores[0].unionByName(stores[1]).unionByName(stores[2])
 
 
@@ -189,7 +177,7 @@ def jdbc_append(
     dictionary = rm.prepare_dictionary(t.dictionary.persist())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = rm.province_hourly_failures(recharge_facts(batch), dictionary)
+        rows = rm.province_hourly_failures(recharge_facts(batch, dedupe=False), dictionary)
         jdbc.append_batch(rows, url, table, batch_id, properties)
 
     topic = f"{work}/topic"
@@ -207,13 +195,15 @@ def jdbc_append(
 # ---- per-batch deltas and cumulative snapshots ----------------------------
 
 
-def _recharge_batches(spark: SparkSession, data_dir: str, name: str, handle, cap: int | None = None) -> str:
+def _recharge_batches(
+    spark: SparkSession, data_dir: str, name: str, handle, cap: int | None = None, interval: str | None = None
+) -> str:
     t = Tables(spark, data_dir)
     work = run_dir(spark, name)
     topic = f"{work}/topic"
     _in_two_parts(
         t.recharge, topic, cap,
-        lambda: run_until_caught_up(topic_stream(spark, topic), skip_empty(handle(work)), f"{work}/checkpoint"),
+        lambda: run_until_caught_up(topic_stream(spark, topic), skip_empty(handle(work)), f"{work}/checkpoint", processing_time=interval),
     )
     return work
 
@@ -224,7 +214,7 @@ def stream_batch_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def handle(work):
         def write(batch: DataFrame, batch_id: int) -> None:
-            write_batch(rm.province_hourly_failures(recharge_facts(batch), dictionary), f"{work}/deltas", batch_id)
+            write_batch(rm.province_hourly_failures(recharge_facts(batch, dedupe=False), dictionary), f"{work}/deltas", batch_id)
 
         return write
 
@@ -244,7 +234,7 @@ def cumulative_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         holder["snap"] = SnapshotTable(f"{work}/snapshots", ["hour"], {"successes": "sum", "amount": "sum"})
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            holder["snap"].apply(rm.hourly_flow(recharge_facts(batch)), batch_id)
+            holder["snap"].apply(rm.hourly_flow(recharge_facts(batch, dedupe=False)), batch_id)
 
         return merge
 
@@ -261,7 +251,7 @@ def cumulative_province_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         holder["snap"] = SnapshotTable(f"{work}/snapshots", ["province"], {"orders": "sum", "failed_orders": "sum"})
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            holder["snap"].apply(rm.province_order_counts(recharge_facts(batch), dictionary), batch_id)
+            holder["snap"].apply(rm.province_order_counts(recharge_facts(batch, dedupe=False), dictionary), batch_id)
 
         return merge
 
@@ -270,7 +260,7 @@ def cumulative_province_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rate_limited(spark: SparkSession, data_dir: str, cap: int = S.RECHARGE_RECORDS_PER_TRIGGER) -> DataFrame:
-    """Recharge totals reached at ``cap`` records per partition per trigger, with the batch count."""
+    """Recharge totals reached at ``cap`` records per partition per second, with the batch count."""
     holder = {}
 
     def handle(work):
@@ -279,14 +269,14 @@ def stream_rate_limited(spark: SparkSession, data_dir: str, cap: int = S.RECHARG
         )
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            delta = rm.recharge_totals(recharge_facts(batch)).select(
+            delta = rm.recharge_totals(recharge_facts(batch, dedupe=False)).select(
                 F.lit(1).alias("_one"), "*", F.lit(1).cast("bigint").alias("batches")
             )
             holder["snap"].apply(delta, batch_id)
 
         return merge
 
-    _recharge_batches(spark, data_dir, "stream_rate_limited", handle, cap=cap)
+    _recharge_batches(spark, data_dir, "stream_rate_limited", handle, cap=cap, interval=S.RECHARGE_INTERVAL)
     return holder["snap"].final(spark).select("orders", "successes", "amount", "batches")
 
 
@@ -485,16 +475,15 @@ def resume_from_saved_offsets(spark: SparkSession, data_dir: str, group: str = S
         # the next offsets per partition read in this batch: the saved positions
         write_batch(progress_delta(batch, group), f"{work}/progress", batch_id)
 
-    def run() -> None:
-        stream = (
-            topic_stream(spark, topic)
-            .join(starts, ["topic", "partition"])
-            .where(F.col("offset") >= F.col("start_offset"))
-            .drop("start_offset")
-        )
-        run_until_caught_up(stream, skip_empty(handle), f"{work}/checkpoint")
-
-    _in_two_parts(t.recharge, topic, cap, run)
+    unread = (
+        t.recharge.join(starts, ["topic", "partition"])
+        .where(F.col("offset") >= F.col("start_offset"))
+        .drop("start_offset")
+    )
+    _in_two_parts(
+        unread, topic, cap,
+        lambda: run_until_caught_up(topic_stream(spark, topic), skip_empty(handle), f"{work}/checkpoint"),
+    )
     final = totals.final(spark)
     if final is None:
         return spark.range(1).select(

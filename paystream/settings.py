@@ -32,3 +32,10 @@ DICTIONARY_KEY = "dict:city"
 RECHARGE_RECORDS_PER_TRIGGER = 100
 ORDER_RECORDS_PER_TRIGGER = 100
 PAYMENT_RECORDS_PER_TRIGGER = 1200
+# how often a capped job starts a batch, which makes its cap a rate
+RECHARGE_INTERVAL = "1 second"
+ORDER_INTERVAL = "1 second"
+PAYMENT_INTERVAL = "2 seconds"
+
+# records per partition per trigger of streams without an intake cap
+RECORDS_PER_TRIGGER = 5_000

@@ -20,16 +20,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+# Spark's names for a missing folder and for one without data files
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write (or on replay, replace) one batch's rows under ``path/batch_id=<n>``."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """All batch folders under ``path`` with their ``batch_id`` column, or None if none exist."""
+    """All batch folders under ``path`` with their ``batch_id`` column, or None if none exist.
+
+    Any other reason why the folder can't be read is raised.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
         return None
 
 
@@ -123,12 +132,15 @@ def merge_into_partitions(
 
     In every partition that ``rows`` touch, existing rows matching a new row
     on ``match_on`` are dropped and the new rows added; other partitions are
-    not read or written. The merged partitions are written to the new
-    folder ``staging`` first and then swapped in with a dynamic partition
-    overwrite, so the table is never read and overwritten by the same job.
+    not read or written. The new rows are computed once, into the new folder
+    ``staging``; so are the merged partitions, which are then swapped in with
+    a dynamic partition overwrite, so the table is never read and overwritten
+    by the same job.
     """
     spark = rows.sparkSession
     columns = rows.columns
+    rows.write.parquet(f"{staging}/new")
+    rows = spark.read.schema(rows.schema).parquet(f"{staging}/new")
     existing = read_batches(spark, path)
     if existing is None:
         merged = rows
@@ -140,8 +152,8 @@ def merge_into_partitions(
             .join(rows.select(*match_on).distinct(), list(match_on), "left_anti")
         )
         merged = kept.unionByName(rows)
-    merged.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    staged = spark.read.parquet(staging)
+    merged.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(f"{staging}/merged")
+    staged = spark.read.parquet(f"{staging}/merged")
     staged = staged.select(*[F.col(c).cast(rows.schema[c].dataType).alias(c) for c in columns])
     (
         staged.repartition(*partition_by)

@@ -11,12 +11,13 @@ so landing keeps one row per (topic, partition, offset).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paystream.operators.sizing import broadcast_if_small
-from paystream.settings import RECORD_KEY
 from paystream.sources.logs import distinct_records, envelope, partition_extents
 
 ENVELOPE_SCHEMA = T.StructType(
@@ -34,8 +35,8 @@ MAX_BROADCAST_PARTITIONS = 1_000_000
 
 
 def with_rounds(log: DataFrame, records_per_partition: int) -> DataFrame:
-    """One row per record with ``round`` = (offset - first offset of its partition) div cap."""
-    records = distinct_records(envelope(log))
+    """Every row with its ``round`` = (offset - first offset of its partition) div cap."""
+    records = envelope(log)
     firsts = broadcast_if_small(
         partition_extents(records).select("topic", "partition", "first_offset"), MAX_BROADCAST_PARTITIONS
     )
@@ -52,10 +53,11 @@ def land_topic(
     records_per_partition: int,
     rounds: tuple[int | None, int | None] = (None, None),
 ) -> None:
-    """Write envelope records as round files under ``path``.
+    """Write envelope records as round files under ``path``, to be read in offset order.
 
     ``rounds`` = (first, stop) lands only rounds first <= r < stop, so a
-    topic can be landed in parts, as it grows, while a stream reads it.
+    topic can be landed in parts, as it grows, while a stream reads it. Land
+    later rounds after earlier ones, and start the stream after the landing.
     """
     staged = with_rounds(log, records_per_partition)
     first, stop = rounds
@@ -64,20 +66,37 @@ def land_topic(
     if stop is not None:
         staged = staged.where(F.col("round") < stop)
     (
-        staged.repartition("round")
+        distinct_records(staged)
+        .repartition("round")
         .sortWithinPartitions("round", "partition", "offset")
         .write.mode("append")
         .partitionBy("round")
         .parquet(path)
     )
+    _date_by_round(log.sparkSession, path, first or 0)
+
 
+def _date_by_round(spark: SparkSession, path: str, first: int) -> None:
+    """Give the files of rounds from ``first`` on modification times that rise with the round.
 
-def round_count(log: DataFrame, records_per_partition: int) -> int:
-    """Number of rounds a topic needs at the given cap: its fullest partition / cap, rounded up."""
-    extents = partition_extents(distinct_records(envelope(log).select(*RECORD_KEY)))
-    return extents.agg(
-        F.coalesce(F.max(F.floor((F.col("last_offset") - F.col("first_offset")) / records_per_partition) + 1), F.lit(0))
-    ).collect()[0][0]
+    A file stream reads the oldest files first, but rounds are written side
+    by side. The file system has to keep the times it is given, as HDFS and
+    local ones do.
+    """
+    jvm = spark.sparkContext._jvm
+    files = jvm.org.apache.hadoop.fs.Path(f"{path}/round=*/*.parquet")
+    system = files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    now = time.time_ns() // 1_000_000
+    for status in system.globStatus(files) or []:
+        number = int(status.getPath().getParent().getName().removeprefix("round="))
+        if number >= first:
+            system.setTimes(status.getPath(), now + number, -1)
+
+
+def longest_partition(log: DataFrame) -> int:
+    """Offsets from the first to the last record of the topic partition that spans most; 0 without records."""
+    span = F.max(F.col("last_offset") - F.col("first_offset") + 1)
+    return partition_extents(envelope(log)).agg(F.coalesce(span, F.lit(0))).first()[0]
 
 
 def topic_stream(spark: SparkSession, path: str, rounds_per_trigger: int = 1) -> DataFrame:

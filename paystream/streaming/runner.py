@@ -3,8 +3,9 @@
 Jobs use ``trigger(availableNow=True)``: the query reads everything present
 when it starts, in as many micro-batches as the source's rate cap allows,
 then stops. Starting it again with the same checkpoint resumes after the
-last committed batch, which is how a stopped job restarts. A continuously
-running deployment uses ``processing_time`` instead.
+last committed batch, which is how a stopped job restarts. With
+``processing_time`` a batch starts per interval, so a cap on the records of a
+batch is a rate; a continuously running deployment uses that too.
 """
 
 from __future__ import annotations
@@ -55,21 +56,33 @@ def start(
     return writer.start()
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query to stop; re-raise the first failure."""
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        error = q.exception()
-        if error is not None:
-            raise error
+def await_all(queries: list[StreamingQuery], on_clock: bool = False) -> None:
+    """Wait until every query has read all there is, then stop them; raise the first failure.
+
+    Queries started with a ``processing_time`` (``on_clock``) would otherwise
+    go on waiting for more.
+    """
+    try:
+        for query in queries:
+            if on_clock:
+                query.processAllAvailable()
+            else:
+                query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def run_until_caught_up(
-    stream: DataFrame, handle_batch: BatchHandler, checkpoint: str, output_mode: str = "append"
+    stream: DataFrame,
+    handle_batch: BatchHandler,
+    checkpoint: str,
+    output_mode: str = "append",
+    processing_time: str | None = None,
 ) -> None:
-    """Process everything available now, then stop."""
-    await_all([start(stream, handle_batch, checkpoint, output_mode)])
+    """Process everything available now, then stop; with ``processing_time``, a batch per interval."""
+    query = start(stream, handle_batch, checkpoint, output_mode, processing_time)
+    await_all([query], on_clock=processing_time is not None)
 
 
 def skip_empty(handle_batch: BatchHandler) -> BatchHandler:

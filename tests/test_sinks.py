@@ -4,6 +4,8 @@ import json
 import os
 import uuid
 
+import pytest
+
 from paystream.sinks import kv
 from paystream.sinks.landing import merge_into, read_landing
 from paystream.sinks.tables import latest_values
@@ -57,6 +59,16 @@ def test_landing_merge_replaces_and_inserts(spark, tmp_path):
     assert got == [("t", 0, 1, "a"), ("t", 0, 2, "B"), ("t", 0, 3, "d"), ("t", 1, 5, "c")]
 
 
+def test_merge_into_an_unreadable_table_raises_and_leaves_it(spark, tmp_path):
+    schema = "topic string, partition bigint, offset bigint, v string"
+    broken = tmp_path / "landing" / "topic=t" / "partition=0" / "segment=0" / "part-0.parquet"
+    broken.parent.mkdir(parents=True)
+    broken.write_bytes(b"not a Parquet file")  # corrupted on purpose
+    with pytest.raises(Exception):
+        merge_into(spark.createDataFrame([("t", 0, 1, "a")], schema), str(tmp_path / "landing"), str(tmp_path / "staging"))
+    assert broken.read_bytes() == b"not a Parquet file"
+
+
 def test_latest_values_take_the_newest_batch(spark):
     changes = spark.createDataFrame(
         [("k", "f", 1.0, 0), ("k", "f", 3.0, 2), ("k", "g", 5.0, 1)], "key string, field string, value double, batch_id int"

@@ -2,6 +2,7 @@
 
 import math
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from paystream import settings as S
 from paystream.plans import batch, streams
 from paystream.sinks.tables import SnapshotTable, write_batch
+from paystream.sources.topics import land_topic, longest_partition, topic_stream
+from paystream.streaming.jobs import PaymentStats
+from paystream.streaming.runner import run_until_caught_up
 from tests.compare import diff
 
 FOLDERS = ["sf0.001", "odd"]
@@ -81,6 +85,23 @@ def test_topic_read_delivers_each_offset_once(spark, data_dir):
     same(got, want)
 
 
+def test_topic_is_delivered_in_offset_order(spark, data_dir, tmp_path):
+    topic, log = str(tmp_path / "topic"), batch.Tables(spark, data_dir).recharge
+    land_topic(log, topic, 20, (None, 7))
+    land_topic(log, topic, 20, (7, None))
+    seen = []
+
+    def note(delivered, batch_id):
+        seen.append(delivered.groupBy("partition").agg(F.min("offset"), F.max("offset"), F.count("*")).collect())
+
+    run_until_caught_up(topic_stream(spark, topic), note, str(tmp_path / "checkpoint"))
+    last = {}
+    for partition, low, high, n in (row for rows_of_batch in seen for row in rows_of_batch):
+        assert n <= 20 and low > last.get(partition, -1)
+        last[partition] = high
+    assert last == {r.partition: r.top for r in log.groupBy("partition").agg(F.max("offset").alias("top")).collect()}
+
+
 def test_log_ingest_keeps_every_record(spark, data_dir):
     t = batch.Tables(spark, data_dir)
     want = t.recharge.unionByName(t.orders).dropDuplicates(["topic", "partition", "offset"]).select("topic", "value")
@@ -135,6 +156,43 @@ def test_payment_job_store(spark, data_dir):
         assert store[(key, "money")] == pytest.approx(r.mean)
 
 
+def test_counter_sink_equals_batch(spark, data_dir):
+    store = _store(streams.counter_sink(spark, data_dir))
+    totals = batch.recharge_totals(spark, data_dir).collect()[0]
+    want = {(S.FACTS_KEY, "orderCount"): totals.orders, (S.FACTS_KEY, "orderSucCount"): totals.successes}
+    want[S.FACTS_KEY, "paymentSum"] = float(totals.amount)
+    for r in batch.volume_per_minute(spark, data_dir).collect():
+        want[S.PER_MINUTE_KEY, r.minute.strftime("%Y%m%d%H%M")] = r.record_count
+    want[S.ORDER_FEE_KEY, "allFee"] = float(batch.revenue_total(spark, data_dir).collect()[0].revenue)
+    for r in batch.revenue_by_category(spark, data_dir).collect():
+        want[S.ORDER_CATEGORY_KEY, r.category] = float(r.revenue)
+    for r in batch.revenue_by_province(spark, data_dir).collect():
+        want[S.ORDER_PROVINCE_KEY, r.province or ""] = float(r.revenue)
+    for r in batch.daily_payments(spark, data_dir).collect():
+        want[S.DAY_PAYMENT_KEY, str(r.day)] = float(r.amount)
+    assert store == pytest.approx(want)
+
+
+def test_job_reads_a_given_stream_on_a_clock_and_survives_a_replay(spark, data_dir, tmp_path):
+    topic, log = str(tmp_path / "topic"), batch.Tables(spark, data_dir).payments
+    land_topic(log, topic, -(-longest_partition(log) // 3))
+    job = PaymentStats(spark, str(tmp_path / "job"), "")
+    job.source = lambda session: topic_stream(session, topic)
+    job.interval = "2 seconds"
+    began = time.monotonic()
+    job.process_available()
+    assert time.monotonic() - began > 2  # three batches, so at least one whole interval
+    before = _store(job.store())
+    assert len(before) > 0
+    for query in ("counters", "batches"):  # forget that the last batch was committed, so it runs again
+        commits = tmp_path / "job" / "checkpoints" / query / "commits"
+        last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+    job.process_available()
+    assert _store(job.store()) == before
+
+
 def test_hash_sinks_read_back(spark, data_dir):
     dictionary = {r.code: r.name for r in batch.province_dictionary(spark, data_dir).collect()}
     assert {r.field: r.value for r in streams.dictionary_publish(spark, data_dir).collect()} == dictionary
