@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,7 @@ def double_array(bodies: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.n
     return base[:top], owner[:top], piece[:top]
 
 
+@cache
 def load_pieces(path: str) -> Pieces:
     """Read a vocabulary with byte fallback.
 
@@ -116,14 +118,13 @@ def best_pieces(data: np.ndarray, first: np.ndarray, pieces: Pieces) -> tuple[np
         more = active + length < past[active]
         active, state = active[more], state[more]
     # a character without a piece of its own can be spelled in bytes
-    heads = np.append(np.flatnonzero(~IS_CONTINUATION[data]), n)
-    lengths = np.diff(heads)
-    heads = heads[:-1]
+    heads = np.flatnonzero(~IS_CONTINUATION[data])
+    lengths = np.diff(heads, append=n)
+    width = np.zeros(n, np.int64)
+    width[heads] = lengths
     covered = np.zeros(n, bool)
     for begin, end in zip(starts, ends):
-        at = np.searchsorted(heads, begin)
-        at = np.minimum(at, max(len(heads) - 1, 0))
-        covered[begin[(heads[at] == begin) & (lengths[at] == end - begin)]] = True
+        covered[begin[width[begin] == end - begin]] = True
     spelled = ~covered[heads]
     starts.append(heads[spelled])
     ends.append(heads[spelled] + lengths[spelled])
@@ -132,9 +133,11 @@ def best_pieces(data: np.ndarray, first: np.ndarray, pieces: Pieces) -> tuple[np
     score = np.where(piece >= 0, pieces.scores[piece], pieces.scores.min() - UNKNOWN_PENALTY)
 
     depth = start - np.repeat(first[:-1], np.diff(first))[start] if n else start
-    order = np.argsort(depth, kind="stable")
+    deepest = depth.max() if n else 0
+    # numpy sorts 16-bit numbers in linear time
+    order = np.argsort(depth.astype(np.uint16) if deepest < 1 << 16 else depth, kind="stable")
     start, end, piece, score = start[order], end[order], piece[order], score[order]
-    turns = np.searchsorted(depth[order], np.arange(depth.max() + 2 if n else 1))
+    turns = np.searchsorted(depth[order], np.arange(deepest + 2 if n else 1))
     # the end of a word is apart from the start of the next
     word = np.repeat(np.arange(len(first) - 1), np.diff(first))
     source, target = start + word[start], end + word[start]
