@@ -1,10 +1,15 @@
 """Language-model scores: context-tree weighting over bytes, beside a word-frequency baseline.
 
 Every byte is eight binary decisions. Each decision, after each context of 0
-to 3 characters, has a Krichevsky-Trofimov estimate, and the tree weights the
+to 6 characters, has a Krichevsky-Trofimov estimate, and the tree weights the
 estimates of all depths by how well they predicted the training texts. A
-context tells letters apart and takes other bytes by their kind, so the tree
-has at most 32,768 contexts whatever the corpus.
+context tells letters apart and takes other bytes by their kind.
+
+The tree grows with the corpus and is never in one place. Contexts that share
+their nearest 3 characters form a branch, which one task can hold whatever the
+corpus (at most 2^23 grams). Only the top of the tree is joined on the driver
+and broadcast (at most 2^23 decisions). Texts are scored in blocks, each
+joined with the probabilities of the grams it contains.
 """
 
 from __future__ import annotations
@@ -18,12 +23,14 @@ from pyspark.sql import functions as F
 
 from paystream.llm.similarity import BLOCK_BYTES, _joined, _packed
 from paystream.llm.utf8 import IS_SPACE, LOWER, Texts, chunks, hash_ranges, texts_of, words_of
-from paystream.session import shared_dir
+from paystream.session import run_dir
 
 END = 0  # ends every text, and stands before it as context
 WORDS_PER_TASK = 6_000_000
-DEPTH = 3
+DEPTH = 6
+NEAR = 3  # characters of context that name a branch
 KIND_BITS = 5
+TEXT_BLOCK_BYTES = 16 << 20
 
 _BYTES = np.arange(256)
 # kinds of context bytes: END, 26 letters, then the groups below
@@ -34,78 +41,177 @@ KIND = np.select(
 
 
 def grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with its context as one number, ends included, and where each text's begin."""
-    data = np.insert(LOWER[texts.data], texts.offsets[1:], END).astype(np.int64)
+    """Each byte with its context as one number, ends included, and where each text's begin.
+
+    The byte takes the low 8 bits, then comes the context, nearest character first.
+    """
+    data = np.insert(LOWER[texts.data], texts.offsets[1:], END)
     first = texts.offsets + np.arange(len(texts.offsets))
     place = np.arange(len(data)) - np.repeat(first[:-1], np.diff(first))
+    kinds = KIND[data]
     context = np.zeros(len(data), np.int64)
     for back in range(1, DEPTH + 1):
-        reached = np.flatnonzero(place >= back)
-        context[reached] |= KIND[data[reached - back]] << (KIND_BITS * (back - 1))
+        context[back:] |= kinds[:-back] << (KIND_BITS * (back - 1))
+    context &= (1 << (KIND_BITS * np.minimum(place, DEPTH))) - 1
     return (context << 8) | data, first
 
 
+def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct keys in order, where each given key is among them, and the sums of the values."""
+    distinct, at = np.unique(keys, return_inverse=True)
+    return distinct, at, [np.bincount(at, value, len(distinct)) for value in values]
+
+
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     shift = sum(np.log(x + k) for k in range(6))
     y = x + 6
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
-def _decisions(counts: np.ndarray) -> np.ndarray:
-    """How often each of a byte's 255 decisions went 0 and 1, from counts per byte (contexts x 256)."""
-    levels = [counts.reshape(len(counts), 1 << bit, 2, 128 >> bit).sum(axis=3) for bit in range(8)]
-    return np.concatenate(levels, axis=1)
+def _decisions(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eight decisions that lead to each gram's byte (context and node as one number), and which way they went."""
+    bits = np.arange(8)
+    byte = found[:, None] & 255
+    return (found[:, None] - byte) | (1 << bits) | (byte >> (8 - bits)), (byte >> (7 - bits)) & 1
+
+
+def weigh(
+    nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, evidence: np.ndarray, depths: range
+) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+    """Mix the estimates of each node at the given depths, deepest first.
+
+    A node's decision went 0 and 1 so often; `evidence` is the log probability
+    that its longer contexts gave to that. The chance of a 1 is the first
+    result plus the second times the chance that longer contexts give. The
+    third holds nodes, zeros, ones and evidence at the last depth.
+    """
+    at = np.arange(len(nodes))
+    chance, rest = np.zeros(len(nodes)), np.ones(len(nodes))
+    for depth in depths:
+        nodes, up, (zeros, ones, longer) = _summed(nodes & ((1 << (KIND_BITS * depth + 8)) - 1), zeros, ones, evidence)
+        tried = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+        if depth == DEPTH:
+            evidence, own = tried, np.ones(len(nodes))
+        else:
+            evidence = np.logaddexp(tried, longer) - np.log(2)
+            own = np.exp(tried - np.log(2) - evidence)
+        at = up[at]
+        chance = own[at] * ((ones + 0.5) / (zeros + ones + 1))[at] + (1 - own[at]) * chance
+        rest *= 1 - own[at]
+    return chance, rest, (nodes, zeros, ones, evidence)
 
 
-def context_tree(found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log10 probability of each byte (rows x 256) and the row of each context.
+def gram_scores(counts: DataFrame) -> DataFrame:
+    """Log10 probability of each gram's byte after its context: gram, log_chance.
 
-    `found` holds the distinct grams of the training texts. A context never
-    seen shares the row of all such contexts with the same nearer part.
+    `counts` has each gram once with its count `n` in the training texts; grams
+    to be scored that never occur there have n = 0.
     """
-    deepest, owner = np.unique(found >> 8, return_inverse=True)
-    tables = [np.zeros((1 << (KIND_BITS * depth), 256)) for depth in range(DEPTH)] + [np.zeros((len(deepest), 256))]
-    tables[DEPTH][owner, found & 255] = counts
-    for depth in range(DEPTH):
-        np.add.at(tables[depth], deepest & (len(tables[depth]) - 1), tables[DEPTH])
-    decisions = [_decisions(table) for table in tables]
-    ones = [(n[..., 1] + 0.5) / (n.sum(axis=2) + 1) for n in decisions]
-    tried = [
-        _log_gamma(n[..., 0] + 0.5) + _log_gamma(n[..., 1] + 0.5) - _log_gamma(n.sum(axis=2) + 1) - np.log(np.pi)
-        for n in decisions
-    ]
-    # evidence of a context is half its own estimate's and half that of its longer contexts
-    evidence, keys, own = tried[DEPTH], deepest, [None] * DEPTH
-    for depth in reversed(range(DEPTH)):
-        longer = np.zeros_like(tried[depth])
-        np.add.at(longer, keys & (len(longer) - 1), evidence)
-        evidence, keys = np.logaddexp(tried[depth], longer) - np.log(2), np.arange(len(longer))
-        own[depth] = np.exp(tried[depth] - np.log(2) - evidence)
-    unseen = np.arange(len(tables[DEPTH - 1]))
-    near = np.concatenate([deepest & (len(unseen) - 1), unseen])
-    one = np.concatenate([ones[DEPTH], np.full((len(unseen), 255), 0.5)])
-    for depth in reversed(range(DEPTH)):
-        key = near & (len(tables[depth]) - 1)
-        one = own[depth][key] * ones[depth][key] + (1 - own[depth][key]) * one
-    scores = np.zeros((len(near), 256), np.float32)
-    for bit in range(8):
-        node = (1 << bit) - 1 + (_BYTES >> (8 - bit))
-        went = (_BYTES >> (7 - bit)) & 1
-        scores += np.log10(np.where(went, one[:, node], 1 - one[:, node]))
-    rows = np.tile(unseen + len(deepest), 1 << KIND_BITS)
-    rows[deepest] = np.arange(len(deepest))
-    return scores, rows.astype(np.int32)
+    spark = counts.sparkSession
+    columns = ("found", "chances", "nodes", "zeros", "ones", "evidence")
+
+    def grow(table: pa.Table) -> pa.Table:
+        found, n = table.column("gram").to_numpy(), table.column("n").to_numpy()
+        nodes, went = _decisions(found)
+        ones = (n[:, None] * went).ravel()
+        zeros = np.repeat(n, 8) - ones
+        chances, _, top = weigh(nodes.ravel(), zeros, ones, np.zeros(len(ones)), range(DEPTH, NEAR - 1, -1))
+        return pa.table(_packed(**dict(zip(columns, (found, chances.astype(np.float32), *top)))))
+
+    near = F.shiftright("gram", 8).bitwiseAND((1 << (KIND_BITS * NEAR)) - 1)
+    branches = (
+        counts.select(near.alias("near"), "gram", "n")
+        .groupBy("near")
+        .applyInArrow(grow, ", ".join(f"{name} binary" for name in columns))
+        .checkpoint()
+    )
+    tops = branches.select(*columns[2:]).toArrow()  # at most 2^23 nodes, whatever the corpus
+    nodes = _joined(tops, "nodes", np.int64)
+    order = np.argsort(nodes)
+    zeros, ones, evidence = (_joined(tops, name, np.float64)[order] for name in columns[3:])
+    chance, rest, _ = weigh(nodes[order], zeros, ones, evidence, range(NEAR - 1, -1, -1))
+    shared = spark.sparkContext.broadcast((nodes[order], chance, rest))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, chance, rest = shared.value
+        for batch in batches:
+            for packed, chances in zip(batch.column(0), batch.column(1)):
+                found = np.frombuffer(packed.as_buffer(), np.int64)
+                nodes, went = _decisions(found)
+                at = np.searchsorted(known, nodes & ((1 << (KIND_BITS * NEAR + 8)) - 1))
+                one = chance[at] + rest[at] * np.frombuffer(chances.as_buffer(), np.float32).reshape(-1, 8)
+                scores = np.log10(np.where(went, one, 1 - one)).sum(axis=1)
+                yield pa.RecordBatch.from_pydict({"gram": found, "log_chance": scores})
+
+    return branches.select("found", "chances").mapInArrow(finish, "gram long, log_chance double")
+
+
+def number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each row the block of neighbouring texts that it belongs to."""
+    read = 0
+    for batch in batches:
+        offsets = texts_of(batch.column("text")).offsets
+        task = batch.column("number").to_numpy() >> 33 << 33
+        yield batch.append_column("block", pa.array(task + (read + offsets[:-1]) // TEXT_BLOCK_BYTES))
+        read += int(offsets[-1])
 
 
 def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct grams of a task's texts, with their counts."""
-    total = np.zeros(1 << (KIND_BITS * DEPTH + 8), np.int64)
+    """Distinct grams of each block of texts, with their counts in its training texts."""
+    block, parts = None, []
+
+    def counted() -> pa.RecordBatch:
+        found, _, (n,) = _summed(*(np.concatenate(column) for column in zip(*parts)))
+        return pa.RecordBatch.from_pydict({"block": np.full(len(found), block), "gram": found, "n": n})
+
     for batch in batches:
-        for _, _, texts in chunks(texts_of(batch.column(0))):
-            found, counts = np.unique(grams(texts)[0], return_counts=True)
-            total[found] += counts
-    found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_pydict({"gram": found, "n": total[found]})
+        blocks = batch.column("block").to_numpy()
+        training = batch.column("training").to_numpy(zero_copy_only=False)
+        bounds = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])[: len(blocks)])
+        for begin, end in zip(bounds, np.append(bounds[1:], len(blocks))):
+            if parts and blocks[begin] != block:
+                yield counted()
+                parts = []
+            block = blocks[begin]
+            for row, past, texts in chunks(texts_of(batch.column("text")[begin:end])):
+                found, first = grams(texts)
+                learned = np.repeat(training[begin + row : begin + past], np.diff(first))
+                for kind, weight in ((found[learned], 1), (found[~learned], 0)):
+                    distinct, n = np.unique(kind, return_counts=True)
+                    parts.append((distinct, n * weight))
+    if parts:
+        yield counted()
+
+
+def tree_scores(rows: DataFrame) -> DataFrame:
+    """Per row: number, key, training, n_tokens, n_bytes and the context tree's score."""
+    folder = run_dir(rows.sparkSession, "gram-counts")
+    rows.select("block", "training", "text").mapInArrow(count_grams, "block long, gram long, n double").write.parquet(folder)
+    found = rows.sparkSession.read.parquet(folder)
+    learned = gram_scores(found.groupBy("gram").agg(F.sum("n").alias("n")))
+
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        order = np.argsort(known.column("gram").to_numpy())
+        ordered = known.column("gram").to_numpy()[order]
+        scores = known.column("log_chance").to_numpy()[order]
+        texts = texts.combine_chunks()
+        sums, lengths, tokens = [], [], []
+        for _, _, some in chunks(texts_of(texts.column("text").combine_chunks())):
+            asked, first = grams(some)
+            total = np.append(0.0, np.cumsum(scores[np.searchsorted(ordered, asked)]))
+            sums.append(np.diff(total[first]))
+            lengths.append(np.diff(first))
+            tokens.append(np.diff(words_of(some).first) + 1)
+        return texts.select(["number", "key", "training"]).append_column(
+            "n_tokens", pa.array(np.concatenate(tokens))
+        ).append_column("n_bytes", pa.array(np.concatenate(lengths))).append_column("score", pa.array(np.concatenate(sums)))
+
+    kind = rows.schema["key"].dataType.simpleString()
+    return (
+        rows.groupBy("block")
+        .cogroup(found.select("block", "gram").join(learned, "gram").groupBy("block"))
+        .applyInArrow(score, f"number long, key {kind}, training boolean, n_tokens long, n_bytes long, score double")
+    )
 
 
 def word_scores(rows: DataFrame) -> DataFrame:
@@ -178,35 +284,18 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     lower-cased. Tokens are the words and one end. `base_score` sums each
     token's log10 frequency, smoothed by half a count; `score` is the context
     tree's log10 probability of the bytes and the end. A null text is empty.
-    Repeated rows are scored each. `docs` is read several times and must give
-    its rows in the same order, as a table does.
+    Repeated rows are scored each.
     """
     spark = docs.sparkSession
-    shared_dir(spark)
-    rows = docs.select(F.col(key).alias("key"), training.alias("training"), F.coalesce(text, F.lit("")).alias("text"))
+    rows = docs.select(
+        F.col(key).alias("key"), F.coalesce(training, F.lit(False)).alias("training"), F.coalesce(text, F.lit("")).alias("text")
+    )
     rows = rows.withColumn("number", F.monotonically_increasing_id())
-    counted = rows.filter("training").select("text").mapInArrow(count_grams, "gram long, n long")
-    learned = counted.groupBy("gram").agg(F.sum("n").alias("n")).toPandas()  # at most 2^23 rows, whatever the corpus
-    shared = spark.sparkContext.broadcast(context_tree(learned["gram"].to_numpy(np.int64), learned["n"].to_numpy(np.float64)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores, contexts = shared.value
-        for batch in batches:
-            for row, past, texts in chunks(texts_of(batch.column(3))):
-                found, first = grams(texts)
-                sums = np.concatenate([[0.0], np.cumsum(scores[contexts[found >> 8], found & 255], dtype=np.float64)])
-                yield pa.RecordBatch.from_pydict({
-                    **{name: batch.column(i)[row:past] for i, name in enumerate(("number", "key", "training"))},
-                    "n_tokens": np.diff(words_of(texts).first) + 1,
-                    "score": np.diff(sums[first]),
-                    "n_bytes": np.diff(first),
-                })
-
     kind = rows.schema["key"].dataType.simpleString()
-    scored = rows.select("number", "key", "training", "text").mapInArrow(
-        score, f"number long, key {kind}, training boolean, n_tokens long, score double, n_bytes long"
-    )
-    table = scored.join(word_scores(rows), "number", "left").fillna(0, ["log_counts", "n_known", "distinct"]).checkpoint()
+    folder = run_dir(spark, "text-blocks")
+    rows.mapInArrow(number_blocks, f"key {kind}, training boolean, text string, number long, block long").write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    table = tree_scores(rows).join(word_scores(rows), "number", "left").fillna(0, ["log_counts", "n_known", "distinct"]).checkpoint()
     tokens, texts, distinct = table.agg(
         F.sum(F.when(F.col("training"), F.col("n_tokens"))), F.count_if("training"), F.sum("distinct")
     ).first()

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from paystream.llm.language import fold
-from paystream.llm.scoring import context_tree, grams, score_documents
+from paystream.llm.scoring import DEPTH, gram_scores, grams, score_documents
 from paystream.llm.utf8 import texts_of
 
 DOCS = "doc_id long, text string, number int, training int"
@@ -36,13 +36,57 @@ def test_baseline_equals_a_plain_count_and_the_tree_compresses(spark, data_root)
         assert row.score < 0
     held = [r for r in rows if texts[r.doc_id][1] and r.doc_id >= 0]
     # held-out texts cost far less than the 4.3 bits that single letters would
-    assert sum(r.bits_per_byte for r in held) / len(held) < 3
+    assert sum(r.bits_per_byte for r in held) / len(held) < 2.7
 
 
-def test_probabilities_of_all_bytes_sum_to_one():
-    found, counts = np.unique(grams(texts_of(pa.array(["abracadabra", "", "é", None])))[0], return_counts=True)
-    scores, rows = context_tree(found, counts)
-    assert np.allclose((10.0**scores).sum(axis=1), 1, atol=1e-4) and rows.max() < len(scores)
+def recursive_chance(counts, context, prefix, bits):
+    """Chance of a 1 after `prefix` of a byte's bits, and evidence, by the plain definition."""
+    def kt(zeros, ones):
+        gamma = math.lgamma
+        return gamma(zeros + 0.5) + gamma(ones + 0.5) - gamma(zeros + ones + 1) - math.log(math.pi)
+
+    def went(tail):
+        both = [0, 0]
+        for (seen, byte), n in counts.items():
+            if seen[: len(tail)] == tail and byte >> (8 - bits) == prefix:
+                both[byte >> (7 - bits) & 1] += n
+        return both
+
+    def evidence(tail):
+        own = kt(*went(tail))
+        if len(tail) == DEPTH:
+            return own
+        longer = {seen[: len(tail) + 1] for seen, _ in counts if seen[: len(tail)] == tail}
+        return np.logaddexp(own, sum(evidence(more) for more in longer)) - math.log(2)
+
+    chance = 0.5
+    for depth in range(DEPTH, -1, -1):
+        zeros, ones = went(context[:depth])
+        own = 1 if depth == DEPTH else math.exp(kt(zeros, ones) - math.log(2) - evidence(context[:depth]))
+        chance = own * (ones + 0.5) / (zeros + ones + 1) + (1 - own) * chance
+    return chance
+
+
+def test_tree_equals_the_plain_definition_and_bytes_sum_to_one(spark):
+    found, n = np.unique(grams(texts_of(pa.array(["abracadabra abraxas", "", "é", None])))[0], return_counts=True)
+    counts = dict(zip(found.tolist(), n.astype(float).tolist()))
+    seen, unseen = int(found[-1]) >> 8, 3 << 25 | 2 << 5 | 1
+    asked = {context << 8 | byte: 0.0 for context in (seen, unseen) for byte in range(256)}
+    rows = gram_scores(spark.createDataFrame(list((asked | counts).items()), "gram long, n double")).collect()
+    scores = {r.gram: r.log_chance for r in rows}
+    assert len(scores) == len(asked | counts)
+
+    def spelled(context):
+        return tuple(context >> 5 * back & 31 for back in range(DEPTH))
+
+    plain = {(spelled(gram >> 8), gram & 255): n for gram, n in counts.items()}
+    for context in (seen, unseen):
+        assert math.isclose(sum(10 ** scores[context << 8 | byte] for byte in range(256)), 1, abs_tol=1e-4)
+        expected = 0
+        for bits in range(8):
+            one = recursive_chance(plain, spelled(context), ord("b") >> (8 - bits), bits)
+            expected += math.log10(one if ord("b") >> (7 - bits) & 1 else 1 - one)
+        assert math.isclose(scores[context << 8 | ord("b")], expected, abs_tol=1e-4)
 
 
 def test_repeated_rows_and_empty_tables(spark):
