@@ -1,14 +1,14 @@
 """Language-model scores: context-tree weighting over bytes, beside a word-frequency baseline.
 
 Every byte is eight binary decisions. Each decision, after each context of 0
-to 6 characters, has a Krichevsky-Trofimov estimate, and the tree weights the
+to 5 characters, has a Krichevsky-Trofimov estimate, and the tree weights the
 estimates of all depths by how well they predicted the training texts. A
 context tells letters apart and takes other bytes by their kind.
 
 The tree grows with the corpus and is never in one place. Contexts that share
-their nearest 3 characters form a branch, which one task can hold whatever the
+their nearest 2 characters form a branch, which one task can hold whatever the
 corpus (at most 2^23 grams). Only the top of the tree is joined on the driver
-and broadcast (at most 2^23 decisions). Texts are scored in blocks, each
+and broadcast (at most 2^18 decisions). Texts are scored in blocks, each
 joined with the probabilities of the grams it contains.
 """
 
@@ -27,8 +27,8 @@ from paystream.session import run_dir
 
 END = 0  # ends every text, and stands before it as context
 WORDS_PER_TASK = 6_000_000
-DEPTH = 6
-NEAR = 3  # characters of context that name a branch
+DEPTH = 5
+NEAR = 2  # characters of context that name a branch
 KIND_BITS = 5
 TEXT_BLOCK_BYTES = 16 << 20
 
@@ -125,7 +125,7 @@ def gram_scores(counts: DataFrame) -> DataFrame:
         .applyInArrow(grow, ", ".join(f"{name} binary" for name in columns))
         .checkpoint()
     )
-    tops = branches.select(*columns[2:]).toArrow()  # at most 2^23 nodes, whatever the corpus
+    tops = branches.select(*columns[2:]).toArrow()  # at most 2^18 nodes, whatever the corpus
     nodes = _joined(tops, "nodes", np.int64)
     order = np.argsort(nodes)
     zeros, ones, evidence = (_joined(tops, name, np.float64)[order] for name in columns[3:])
@@ -141,9 +141,9 @@ def gram_scores(counts: DataFrame) -> DataFrame:
                 at = np.searchsorted(known, nodes & ((1 << (KIND_BITS * NEAR + 8)) - 1))
                 one = chance[at] + rest[at] * np.frombuffer(chances.as_buffer(), np.float32).reshape(-1, 8)
                 scores = np.log10(np.where(went, one, 1 - one)).sum(axis=1)
-                yield pa.RecordBatch.from_pydict({"gram": found, "log_chance": scores})
+                yield pa.RecordBatch.from_pydict({"gram": found, "log_chance": scores.astype(np.float32)})
 
-    return branches.select("found", "chances").mapInArrow(finish, "gram long, log_chance double")
+    return branches.select("found", "chances").mapInArrow(finish, "gram long, log_chance float")
 
 
 def number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +198,7 @@ def tree_scores(rows: DataFrame) -> DataFrame:
         sums, lengths, tokens = [], [], []
         for _, _, some in chunks(texts_of(texts.column("text").combine_chunks())):
             asked, first = grams(some)
-            total = np.append(0.0, np.cumsum(scores[np.searchsorted(ordered, asked)]))
+            total = np.append(0.0, np.cumsum(scores[np.searchsorted(ordered, asked)], dtype=np.float64))
             sums.append(np.diff(total[first]))
             lengths.append(np.diff(first))
             tokens.append(np.diff(words_of(some).first) + 1)

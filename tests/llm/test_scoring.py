@@ -36,7 +36,7 @@ def test_baseline_equals_a_plain_count_and_the_tree_compresses(spark, data_root)
         assert row.score < 0
     held = [r for r in rows if texts[r.doc_id][1] and r.doc_id >= 0]
     # held-out texts cost far less than the 4.3 bits that single letters would
-    assert sum(r.bits_per_byte for r in held) / len(held) < 2.7
+    assert sum(r.bits_per_byte for r in held) / len(held) < 2.8
 
 
 def recursive_chance(counts, context, prefix, bits):
@@ -70,7 +70,7 @@ def recursive_chance(counts, context, prefix, bits):
 def test_tree_equals_the_plain_definition_and_bytes_sum_to_one(spark):
     found, n = np.unique(grams(texts_of(pa.array(["abracadabra abraxas", "", "é", None])))[0], return_counts=True)
     counts = dict(zip(found.tolist(), n.astype(float).tolist()))
-    seen, unseen = int(found[-1]) >> 8, 3 << 25 | 2 << 5 | 1
+    seen, unseen = int(found[-1]) >> 8, 3 << 20 | 2 << 5 | 1
     asked = {context << 8 | byte: 0.0 for context in (seen, unseen) for byte in range(256)}
     rows = gram_scores(spark.createDataFrame(list((asked | counts).items()), "gram long, n double")).collect()
     scores = {r.gram: r.log_chance for r in rows}
