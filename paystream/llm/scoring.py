@@ -30,7 +30,7 @@ WORDS_PER_TASK = 6_000_000
 DEPTH = 5
 NEAR = 2  # characters of context that name a branch
 KIND_BITS = 5
-TEXT_BLOCK_BYTES = 16 << 20
+TEXT_BLOCK_BYTES = 24 << 20
 
 _BYTES = np.arange(256)
 # kinds of context bytes: END, 26 letters, then the groups below
@@ -284,18 +284,16 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     lower-cased. Tokens are the words and one end. `base_score` sums each
     token's log10 frequency, smoothed by half a count; `score` is the context
     tree's log10 probability of the bytes and the end. A null text is empty.
-    Repeated rows are scored each.
+    Repeated rows are scored each. `docs` is read several times and must give
+    its rows in the same order, as a table does.
     """
-    spark = docs.sparkSession
     rows = docs.select(
         F.col(key).alias("key"), F.coalesce(training, F.lit(False)).alias("training"), F.coalesce(text, F.lit("")).alias("text")
     )
     rows = rows.withColumn("number", F.monotonically_increasing_id())
     kind = rows.schema["key"].dataType.simpleString()
-    folder = run_dir(spark, "text-blocks")
-    rows.mapInArrow(number_blocks, f"key {kind}, training boolean, text string, number long, block long").write.parquet(folder)
-    rows = spark.read.parquet(folder)
-    table = tree_scores(rows).join(word_scores(rows), "number", "left").fillna(0, ["log_counts", "n_known", "distinct"]).checkpoint()
+    blocks = rows.mapInArrow(number_blocks, f"key {kind}, training boolean, text string, number long, block long")
+    table = tree_scores(blocks).join(word_scores(rows), "number", "left").fillna(0, ["log_counts", "n_known", "distinct"]).checkpoint()
     tokens, texts, distinct = table.agg(
         F.sum(F.when(F.col("training"), F.col("n_tokens"))), F.count_if("training"), F.sum("distinct")
     ).first()
