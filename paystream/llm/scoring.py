@@ -31,6 +31,7 @@ DEPTH = 5
 NEAR = 2  # characters of context that name a branch
 KIND_BITS = 5
 TEXT_BLOCK_BYTES = 24 << 20
+GRAMS_AT_ONCE = 1_000_000
 
 _BYTES = np.arange(256)
 # kinds of context bytes: END, 26 letters, then the groups below
@@ -160,11 +161,15 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct grams of each block of texts, with their counts in its training texts."""
     block, parts = None, []
 
-    def counted() -> pa.RecordBatch:
+    def summed() -> tuple[np.ndarray, np.ndarray]:
         found, _, (n,) = _summed(*(np.concatenate(column) for column in zip(*parts)))
+        return found, n
+
+    def counted() -> pa.RecordBatch:
+        found, n = summed()
         return pa.RecordBatch.from_pydict({"block": np.full(len(found), block), "gram": found, "n": n})
 
-    for batch in batches:
+    for batch in number_blocks(batches):
         blocks = batch.column("block").to_numpy()
         training = batch.column("training").to_numpy(zero_copy_only=False)
         bounds = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])[: len(blocks)])
@@ -179,6 +184,8 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for kind, weight in ((found[learned], 1), (found[~learned], 0)):
                     distinct, n = np.unique(kind, return_counts=True)
                     parts.append((distinct, n * weight))
+                if sum(len(distinct) for distinct, _ in parts[1:]) > GRAMS_AT_ONCE:
+                    parts = [summed()]
     if parts:
         yield counted()
 
@@ -186,7 +193,7 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def tree_scores(rows: DataFrame) -> DataFrame:
     """Per row: number, key, training, n_tokens, n_bytes and the context tree's score."""
     folder = run_dir(rows.sparkSession, "gram-counts")
-    rows.select("block", "training", "text").mapInArrow(count_grams, "block long, gram long, n double").write.parquet(folder)
+    rows.select("number", "training", "text").mapInArrow(count_grams, "block long, gram long, n double").write.parquet(folder)
     found = rows.sparkSession.read.parquet(folder)
     learned = gram_scores(found.groupBy("gram").agg(F.sum("n").alias("n")))
 
@@ -208,7 +215,8 @@ def tree_scores(rows: DataFrame) -> DataFrame:
 
     kind = rows.schema["key"].dataType.simpleString()
     return (
-        rows.groupBy("block")
+        rows.mapInArrow(number_blocks, f"key {kind}, training boolean, text string, number long, block long")
+        .groupBy("block")
         .cogroup(found.select("block", "gram").join(learned, "gram").groupBy("block"))
         .applyInArrow(score, f"number long, key {kind}, training boolean, n_tokens long, n_bytes long, score double")
     )
@@ -291,9 +299,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
         F.col(key).alias("key"), F.coalesce(training, F.lit(False)).alias("training"), F.coalesce(text, F.lit("")).alias("text")
     )
     rows = rows.withColumn("number", F.monotonically_increasing_id())
-    kind = rows.schema["key"].dataType.simpleString()
-    blocks = rows.mapInArrow(number_blocks, f"key {kind}, training boolean, text string, number long, block long")
-    table = tree_scores(blocks).join(word_scores(rows), "number", "left").fillna(0, ["log_counts", "n_known", "distinct"]).checkpoint()
+    table = tree_scores(rows).join(word_scores(rows), "number", "left").fillna(0, ["log_counts", "n_known", "distinct"]).checkpoint()
     tokens, texts, distinct = table.agg(
         F.sum(F.when(F.col("training"), F.col("n_tokens"))), F.count_if("training"), F.sum("distinct")
     ).first()
