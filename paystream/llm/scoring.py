@@ -1,15 +1,14 @@
 """Language-model scores: context-tree weighting over bytes, beside a word-frequency baseline.
 
 Every byte is eight binary decisions. Each decision, after each context of 0
-to 5 characters, has a Krichevsky-Trofimov estimate, and the tree weights the
-estimates of all depths by how well they predicted the training texts. A
-context tells letters apart and takes other bytes by their kind.
+to 6 bytes, has a Krichevsky-Trofimov estimate, and the tree weights the
+estimates of all depths by how well they predicted the training texts.
 
 The tree grows with the corpus and is never in one place. Contexts that share
-their nearest 2 characters form a branch, which one task can hold whatever the
-corpus (at most 2^23 grams). Only the top of the tree is joined on the driver
-and broadcast (at most 2^18 decisions). Texts are scored in blocks, each
-joined with the probabilities of the grams it contains.
+their nearest 2 bytes form a branch, which one task holds; it has each gram
+once, so it grows far more slowly than the corpus. Only the top of the tree is
+joined on the driver and broadcast (at most 2^24 decisions). Texts are scored
+in blocks, each joined with the probabilities of the grams it contains.
 """
 
 from __future__ import annotations
@@ -22,39 +21,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystream.llm.similarity import BLOCK_BYTES, _joined, _packed
-from paystream.llm.utf8 import IS_SPACE, LOWER, Texts, chunks, hash_ranges, texts_of, words_of
+from paystream.llm.utf8 import LOWER, Texts, chunks, hash_ranges, texts_of, words_of
 from paystream.session import run_dir
 
 END = 0  # ends every text, and stands before it as context
 WORDS_PER_TASK = 6_000_000
-DEPTH = 5
-NEAR = 2  # characters of context that name a branch
-KIND_BITS = 5
+DEPTH = 6  # bytes of context; with the byte itself they fit into one number
+NEAR = 2  # bytes of context that name a branch
 TEXT_BLOCK_BYTES = 24 << 20
 GRAMS_AT_ONCE = 1_000_000
 
-_BYTES = np.arange(256)
-# kinds of context bytes: END, 26 letters, then the groups below
-KIND = np.select(
-    [_BYTES == END, (_BYTES >= 97) & (_BYTES <= 122), _BYTES == 0x20, IS_SPACE, (_BYTES >= 48) & (_BYTES <= 57), _BYTES < 128],
-    [0, _BYTES - 96, 27, 28, 29, 30], 31,
-)
-
 
 def grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Each byte with its context as one number, ends included, and where each text's begin.
 
-    The byte takes the low 8 bits, then comes the context, nearest character first.
+    The byte takes the low 8 bits, then comes the context, nearest byte first.
     """
     data = np.insert(LOWER[texts.data], texts.offsets[1:], END)
     first = texts.offsets + np.arange(len(texts.offsets))
     place = np.arange(len(data)) - np.repeat(first[:-1], np.diff(first))
-    kinds = KIND[data]
-    context = np.zeros(len(data), np.int64)
+    found = data.astype(np.int64)
     for back in range(1, DEPTH + 1):
-        context[back:] |= kinds[:-back] << (KIND_BITS * (back - 1))
-    context &= (1 << (KIND_BITS * np.minimum(place, DEPTH))) - 1
-    return (context << 8) | data, first
+        found[back:] |= data[:-back].astype(np.int64) << (8 * back)
+    return found & ((1 << (8 * np.minimum(place, DEPTH) + 8)) - 1), first
 
 
 def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -89,7 +78,7 @@ def weigh(
     at = np.arange(len(nodes))
     chance, rest = np.zeros(len(nodes)), np.ones(len(nodes))
     for depth in depths:
-        nodes, up, (zeros, ones, longer) = _summed(nodes & ((1 << (KIND_BITS * depth + 8)) - 1), zeros, ones, evidence)
+        nodes, up, (zeros, ones, longer) = _summed(nodes & ((1 << (8 * depth + 8)) - 1), zeros, ones, evidence)
         tried = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
         if depth == DEPTH:
             evidence, own = tried, np.ones(len(nodes))
@@ -119,14 +108,14 @@ def gram_scores(counts: DataFrame) -> DataFrame:
         chances, _, top = weigh(nodes.ravel(), zeros, ones, np.zeros(len(ones)), range(DEPTH, NEAR - 1, -1))
         return pa.table(_packed(**dict(zip(columns, (found, chances.astype(np.float32), *top)))))
 
-    near = F.shiftright("gram", 8).bitwiseAND((1 << (KIND_BITS * NEAR)) - 1)
+    near = F.shiftright("gram", 8).bitwiseAND((1 << (8 * NEAR)) - 1)
     branches = (
         counts.select(near.alias("near"), "gram", "n")
         .groupBy("near")
         .applyInArrow(grow, ", ".join(f"{name} binary" for name in columns))
         .checkpoint()
     )
-    tops = branches.select(*columns[2:]).toArrow()  # at most 2^18 nodes, whatever the corpus
+    tops = branches.select(*columns[2:]).toArrow()  # at most 2^24 nodes, whatever the corpus
     nodes = _joined(tops, "nodes", np.int64)
     order = np.argsort(nodes)
     zeros, ones, evidence = (_joined(tops, name, np.float64)[order] for name in columns[3:])
@@ -139,7 +128,7 @@ def gram_scores(counts: DataFrame) -> DataFrame:
             for packed, chances in zip(batch.column(0), batch.column(1)):
                 found = np.frombuffer(packed.as_buffer(), np.int64)
                 nodes, went = _decisions(found)
-                at = np.searchsorted(known, nodes & ((1 << (KIND_BITS * NEAR + 8)) - 1))
+                at = np.searchsorted(known, nodes & ((1 << (8 * NEAR + 8)) - 1))
                 one = chance[at] + rest[at] * np.frombuffer(chances.as_buffer(), np.float32).reshape(-1, 8)
                 scores = np.log10(np.where(went, one, 1 - one)).sum(axis=1)
                 yield pa.RecordBatch.from_pydict({"gram": found, "log_chance": scores.astype(np.float32)})

@@ -36,7 +36,7 @@ def test_baseline_equals_a_plain_count_and_the_tree_compresses(spark, data_root)
         assert row.score < 0
     held = [r for r in rows if texts[r.doc_id][1] and r.doc_id >= 0]
     # held-out texts cost far less than the 4.3 bits that single letters would
-    assert sum(r.bits_per_byte for r in held) / len(held) < 2.8
+    assert sum(r.bits_per_byte for r in held) / len(held) < 2.7
 
 
 def recursive_chance(counts, context, prefix, bits):
@@ -70,14 +70,14 @@ def recursive_chance(counts, context, prefix, bits):
 def test_tree_equals_the_plain_definition_and_bytes_sum_to_one(spark):
     found, n = np.unique(grams(texts_of(pa.array(["abracadabra abraxas", "", "é", None])))[0], return_counts=True)
     counts = dict(zip(found.tolist(), n.astype(float).tolist()))
-    seen, unseen = int(found[-1]) >> 8, 3 << 20 | 2 << 5 | 1
+    seen, unseen = int(found[-1]) >> 8, 3 << 40 | 2 << 8 | 1
     asked = {context << 8 | byte: 0.0 for context in (seen, unseen) for byte in range(256)}
     rows = gram_scores(spark.createDataFrame(list((asked | counts).items()), "gram long, n double")).collect()
     scores = {r.gram: r.log_chance for r in rows}
     assert len(scores) == len(asked | counts)
 
     def spelled(context):
-        return tuple(context >> 5 * back & 31 for back in range(DEPTH))
+        return tuple(context >> 8 * back & 255 for back in range(DEPTH))
 
     plain = {(spelled(gram >> 8), gram & 255): n for gram, n in counts.items()}
     for context in (seen, unseen):
@@ -89,6 +89,15 @@ def test_tree_equals_the_plain_definition_and_bytes_sum_to_one(spark):
         assert math.isclose(scores[context << 8 | ord("b")], expected, abs_tol=1e-4)
 
 
+def test_contexts_tell_all_bytes_apart_six_back():
+    def last_context(text):
+        return int(grams(texts_of(pa.array([text])))[0][-1]) >> 8
+
+    assert last_context("xabcdef") == int.from_bytes(b"abcdef", "big")
+    for one, other in (("да", "до"), ("東京", "東亰"), ("7", "8"), ("(", ")"), ("abcdef", "zbcdef")):
+        assert last_context(one) != last_context(other)
+
+
 def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b", 0, 0), (1, "a b", 0, 0), (None, "a", 0, 0)], DOCS)
     assert sorted(r.n_tokens for r in score_documents(docs, F.lit(True)).collect()) == [2, 3, 3]
