@@ -27,6 +27,9 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 MASK = "[SECRET]"
+# what a tagged word can have before and after its secret
+NAME = re.compile(r"""[A-Za-z][A-Za-z_.-]*["']?[:=](?!//)(?=.*\w)""")
+AROUND = "\"'`,.;:()[]{}<>"
 
 SAMPLE_ROWS = 2_000  # texts that lend their words to training
 WINDOW = 16
@@ -37,7 +40,7 @@ _BYTES = np.arange(256)
 # classes of characters that make up a word's shape
 _CLASSES = np.stack([
     (_BYTES >= 97) & (_BYTES <= 122), (_BYTES >= 65) & (_BYTES <= 90), (_BYTES >= 48) & (_BYTES <= 57),
-    np.isin(_BYTES, list(b"+/_-=")), np.isin(_BYTES, list(b"\"':")), _BYTES > 127,
+    np.isin(_BYTES, list(b"+/_-=$!#%&*^~")), np.isin(_BYTES, list(b"\"':")), _BYTES > 127,
 ])
 
 
@@ -98,6 +101,7 @@ def labelled_lines(texts: list[str], seed: int = 5) -> tuple[list[str], list[np.
     rng = np.random.default_rng(seed)
     names = ["password", "passwd", "secret", "token", "api_key", "apikey", "key", "credential", "auth", "pwd", "bearer"]
     alphabets = ["0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-"]
+    alphabets.append(alphabets[2] + "$!#%&*^~" * 2)
     lines, tags = [], []
     for text in texts:
         words = text.split()
@@ -105,10 +109,12 @@ def labelled_lines(texts: list[str], seed: int = 5) -> tuple[list[str], list[np.
             line = (words[at : at + WINDOW] + ["."] * WINDOW)[:WINDOW]
             tag = np.zeros(WINDOW, np.int64)
             if rng.random() < 0.5:
-                value = "".join(rng.choice(list(alphabets[rng.integers(3)]), rng.integers(16, 48)))
+                value = "".join(rng.choice(list(alphabets[rng.integers(4)]), rng.integers(*((16, 48) if rng.random() < 0.6 else (7, 16)))))
+                value += str(rng.choice(["", "", "=", "=="]))
                 quote = rng.choice(["", '"', "'"])
+                stop = rng.choice(["", "", ",", "."])
                 place = rng.integers(2, WINDOW - 1)
-                line[place - 2 : place + 1] = [str(rng.choice(names)), str(rng.choice(["=", ":", "is"])), f"{quote}{value}{quote}"]
+                line[place - 2 : place + 1] = [str(rng.choice(names)), str(rng.choice(["=", ":", "is"])), f"{quote}{value}{quote}{stop}"]
                 tag[place] = BEGIN
                 if place + 1 < WINDOW and rng.random() < 0.2:
                     line[place + 1] = "".join(rng.choice(list(alphabets[2]), 24))
@@ -147,6 +153,20 @@ def train(docs: DataFrame, text: str = "text", rows: int = SAMPLE_ROWS, epochs:
     return SecretModel(weights, transitions)
 
 
+def secret_part(word: str) -> tuple[int, int]:
+    """Where the secret of a tagged word begins and ends: all but a leading name and the quotes and punctuation around."""
+    end = len(word.rstrip(AROUND))
+    start = end - len(word[:end].lstrip(AROUND + "="))
+    name = NAME.match(word, start, end)
+    if name:
+        start = end - len(word[name.end() : end].lstrip(AROUND + "="))
+    if word[:start].endswith(('"', "'")):
+        closing = word.rfind(word[start - 1], start)
+        if closing > 0 and not any(map(str.isalnum, word[closing:end])):
+            end = min(end, closing)
+    return start, end
+
+
 def model_spans(texts: Texts, model: SecretModel) -> list[list[Span]]:
     """Secrets that the field finds in each text.
 
@@ -171,13 +191,27 @@ def model_spans(texts: Texts, model: SecretModel) -> list[list[Span]]:
         offset = texts.offsets[text]
         for word in np.flatnonzero(tags != OUTSIDE) + begin:
             body = texts.data[starts[word] : ends[word]].tobytes().decode()
-            value = re.search(r"""[A-Za-z0-9+/_.=-]{12,}""", body[max(body.rfind("="), body.rfind(":"), -1) + 1 :] or body)
-            if value:
-                at = len(texts.data[offset : starts[word]].tobytes().decode()) + body.index(value[0])
-                spans[text].append((at, at + len(value[0]), "model"))
+            start, end = secret_part(body)
+            if start < end:
+                at = len(texts.data[offset : starts[word]].tobytes().decode())
+                spans[text].append((at + start, at + end, "model"))
     return spans
 
 
+def beyond(by_rule: list[Span], added: list[Span]) -> list[Span]:
+    """The parts of the added spans that no rule's span covers."""
+    parts, taken = [], sorted(by_rule)
+    for at, end, kind in added:
+        for start, stop, _ in taken:
+            if start < end and at < stop:
+                if at < start:
+                    parts.append((at, start, kind))
+                at = stop
+        if at < end:
+            parts.append((at, end, kind))
+    return parts
+
+
 def find_secrets(docs: DataFrame, model: SecretModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: key and `spans` of kind assign, access or hex (by rule) and model.
 
@@ -189,7 +223,8 @@ def find_secrets(docs: DataFrame, model: SecretModel, key: str = "doc_id", text:
         added: list[list[Span]] = []
         for _, _, texts in chunks(texts_of(pa.array(bodies, pa.string()))):
             added += model_spans(texts, shared.value)
-        return [with_added(rule_spans(body), more, KINDS) for body, more in zip(bodies, added)]
+        ruled = [rule_spans(body) for body in bodies]
+        return [with_added(rules, beyond(rules, more), KINDS) for rules, more in zip(ruled, added)]
 
     return find_spans(docs, key, text, find)
 

@@ -3,7 +3,7 @@
 import pyarrow as pa
 import pytest
 
-from paystream.llm.secret_scan import MASK, find_secrets, mask_secrets, model_spans, rule_spans, train
+from paystream.llm.secret_scan import MASK, beyond, find_secrets, mask_secrets, model_spans, rule_spans, secret_part, train
 from paystream.llm.utf8 import texts_of
 
 DOCS = "doc_id long, text string, n_chars int, spans string"
@@ -38,6 +38,29 @@ def test_field_finds_what_the_patterns_miss(model):
     ]
 
 
+PADDED, SHORT, SYMBOLS = "QWxhZGRpbjpvcGVuIHNlc2FtZQ==", "x7Kq9Zt2", "q8$WnZt5!RkLp2#XvB7"
+
+
+@pytest.mark.parametrize("secret", [PADDED, SHORT, SYMBOLS])
+def test_tagged_words_are_taken_whole(spark, model, secret):
+    for word in ("{}", '"{}"', "'{}',", "{}.", "key={}", 'auth:"{}";', '{{"pwd":"{}"}}', 'key="{}"###'):
+        word = word.format(secret)
+        start, end = secret_part(word)
+        assert word[start:end] == secret
+    texts = [f"please log in, the credential is {around} and then go on with the work" for around in (secret, f'"{secret}",', f"{secret}.")]
+    found = model_spans(texts_of(pa.array(texts)), model)
+    assert [[text[s:e] for s, e, _ in spans] for text, spans in zip(texts, found)] == [[secret]] * 3
+    docs = spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate(texts)], DOCS)
+    assert [r.text for r in mask_secrets(docs, model).collect()] == [text.replace(secret, MASK) for text in texts]
+
+
+def test_the_rest_of_a_secret_that_a_pattern_cuts_is_found_too():
+    text = f"password={SYMBOLS}"
+    rules = [(0, 11, "assign")]
+    assert beyond(rules, [(9, len(text), "model")]) == [(11, len(text), "model")]
+    assert beyond(rules, [(9, 11, "model"), (20, 24, "model")]) == [(20, 24, "model")]
+
+
 def test_odd_rows_and_masking(spark, model):
     texts = [None, "", "  ", f'é token = "{HEX}" end', "word " * 30000 + f"passwd={HEX}", "plain", "plain"]
     docs = spark.createDataFrame([(i // 2, t, 0, "x") for i, t in enumerate(texts)], DOCS)
