@@ -7,10 +7,9 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paystream.llm import crf
-from paystream.llm.spans import Span, find_spans, with_added
+from paystream.llm.spans import Span, find_spans, sample_texts, with_added
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -146,11 +145,7 @@ def labelled_windows(texts: list[str], seed: int = 10) -> tuple[np.ndarray, np.n
 
 def train(docs: DataFrame, text: str = "text", rows: int = SAMPLE_ROWS, epochs: int = 12) -> Tagger:
     """Fit the tagger on about `rows` random texts of the corpus with invented personal data put in."""
-    bodies = docs.select(F.col(text).alias("text")).filter("length(text) > 0")
-    share = min(1.0, rows / max(bodies.count(), 1))
-    chosen = bodies.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    part = F.substring("text", F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - 500), F.lit(1000))
-    sample = sorted(row[0] for row in chosen.select(part).toLocalIterator())
+    sample = sample_texts(docs, text, rows, 1000)
     windows, tags = labelled_windows((sample or ["."]) * (1 + 300 // max(len(sample), 1)))
     tagger, rng = Tagger.new(), np.random.default_rng(1)
     mean, square = ([np.zeros_like(w) for w in tagger.weights] for _ in range(2))

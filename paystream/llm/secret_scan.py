@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystream.llm import crf
-from paystream.llm.spans import Span, find_spans, with_added
+from paystream.llm.spans import Span, find_spans, sample_texts, with_added
 from paystream.llm.utf8 import LOWER, Texts, chunks, hash_ranges, slices, texts_of, words_of
 
 KINDS = ("assign", "access", "hex", "model")
@@ -129,13 +129,8 @@ def labelled_lines(texts: list[str], seed: int = 5) -> tuple[list[str], list[np.
 
 def train(docs: DataFrame, text: str = "text", rows: int = SAMPLE_ROWS, epochs: int = 40) -> SecretModel:
     """Fit the field on about `rows` random texts of the corpus with invented secrets put in."""
-    bodies = docs.select(F.col(text).alias("text")).filter("length(text) > 0")
-    share = min(1.0, rows / max(bodies.count(), 1))
-    chosen = bodies.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
     # a few windows per text are enough, so only a middle part of it travels
-    part = F.substring("text", F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - 1000), F.lit(2000))
-    sample = sorted(row[0] for row in chosen.select(part).toLocalIterator())
-    lines, tags = labelled_lines(sample or ["."])
+    lines, tags = labelled_lines(sample_texts(docs, text, rows, 2000) or ["."])
     features = word_features(texts_of(pa.array(lines)))[3].reshape(len(lines), WINDOW, -1)
     labels = np.stack(tags)
     weights, transitions = np.zeros((features.shape[-1], BUCKETS, 3)), np.zeros((3, 3))

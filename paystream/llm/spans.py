@@ -39,6 +39,15 @@ def find_spans(docs: DataFrame, key: str, text: str, find: Callable[[list[str]],
     return docs.select(key, text).mapInArrow(scan, f"`{key}` {kind}, spans {SPANS}")
 
 
+def sample_texts(docs: DataFrame, text: str, rows: int, length: int) -> list[str]:
+    """Middle parts, at most `length` long, of about `rows` random texts; copies of a text count once."""
+    bodies = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("hash")).filter("length(text) > 0")
+    share = min(1.0, rows / max(bodies.select("hash").distinct().count(), 1))
+    part = F.substring("text", F.greatest(F.lit(1), ((F.length("text") - length) / 2).cast("int")), F.lit(length))
+    chosen = bodies.filter(F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000)
+    return sorted(row["part"] for row in chosen.select("hash", part.alias("part")).dropDuplicates(["hash"]).collect())
+
+
 def count_of(kind: str) -> Column:
     """Number of spans of a kind that the rules found."""
     return F.size(F.filter("spans", lambda s: s["by_rule"] & (s["kind"] == kind))).cast("long")
