@@ -1,7 +1,7 @@
 """One query per corpus operator: each takes (spark, data_dir) and judges the whole table.
 
 `data_dir` holds the Parquet tables `documents` (doc_id, text, lang, source,
-n_chars) and `pages` (page_id, url, html).
+n_chars), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystream.llm import personal_data, secret_scan
+from paystream.llm.codebooks import compressed_vectors
 from paystream.llm.language import fold, predict_languages, train
 from paystream.llm.packing import pack_documents
 from paystream.llm.quality import quality_verdicts
 from paystream.llm.scoring import score_documents
 from paystream.llm.similarity import similar_documents
+from paystream.llm.simhash import near_duplicates
 from paystream.llm.spans import count_of, listed
 from paystream.llm.unigram import decode_documents, encode_documents
 from paystream.llm.urls import judge_urls
@@ -85,3 +87,13 @@ def personal_data_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(by_rule_only=True), 256).alias("base_sha256"),
         listed().alias("spans"),
     )
+
+
+def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of documents with nearly the same one."""
+    return near_duplicates(documents(spark, data_dir))
+
+
+def codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as the indexes of its nearest codebook entries, with what this loses."""
+    return compressed_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
