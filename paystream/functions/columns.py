@@ -20,22 +20,66 @@ UNSIGNED_PATTERN = r"^[0-9]+\z"
 # an integer, possibly negative
 INTEGER_PATTERN = r"^-?[0-9]+\z"
 
+# a character that Unicode sets aside for use inside a program; it marks what was a bare JSON number
+NUMBER_MARK = "\ufdd0"
+# everything up to a bare JSON number, strings skipped whole, and the number
+BARE_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])"
+)
+FRACTION_OUTSIDE_QUOTES = r"[^\"0-9.][0-9]+[.eE]"
+CHECKSUM_FIELD = "checksum of the record"
+
 AMOUNT = T.DecimalType(18, 2)
 TOTAL = T.DecimalType(38, 2)
 
 
-def json_text_fields(value: Column | str, fields: Iterable[str]) -> Column:
+def _with_marked_numbers(value: Column) -> Column:
+    """JSON text with bare numbers turned into strings that begin with ``NUMBER_MARK``.
+
+    Spark reads a bare number with a fraction or exponent through a double,
+    which changes its text and its last digits. Whole numbers keep their text,
+    so values without such a number are left as they are.
+    """
+    marked = F.regexp_replace(value, BARE_NUMBER, f'$1"{NUMBER_MARK}$2"')
+    return F.when(value.rlike(FRACTION_OUTSIDE_QUOTES), marked).otherwise(value)
+
+
+def _without_marks(text: Column) -> Column:
+    """The text that a field had: marks removed, and numbers inside an object or array bare again."""
+    bare = F.regexp_replace(text, f'"{NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(text.contains(NUMBER_MARK), F.replace(bare, F.lit(NUMBER_MARK), F.lit(""))).otherwise(text)
+
+
+def json_text_fields(value: Column | str, fields: Iterable[str], amounts: Iterable[str] = ()) -> Column:
     """Parse a JSON object, reading every listed field as text; null when the value is not one JSON object.
 
     Strings keep their text and numbers are read as their text, so a quoted
-    ``"1.5"`` and a bare ``1.5`` give the same value. The value is read as the
-    only element of an array, so text after the object, a second object and
-    single-quoted names are not accepted.
+    ``"1.5"`` and a bare ``1.5`` give the same value. Fields in ``amounts`` are
+    read as ``decimal(18,2)``: any JSON number, or a string holding a plain
+    decimal number; else null. The value is read as the first of two elements
+    of an array. The second one holds the value's checksum, so a value that
+    closes the array itself, or holds several objects, is not accepted.
     """
-    schema = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in fields]))
-    wrapped = F.concat(F.lit("["), value, F.lit("]"))
-    parsed = F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})
-    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))[0]
+    value = F.col(value) if isinstance(value, str) else value
+    schema = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in (*fields, *amounts, CHECKSUM_FIELD)]))
+    checksum = F.xxhash64(value).cast("string")
+    wrapped = F.concat(F.lit("["), _with_marked_numbers(value), F.lit(f',{{"{CHECKSUM_FIELD}":"'), checksum, F.lit('"}]'))
+    parsed = F.from_json(wrapped, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+    def read(found: Column) -> Column:
+        whole = (F.size(found) == 2) & (F.get(found, 1)[CHECKSUM_FIELD] == checksum)
+        record = F.get(found, 0)
+        texts = [_without_marks(record[name]).alias(name) for name in fields]
+        numbers = [_amount_of(record[name]).alias(name) for name in amounts]
+        return F.when(whole & record.isNotNull(), F.struct(*texts, *numbers))
+
+    return F.transform(F.array(parsed), read)[0]
+
+
+def _amount_of(text: Column) -> Column:
+    number = F.substring(text, len(NUMBER_MARK) + 1, 1 << 30).try_cast(AMOUNT)
+    return F.when(text.startswith(NUMBER_MARK), number).otherwise(to_amount(text))
 
 
 def parsed_once(parsed: Column) -> Column:

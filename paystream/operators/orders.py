@@ -2,7 +2,7 @@
 
 An order line is single-space separated ``user ip category item amount``.
 Splitting at every single space means a doubled space yields an empty token
-and shifts later tokens. Tokens 1, 2 and 4 are read; a line needs at least
+and shifts later tokens; spaces at the end are ignored. Tokens 1, 2 and 4 are read; a line needs at least
 five tokens and a decimal token 4.
 """
 
@@ -31,7 +31,9 @@ def checked_orders(log: DataFrame, separator: str = ORDER_SEPARATOR) -> DataFram
     """Every envelope row with ``ip, category, amount`` and ``reason`` (null if accepted)."""
     tokens = F.split(F.col("value"), separator, -1)
     amount_text = F.get(tokens, 4)
-    reason = F.when(F.size(tokens) < 5, F.lit("too_few_tokens")).when(
+    # empty tokens at the end don't count, so trailing spaces change nothing
+    enough = F.exists(F.slice(tokens, 5, F.size(tokens)), lambda token: token != "")
+    reason = F.when(~enough, F.lit("too_few_tokens")).when(
         ~is_decimal_text(amount_text) | amount_text.try_cast(AMOUNT).isNull(), F.lit("bad_amount")
     )
     return log.select(

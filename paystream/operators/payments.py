@@ -8,15 +8,17 @@ one). The phone is kept as exact text: a leading space makes another phone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystream.functions.columns import is_json_object, json_text_fields, parse_day, parsed_once, to_amount
+from paystream.functions.columns import is_json_object, json_text_fields, parse_day, parsed_once
 from paystream.operators.sizing import require_no_rejects
 from paystream.settings import RECORD_KEY
 from paystream.sources.logs import distinct_records
 
-FIELDS = ("date", "phoneNum", "money")
+FIELDS = ("date", "phoneNum")
 RECORD_COLUMNS = ("topic", "partition", "offset", "phone", "date_text", "day", "month", "amount")
 
 
@@ -27,7 +29,7 @@ def checked_payments(log: DataFrame, day_pattern: str = "yyyy-MM-dd") -> DataFra
     """
     parsed = log.select(
         "topic", "partition", "offset", "value", "timestamp",
-        parsed_once(json_text_fields(F.col("value"), FIELDS)).alias("j"),
+        parsed_once(json_text_fields(F.col("value"), FIELDS, amounts=["money"])).alias("j"),
     )
     j = F.col("j")
     typed = parsed.select(
@@ -37,7 +39,7 @@ def checked_payments(log: DataFrame, day_pattern: str = "yyyy-MM-dd") -> DataFra
         j["date"].alias("date_text"),
         parse_day(j["date"], day_pattern).alias("day"),
         F.substring(j["date"], 1, 7).alias("month"),
-        to_amount(j["money"]).alias("amount"),
+        j["money"].alias("amount"),
     )
     reason = (
         F.when(~F.col("is_object"), F.lit("bad_json"))
@@ -49,19 +51,26 @@ def checked_payments(log: DataFrame, day_pattern: str = "yyyy-MM-dd") -> DataFra
 
 
 def payment_records(
-    log: DataFrame, with_timestamp: bool = False, dedupe: bool = True, strict: bool = False
+    log: DataFrame,
+    with_timestamp: bool = False,
+    dedupe: bool = True,
+    strict: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Accepted payments, one row per (topic, partition, offset).
 
     ``with_timestamp`` keeps the broker timestamp for arrival-order work;
     with ``strict`` any unreadable record raises instead of being quarantined.
+    With ``columns`` the rows hold the record key and those alone, which spares
+    the de-duplicating shuffle the others.
     """
     extra = ("timestamp",) if with_timestamp else ()
+    kept = RECORD_COLUMNS if columns is None else (*RECORD_KEY, *columns)
     checked = checked_payments(log)
     if strict:
         require_no_rejects(checked, "payment")
     checked = checked.where(F.col("reason").isNull())
-    accepted = checked.select(*RECORD_COLUMNS, *extra)
+    accepted = checked.select(*kept, *extra)
     return distinct_records(accepted) if dedupe else accepted
 
 

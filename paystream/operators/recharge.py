@@ -24,7 +24,6 @@ from paystream.functions.columns import (
     json_text_fields,
     parse_wall_clock,
     parsed_once,
-    to_amount,
 )
 from paystream.operators.sizing import require_no_rejects
 from paystream.settings import RECHARGE_SERVICE, RECORD_KEY, SUCCESS_CODE
@@ -33,7 +32,6 @@ from paystream.sources.logs import distinct_records
 FIELDS = (
     "serviceName",
     "bussinessRst",
-    "chargefee",
     "provinceCode",
     "requestId",
     "receiveNotifyTime",
@@ -66,7 +64,7 @@ def checked_recharge(
     """
     parsed = log.select(
         "topic", "partition", "offset", "value", "timestamp",
-        parsed_once(json_text_fields(F.col("value"), FIELDS)).alias("j"),
+        parsed_once(json_text_fields(F.col("value"), FIELDS, amounts=["chargefee"])).alias("j"),
     )
     j = F.col("j")
     typed = parsed.select(
@@ -74,7 +72,7 @@ def checked_recharge(
         is_json_object(j).alias("is_object"),
         j["serviceName"].alias("service"),
         j["bussinessRst"].alias("result_code"),
-        to_amount(j["chargefee"]).alias("fee"),
+        j["chargefee"].alias("fee"),
         j["provinceCode"].alias("province_code"),
         j["requestId"].alias("request_id"),
         j["receiveNotifyTime"].alias("notify_time"),

@@ -298,22 +298,22 @@ def payment_rejects_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment total and count per day."""
-    return pm.daily_payments(payment_records(Tables(spark, data_dir).payments))
+    return pm.daily_payments(payment_records(Tables(spark, data_dir).payments, columns=["day", "amount"]))
 
 
 def monthly_phone_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, total and mean per phone and month."""
-    return pm.monthly_phone_average(payment_records(Tables(spark, data_dir).payments))
+    return pm.monthly_phone_average(payment_records(Tables(spark, data_dir).payments, columns=["phone", "month", "amount"]))
 
 
 def monthly_phone_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy folded per-phone monthly figure."""
-    return pm.monthly_phone_recurrence(payment_records(Tables(spark, data_dir).payments, with_timestamp=True))
+    return pm.monthly_phone_recurrence(payment_records(Tables(spark, data_dir).payments, columns=["phone", "month", "amount", "timestamp"]))
 
 
 def monthly_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment total, count and distinct phones per month."""
-    return pm.monthly_payments(payment_records(Tables(spark, data_dir).payments))
+    return pm.monthly_payments(payment_records(Tables(spark, data_dir).payments, columns=["phone", "month", "amount"]))
 
 
 def top_phones_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,12 +323,12 @@ def top_phones_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct paying phones per month."""
-    return pm.approx_distinct_payers(payment_records(Tables(spark, data_dir).payments))
+    return pm.approx_distinct_payers(payment_records(Tables(spark, data_dir).payments, columns=["phone", "month"]))
 
 
 def phone_monthly_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paying phones per month and how many do not pay the next month."""
-    return pm.phone_monthly_churn(payment_records(Tables(spark, data_dir).payments))
+    return pm.phone_monthly_churn(payment_records(Tables(spark, data_dir).payments, columns=["phone", "month"]))
 
 
 # ---- positions and data quality -------------------------------------------

@@ -2,7 +2,7 @@ WITH rec AS (
     SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value, "timestamp"
     FROM order_log
 ), tok AS (
-    SELECT *, string_split(value, ' ') AS t FROM rec
+    SELECT *, string_split(rtrim(value, ' '), ' ') AS t FROM rec
 ), checked AS (
     SELECT topic, "partition", "offset", value, "timestamp", t[2] AS ip, t[3] AS category,
         CASE WHEN len(t) >= 5 AND regexp_full_match(t[5], '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(t[5] AS DECIMAL(18,2)) END AS amount,

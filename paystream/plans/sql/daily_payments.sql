@@ -8,13 +8,14 @@ WITH rec AS (
     SELECT topic, "partition", "offset", value, "timestamp", is_object,
         CASE WHEN is_object THEN json_extract_string(value, '$.date') END AS date_text,
         CASE WHEN is_object THEN json_extract_string(value, '$.phoneNum') END AS phone,
-        CASE WHEN is_object THEN json_extract_string(value, '$.money') END AS money_text
+        CASE WHEN is_object THEN json_extract_string(value, '$.money') END AS money_text,
+        CASE WHEN is_object THEN json_type(value::JSON, '$.money') IN ('DOUBLE', 'BIGINT', 'UBIGINT') END AS money_is_number
     FROM obj
 ), typed AS (
     SELECT *,
         CAST(try_strptime(substr(date_text, 1, 10), '%Y-%m-%d') AS DATE) AS day,
         substr(date_text, 1, 7) AS month,
-        CASE WHEN regexp_full_match(money_text, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(money_text AS DECIMAL(18,2)) END AS amount
+        CASE WHEN money_is_number OR regexp_full_match(money_text, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(money_text AS DECIMAL(18,2)) END AS amount
     FROM fields
 ), checked AS (
     SELECT *,

@@ -9,13 +9,14 @@ WITH rec AS (
         CASE WHEN is_object THEN json_extract_string(value, '$.serviceName') END AS service,
         CASE WHEN is_object THEN json_extract_string(value, '$.bussinessRst') END AS result_code,
         CASE WHEN is_object THEN json_extract_string(value, '$.chargefee') END AS fee_text,
+        CASE WHEN is_object THEN json_type(value::JSON, '$.chargefee') IN ('DOUBLE', 'BIGINT', 'UBIGINT') END AS fee_is_number,
         CASE WHEN is_object THEN json_extract_string(value, '$.provinceCode') END AS province_code,
         CASE WHEN is_object THEN json_extract_string(value, '$.requestId') END AS request_id,
         CASE WHEN is_object THEN json_extract_string(value, '$.receiveNotifyTime') END AS notify_time
     FROM obj
 ), typed AS (
     SELECT *,
-        CASE WHEN regexp_full_match(fee_text, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(fee_text AS DECIMAL(18,2)) END AS fee,
+        CASE WHEN fee_is_number OR regexp_full_match(fee_text, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(fee_text AS DECIMAL(18,2)) END AS fee,
         try_strptime(substr(request_id, 1, 12), '%Y%m%d%H%M') AS minute,
         coalesce(service = 'reChargeNotifyReq', false) AS is_order
     FROM fields

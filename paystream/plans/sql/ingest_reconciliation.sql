@@ -9,13 +9,14 @@ WITH x AS (SELECT 1), rec AS (
         CASE WHEN is_object THEN json_extract_string(value, '$.serviceName') END AS service,
         CASE WHEN is_object THEN json_extract_string(value, '$.bussinessRst') END AS result_code,
         CASE WHEN is_object THEN json_extract_string(value, '$.chargefee') END AS fee_text,
+        CASE WHEN is_object THEN json_type(value::JSON, '$.chargefee') IN ('DOUBLE', 'BIGINT', 'UBIGINT') END AS fee_is_number,
         CASE WHEN is_object THEN json_extract_string(value, '$.provinceCode') END AS province_code,
         CASE WHEN is_object THEN json_extract_string(value, '$.requestId') END AS request_id,
         CASE WHEN is_object THEN json_extract_string(value, '$.receiveNotifyTime') END AS notify_time
     FROM obj
 ), typed AS (
     SELECT *,
-        CASE WHEN regexp_full_match(fee_text, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(fee_text AS DECIMAL(18,2)) END AS fee,
+        CASE WHEN fee_is_number OR regexp_full_match(fee_text, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(fee_text AS DECIMAL(18,2)) END AS fee,
         try_strptime(substr(request_id, 1, 12), '%Y%m%d%H%M') AS minute,
         coalesce(service = 'reChargeNotifyReq', false) AS is_order
     FROM fields
@@ -45,7 +46,7 @@ WITH x AS (SELECT 1), rec AS (
     SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value, "timestamp"
     FROM order_log
 ), otok AS (
-    SELECT *, string_split(value, ' ') AS t FROM orec
+    SELECT *, string_split(rtrim(value, ' '), ' ') AS t FROM orec
 ), ochecked AS (
     SELECT topic, "partition", "offset", value, t[2] AS ip, t[3] AS category,
         CASE WHEN len(t) >= 5 AND regexp_full_match(t[5], '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(t[5] AS DECIMAL(18,2)) END AS amount,
@@ -73,13 +74,14 @@ WITH x AS (SELECT 1), rec AS (
     SELECT topic, "partition", "offset", value, "timestamp", is_object,
         CASE WHEN is_object THEN json_extract_string(value, '$.date') END AS date_text,
         CASE WHEN is_object THEN json_extract_string(value, '$.phoneNum') END AS phone,
-        CASE WHEN is_object THEN json_extract_string(value, '$.money') END AS money_text
+        CASE WHEN is_object THEN json_extract_string(value, '$.money') END AS money_text,
+        CASE WHEN is_object THEN json_type(value::JSON, '$.money') IN ('DOUBLE', 'BIGINT', 'UBIGINT') END AS money_is_number
     FROM pobj
 ), ptyped AS (
     SELECT *,
         CAST(try_strptime(substr(date_text, 1, 10), '%Y-%m-%d') AS DATE) AS day,
         substr(date_text, 1, 7) AS month,
-        CASE WHEN regexp_full_match(money_text, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(money_text AS DECIMAL(18,2)) END AS amount
+        CASE WHEN money_is_number OR regexp_full_match(money_text, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(money_text AS DECIMAL(18,2)) END AS amount
     FROM pfields
 ), pchecked AS (
     SELECT *,

@@ -124,7 +124,7 @@ def counter_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_record_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (phone, month) hashes ``work:<phone>:<month>`` with ``cnt`` and ``money``, read back."""
-    per_phone = pm.monthly_phone_average(payment_records(Tables(spark, data_dir).payments))
+    per_phone = pm.monthly_phone_average(payment_records(Tables(spark, data_dir).payments, columns=["phone", "month", "amount"]))
     rows = per_phone.select(
         F.concat(F.lit(S.PHONE_MONTH_PREFIX), "phone", F.lit(":"), "month").alias("key"),
         F.inline(

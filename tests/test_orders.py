@@ -33,6 +33,9 @@ BAD_ORDERS = [
     ("u1 1.0.1.0 books i1 12,50", "bad_amount"),
     ("u1 1.0.1.0 books i1 NaNx", "bad_amount"),
     ("", "too_few_tokens"),
+    ("u1 1.0.1.0 books i1 ", "too_few_tokens"),
+    ("u1 1.0.1.0 books   ", "too_few_tokens"),
+    ("u1 1.0.1.0 books i1  12 ", "bad_amount"),
 ]
 
 

@@ -27,6 +27,10 @@ BAD = [
     ('{"date":"2019-08-01 10:00:00","phoneNum":"1","money":"abc"}', "bad_money"),
     ('{"date":"2019-08-01 10:00:00","phoneNum":"1"}', "bad_money"),
     ('{"date":"2019-08-01 10:00:00","phoneNum":"1","mon', "bad_json"),
+    ('{"date":"2019-08-01 10:00:00","phoneNum":"1","money":"1e3"}', "bad_money"),
+    ('{"date":"2019-08-01 10:00:00","phoneNum":"1","money":1}] x', "bad_json"),
+    ('{"date":"2019-08-01 10:00:00","phoneNum":"1","money":1}],[{"money":2}', "bad_json"),
+    ('{"date":"2019-08-01 10:00:00","phoneNum":"1","money":01.5}', "bad_json"),
 ]
 
 
@@ -103,3 +107,11 @@ def test_only_one_whole_json_object_is_accepted(spark):
     log = envelopes(spark, "pay_json", [good, *broken])
     assert payment_records(log).count() == 1
     assert [r.reason for r in payment_rejects(log).collect()] == ["bad_json"] * len(broken)
+
+
+def test_bare_numbers_are_read_exactly(spark):
+    numbers = ["100000000.5", "12345678901.25", "1.5E10", "1e3", "0.0001", "-2.50", "7"]
+    record = '{"date":"2019-08-01 10:00:00","note":"at 1.5, \\"2.5\\"","phoneNum":13.50,"money":%s}'
+    got = payment_records(envelopes(spark, "pay_json", [record % n for n in numbers])).orderBy("offset").collect()
+    assert [r.amount for r in got] == [Decimal(n).quantize(Decimal("0.01")) for n in numbers]
+    assert {r.phone for r in got} == {"13.50"}

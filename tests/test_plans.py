@@ -40,8 +40,11 @@ def test_each_record_is_parsed_once(spark, data_dir, name):
     assert plan_text(getattr(batch, name)(spark, data_dir)).count("from_json(") == 1
 
 
-def test_totals_shuffle_only_what_they_sum(spark, data_dir):
-    plan = plan_text(batch.recharge_totals(spark, data_dir))
+@pytest.mark.parametrize(
+    "name, summed", [("recharge_totals", {"is_order", "is_success", "paid"}), ("daily_payments", {"day", "amount"})]
+)
+def test_totals_shuffle_only_what_they_sum(spark, data_dir, name, summed):
+    plan = plan_text(getattr(batch, name)(spark, data_dir))
     shuffled = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
-    names = {re.sub(r"#.*", "", c) for c in shuffled[0].split(", ")}
-    assert names == {"topic", "partition", "offset", "is_order", "is_success", "paid"}
+    names = {re.sub(r"#.*", "", c) for c in max(shuffled, key=len).split(", ")}
+    assert names == {"topic", "partition", "offset"} | summed
