@@ -58,7 +58,9 @@ def bin_codes(docs: DataFrame, text: str, name: str, words: int = WORDS) -> Data
     own = F.array(*(F.lit(i).cast("long") for i in range(BINS)))
     tries = F.array(*(F.array(*(F.lit(p).cast("long") for p in row)) for row in probes))
     codes = F.zip_with(own, tries, lambda i, t: value(i, t).bitwiseAND((1 << STORED_BITS) - 1).cast("short"))
-    return docs.withColumn(name, F.when(F.size(least) > 0, codes)).drop(f"{name}_least", f"{name}_filled")
+    # a filter moves below projections and repeats their expressions there, but not below a generator
+    codes = F.explode(F.array(F.when(F.size(least) > 0, codes))).alias(name)
+    return docs.select("*", codes).drop(f"{name}_least", f"{name}_filled")
 
 
 def packed(codes: Column) -> Column:

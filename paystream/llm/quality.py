@@ -47,6 +47,7 @@ class Rule:
         return broken
 
 
+SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words", "n_lines")
 LENGTH_AND_REPEATS = (
     Rule("too_few_words", "n_words", low=50),
     Rule("repeated_words", "n_repeat_words", "n_words", high=50),
@@ -74,7 +75,7 @@ def quality_signals(docs: DataFrame, text: str = "text", stop_words: str = STOP_
         F.filter(F.split(body, "\n"), lambda line: line.rlike(IN_WORD)).alias("lines"),
         F.regexp_count(body, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
     )
-    common = sorted(set(stop_words.split()))
+    common = sorted({form for word in stop_words.split() for form in (word, word.capitalize())})
     windows = F.transform(
         F.slice("words", 1, F.greatest(F.size("words") - (WINDOW - 1), F.lit(0))),
         lambda word, i: F.xxhash64(word, *(F.get("words", i + k) for k in range(1, WINDOW))),
@@ -106,9 +107,9 @@ def quality_signals(docs: DataFrame, text: str = "text", stop_words: str = STOP_
         "places", lambda p, k: F.least(F.lit(WINDOW), p - F.coalesce(F.get("places", k - 1), F.lit(-WINDOW)))
     )
     covered = F.aggregate(added, F.lit(0).cast("long"), lambda total, n: total + n)
-    return placed.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop(
-        "windows", "ordered", "places"
-    )
+    placed = placed.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long")))
+    # a filter moves below projections and repeats their expressions there, but not below a generator
+    return placed.select("row", F.inline(F.array(F.struct(*SIGNALS))))
 
 
 def broken_rules(rules: tuple[Rule, ...]) -> Column:
@@ -128,7 +129,7 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     """
     return quality_signals(docs, text).select(
         F.col("row")[key].alias(key),
-        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words", "n_lines",
+        *SIGNALS,
         fails_any(LENGTH_AND_REPEATS).alias("base_failed"),
         (~fails_any(LENGTH_AND_REPEATS + RATIOS)).alias("kept"),
         broken_rules(LENGTH_AND_REPEATS + RATIOS).alias("broken_rules"),
@@ -137,7 +138,4 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
 def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that break no rule, with their own columns unchanged."""
-    kept = ~fails_any(LENGTH_AND_REPEATS + RATIOS)
-    # a filter moves below a projection and repeats its expressions there, but not below a generator
-    judged = quality_signals(docs, text).select("row", F.explode(F.array(kept)).alias("kept"))
-    return judged.filter("kept").select("row.*")
+    return quality_signals(docs, text).filter(~fails_any(LENGTH_AND_REPEATS + RATIOS)).select("row.*")

@@ -1,6 +1,8 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from paystream.llm.quality import keep_good_documents, quality_verdicts
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -46,3 +48,11 @@ def test_filter_keeps_clashing_columns_and_repeated_rows(spark):
     kept = keep_good_documents(docs)
     assert kept.columns == docs.columns and kept.count() == 2
     assert keep_good_documents(docs.limit(0)).count() == 0
+
+
+def test_results_can_be_filtered_by_every_column(spark, data_root):
+    found = quality_verdicts(spark.read.parquet(f"{data_root}/sf0.001/documents.parquet"))
+    rows = found.collect()
+    for name in found.columns:
+        value = rows[0][name]
+        assert found.filter(F.col(name) == F.lit(value)).count() == sum(row[name] == value for row in rows)
