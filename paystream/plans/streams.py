@@ -10,6 +10,8 @@ restarted from their checkpoints in between.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ from paystream.sinks.tables import SnapshotTable, latest_values, read_batches, w
 from paystream.sources import positions
 from paystream.sources.logs import distinct_records
 from paystream.sources.topics import land_topic, longest_partition, publish_records, read_published, topic_stream
-from paystream.streaming.jobs import OrderRevenue, PaymentStats, RechargeMonitor, TopicJob, progress_delta
+from paystream.streaming.jobs import OrderRevenue, PaymentStats, RechargeMonitor, TopicJob
 from paystream.streaming.runner import run_until_caught_up, skip_empty, stateful_session
 
 
@@ -56,7 +58,14 @@ RECORDS_PER_BATCH_TASK = 200_000
 RECORDS_PER_STATE_PARTITION = 2_000_000
 
 
-def _run_job(job: TopicJob, log: DataFrame, cap: int | None, interval: str | None, counters_only: bool) -> TopicJob:
+def _run_job(
+    job: TopicJob, log: DataFrame, cap: int | None, interval: str | None, counters_only: bool, saved: DataFrame | None = None
+) -> TopicJob:
+    if saved is not None:
+        starts = positions.start_offsets(saved, log, job.group).persist()
+        job.begin_at(starts)
+        starts = broadcast_if_small(starts, MAX_BROADCAST_PARTITIONS)
+        log = log.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
     job.records_per_trigger, job.interval = cap or S.RECORDS_PER_TRIGGER, interval if cap else None
     sizes = log.agg(F.count_distinct("partition").alias("partitions"), F.count(F.lit(1)).alias("records")).collect()[0]
     job.batch_shuffle_partitions = max(1, job.records_per_trigger * sizes.partitions // RECORDS_PER_BATCH_TASK)
@@ -66,34 +75,47 @@ def _run_job(job: TopicJob, log: DataFrame, cap: int | None, interval: str | Non
 
 
 # ---- the three jobs -------------------------------------------------------
-# each takes at most `cap` records per partition per interval; without a cap it runs at full speed
+# each takes at most `cap` records per partition per interval; without a cap it runs at full speed.
+# with `saved` positions it begins there, else at the earliest offsets
 
 
 def recharge_job(
-    spark: SparkSession, data_dir: str, cap: int | None = S.RECHARGE_RECORDS_PER_TRIGGER, counters_only: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    cap: int | None = S.RECHARGE_RECORDS_PER_TRIGGER,
+    counters_only: bool = False,
+    saved: DataFrame | None = None,
 ) -> RechargeMonitor:
     t = Tables(spark, data_dir)
     work = run_dir(spark, "recharge_monitor")
     job = RechargeMonitor(spark, work, f"{work}/topic", t.dictionary)
-    return _run_job(job, t.recharge, cap, S.RECHARGE_INTERVAL, counters_only)
+    return _run_job(job, t.recharge, cap, S.RECHARGE_INTERVAL, counters_only, saved)
 
 
 def order_job(
-    spark: SparkSession, data_dir: str, cap: int | None = S.ORDER_RECORDS_PER_TRIGGER, counters_only: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    cap: int | None = S.ORDER_RECORDS_PER_TRIGGER,
+    counters_only: bool = False,
+    saved: DataFrame | None = None,
 ) -> OrderRevenue:
     t = Tables(spark, data_dir)
     work = run_dir(spark, "order_revenue")
     job = OrderRevenue(spark, work, f"{work}/topic", t.ranges)
-    return _run_job(job, t.orders, cap, S.ORDER_INTERVAL, counters_only)
+    return _run_job(job, t.orders, cap, S.ORDER_INTERVAL, counters_only, saved)
 
 
 def payment_job(
-    spark: SparkSession, data_dir: str, cap: int | None = S.PAYMENT_RECORDS_PER_TRIGGER, counters_only: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    cap: int | None = S.PAYMENT_RECORDS_PER_TRIGGER,
+    counters_only: bool = False,
+    saved: DataFrame | None = None,
 ) -> PaymentStats:
     t = Tables(spark, data_dir)
     work = run_dir(spark, "payment_stats")
     job = PaymentStats(spark, work, f"{work}/topic")
-    return _run_job(job, t.payments, cap, S.PAYMENT_INTERVAL, counters_only)
+    return _run_job(job, t.payments, cap, S.PAYMENT_INTERVAL, counters_only, saved)
 
 
 def recharge_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +141,24 @@ def counter_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores[0].unionByName(stores[1]).unionByName(stores[2])
 
 
+def restarted_consumers(spark: SparkSession, data_dir: str, full_speed: bool = False) -> list[TopicJob]:
+    """All three jobs, begun side by side at their groups' saved positions and run until they have caught up.
+
+    Each keeps to its intake cap and clock, unless at ``full_speed``.
+    """
+    saved = Tables(spark, data_dir).saved.persist()
+    caps = {"cap": None} if full_speed else {}
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        running = [pool.submit(job, spark, data_dir, saved=saved, **caps) for job in (recharge_job, order_job, payment_job)]
+        return [job.result() for job in running]
+
+
+def restart_all_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counters and read positions of all three consumers after restarting them at their saved positions."""
+    stores = [job.counters.read(spark) for job in restarted_consumers(spark, data_dir)]
+    return reduce(DataFrame.unionByName, stores)
+
+
 # ---- key-value and relational sinks ---------------------------------------
 
 
@@ -473,7 +513,8 @@ def resume_from_saved_offsets(spark: SparkSession, data_dir: str, group: str = S
         delta = rm.recharge_read_totals(checked_recharge(batch)).select(F.lit(1).alias("_one"), "*")
         totals.apply(delta, batch_id)
         # the next offsets per partition read in this batch: the saved positions
-        write_batch(progress_delta(batch, group), f"{work}/progress", batch_id)
+        progress = positions.consumption_progress(batch).withColumn("group_id", F.lit(group))
+        write_batch(progress, f"{work}/progress", batch_id)
 
     unread = (
         t.recharge.join(starts, ["topic", "partition"])

@@ -75,6 +75,17 @@ def resume_positions(saved: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
+def start_offsets(saved: DataFrame, log: DataFrame, group: str) -> DataFrame:
+    """``topic, partition, start_offset`` of every partition of one log for ``group``.
+
+    The saved position, or the earliest offset of a partition never saved.
+    """
+    ours = saved.where(F.col("group_id") == group).select("topic", "partition", "next_offset")
+    return partition_extents(log).join(ours, ["topic", "partition"], "left").select(
+        "topic", "partition", F.coalesce("next_offset", "first_offset").alias("start_offset")
+    )
+
+
 def consumer_lag(saved: DataFrame, logs: DataFrame) -> DataFrame:
     """Records still unread per group and partition: end offset minus start, at least 0."""
     return resume_positions(saved, logs).select(

@@ -2,24 +2,13 @@
 
 import json
 import os
-import uuid
 
 import pytest
 
 from paystream.sinks import kv
 from paystream.sinks.landing import merge_into, read_landing
 from paystream.sinks.tables import latest_values
-
-
-class FileHashClient:
-    """A made-up stand-in for a hash store client: appends each HSET to a file."""
-
-    def __init__(self, folder: str):
-        self.path = os.path.join(folder, f"{uuid.uuid4().hex}.jsonl")
-
-    def hset(self, key, mapping):
-        with open(self.path, "a") as f:
-            f.write(json.dumps({"key": key, "mapping": mapping}) + "\n")
+from tests.fixtures import FileHashClient
 
 
 def test_write_hashes_sends_every_field(spark, tmp_path):
@@ -78,15 +67,21 @@ def test_latest_values_take_the_newest_batch(spark):
 
 
 def test_compacted_store_reads_the_same(spark, tmp_path):
-    path = str(tmp_path / "store")
-    rows = "key string, field string, value double"
-    kv.write_changes(spark.createDataFrame([("k", "a", 1.0), ("k", "b", 2.0)], rows), path, 0)
-    kv.write_changes(spark.createDataFrame([("k", "a", 3.0)], rows), path, 1)
-    before = sorted(tuple(r) for r in kv.read_store(spark, path).collect())
-    assert kv.compact_store(spark, path) == 1
-    assert sorted(tuple(r) for r in kv.read_store(spark, path).collect()) == before
-    kv.write_changes(spark.createDataFrame([("k", "b", 5.0), ("j", "x", 7.0)], rows), path, 2)
-    kv.write_changes(spark.createDataFrame([("k", "b", 5.0), ("j", "x", 7.0)], rows), path, 2)  # a replayed batch
-    assert kv.compact_store(spark, path) == 2
-    got = sorted(tuple(r) for r in kv.read_store(spark, path).collect())
-    assert got == [("j", "x", 7.0), ("k", "a", 3.0), ("k", "b", 5.0)]
+    def rows(*cells):
+        return spark.createDataFrame(list(cells), "key string, field string, value double")
+
+    def content():
+        return sorted(tuple(r) for r in store.read(spark).collect())
+
+    store = kv.CounterStore(str(tmp_path / "store"))
+    assert content() == [] and store.compact(spark) is None
+    assert store.commit(rows(("k", "a", 1.0), ("k", "b", 2.0)), rows(("p", "t-0", 10.0)), 0)
+    assert store.commit(rows(("k", "a", 3.0)), rows(("p", "t-0", 20.0), ("p", "t-1", 5.0)), 1)
+    before = [("k", "a", 3.0), ("k", "b", 2.0), ("p", "t-0", 20.0), ("p", "t-1", 5.0)]
+    assert content() == before
+    assert store.compact(spark) == 1 and content() == before
+    assert not kv.CounterStore(str(tmp_path / "store")).commit(rows(("k", "a", 99.0)), rows(("p", "t-0", 99.0)), 1)  # a replayed batch
+    assert store.commit(rows(("j", "x", 7.0)), rows(("p", "t-0", 30.0)), 2)
+    after = [("j", "x", 7.0), ("k", "a", 3.0), ("k", "b", 2.0), ("p", "t-0", 30.0), ("p", "t-1", 5.0)]
+    assert content() == after
+    assert store.compact(spark) == 2 and content() == after

@@ -1,5 +1,6 @@
 """Streams and sinks end where the batch queries are, across stops, restarts and replays."""
 
+import json
 import math
 import os
 import time
@@ -8,12 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from paystream import settings as S
+from paystream.operators import order_metrics as om
+from paystream.operators import payment_metrics as pm
+from paystream.operators import recharge_metrics as rm
+from paystream.operators.orders import located_orders
+from paystream.operators.payments import payment_records
+from paystream.operators.recharge import recharge_facts
 from paystream.plans import batch, streams
+from paystream.sinks import kv
 from paystream.sinks.tables import SnapshotTable, write_batch
 from paystream.sources.topics import land_topic, longest_partition, topic_stream
-from paystream.streaming.jobs import PaymentStats
+from paystream.streaming.jobs import PaymentStats, RechargeMonitor
 from paystream.streaming.runner import run_until_caught_up
 from tests.compare import diff
+from tests.fixtures import FileHashClient
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -132,7 +141,7 @@ def test_recharge_job_store(spark, data_dir):
     same(deltas, batch.province_hourly_failures(spark, data_dir))
     rejects = job.rejects().drop("batch_id")
     same(rejects, batch.recharge_rejects_query(spark, data_dir))
-    progress = job.saved_progress().select("topic", "partition", "next_offset")
+    progress = job.saved_positions().select("topic", "partition", "next_offset")
     same(progress, batch.Tables(spark, data_dir).recharge.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("n")))
 
 
@@ -173,6 +182,90 @@ def test_counter_sink_equals_batch(spark, data_dir):
     assert store == pytest.approx(want)
 
 
+def _read_from_saved(t, log, group):
+    """Each record once that a group reads after its saved positions, and the positions it ends at."""
+    saved = {(r.topic, r.partition): r.next_offset for r in t.saved.where(F.col("group_id") == group).collect()}
+    ends = {(r.topic, r.partition): r.top for r in log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("top")).collect()}
+    unread = F.lit(True)
+    for (topic, partition), start in saved.items():
+        unread &= ~((F.col("topic") == topic) & (F.col("partition") == partition) & (F.col("offset") < start))
+    fields = {(f"offsets:{group}", f"{t}-{p}"): max(end, saved.get((t, p), 0)) for (t, p), end in ends.items()}
+    return log.where(unread), fields
+
+
+def test_restarted_consumers_count_only_unread_records(spark, data_dir):
+    t = batch.Tables(spark, data_dir)
+    jobs = streams.restarted_consumers(spark, data_dir, full_speed=True)
+    recharge, want = _read_from_saved(t, t.recharge, S.RECHARGE_GROUP)
+    facts = recharge_facts(recharge)
+    totals = rm.recharge_totals(facts).first()
+    want |= {(S.FACTS_KEY, "orderCount"): totals.orders, (S.FACTS_KEY, "orderSucCount"): totals.successes}
+    want[S.FACTS_KEY, "paymentSum"] = float(totals.amount)
+    want |= {(S.PER_MINUTE_KEY, r.minute.strftime("%Y%m%d%H%M")): r.record_count for r in rm.volume_per_minute(facts).collect()}
+    assert _store(jobs[0].counters.read(spark)) == pytest.approx(want)
+    orders, want = _read_from_saved(t, t.orders, S.ORDER_GROUP)
+    located = located_orders(orders, t.ranges).cache()
+    want[S.ORDER_FEE_KEY, "allFee"] = float(om.revenue_total(located).first().revenue)
+    want |= {(S.ORDER_CATEGORY_KEY, r.category): float(r.revenue) for r in om.revenue_by_category(located).collect()}
+    want |= {(S.ORDER_PROVINCE_KEY, r.province or ""): float(r.revenue) for r in om.revenue_by_province(located).collect()}
+    assert _store(jobs[1].counters.read(spark)) == pytest.approx(want)
+    payments, want = _read_from_saved(t, t.payments, S.PAYMENT_GROUP)
+    payments = payment_records(payments)
+    want |= {(S.DAY_PAYMENT_KEY, str(r.day)): float(r.amount) for r in pm.daily_payments(payments).collect()}
+    for r in pm.monthly_phone_average(payments).collect():
+        want[f"{S.PHONE_MONTH_PREFIX}{r.phone}:{r.month}", "cnt"] = r.payments
+        want[f"{S.PHONE_MONTH_PREFIX}{r.phone}:{r.month}", "money"] = r.mean
+    assert _store(jobs[2].counters.read(spark)) == pytest.approx(want)
+
+
+@pytest.mark.parametrize("failing", ["counters", "positions"])
+def test_a_stop_between_writes_leaves_counters_and_positions_in_step(spark, data_root, tmp_path, monkeypatch, failing):
+    topic, log = str(tmp_path / "topic"), batch.Tables(spark, os.path.join(data_root, "sf0.001")).payments
+    land_topic(log, topic, -(-longest_partition(log) // 4))
+    write = kv.write_batch
+
+    def stops(rows, path, batch_id):
+        if batch_id == 2 and path.endswith(failing):
+            if failing == "positions":
+                raise OSError("stopped before this write")
+            write(rows.limit(1), path, batch_id)
+            raise OSError("stopped within this write")
+        write(rows, path, batch_id)
+
+    job = PaymentStats(spark, str(tmp_path / "job"), topic)
+    monkeypatch.setattr(kv, "write_batch", stops)
+    with pytest.raises(Exception):
+        job.count_available()
+    monkeypatch.undo()
+    reached = {r.partition: r.next_offset for r in job.saved_positions().collect()}
+    covered = log.where(F.lit(False))
+    for partition, end in reached.items():
+        covered = covered.union(log.where((F.col("partition") == partition) & (F.col("offset") < end)))
+    days = {f: v for (k, f), v in _store(job.store()).items() if k == S.DAY_PAYMENT_KEY}
+    assert days == pytest.approx({str(r.day): float(r.amount) for r in pm.daily_payments(payment_records(covered)).collect()})
+    restarted = PaymentStats(spark, str(tmp_path / "job"), topic)
+    restarted.count_available()
+    days = {f: v for (k, f), v in _store(restarted.store()).items() if k == S.DAY_PAYMENT_KEY}
+    assert days == pytest.approx({str(r.day): float(r.amount) for r in pm.daily_payments(payment_records(log)).collect()})
+
+
+def test_a_live_store_gets_counters_and_positions(spark, data_root, tmp_path):
+    topic, log = str(tmp_path / "topic"), batch.Tables(spark, os.path.join(data_root, "sf0.001")).recharge
+    land_topic(log, topic, -(-longest_partition(log) // 3))
+    calls, dictionary = tmp_path / "calls", batch.province_dictionary(spark, os.path.join(data_root, "sf0.001"))
+    calls.mkdir()
+    job = RechargeMonitor(spark, str(tmp_path / "job"), topic, dictionary)
+    job.live_client = lambda: FileHashClient(str(calls))
+    job.count_available()
+    live = {}
+    for path in sorted(calls.iterdir(), key=lambda p: p.stat().st_mtime_ns):
+        for call in map(json.loads, path.read_text().splitlines()):
+            for field, value in call["mapping"].items():
+                key = (call["key"], field)
+                live[key] = max(float(value), live.get(key, 0.0))  # all of these only grow
+    assert live == pytest.approx(_store(job.counters.read(spark)))
+
+
 def test_job_reads_a_given_stream_on_a_clock_and_survives_a_replay(spark, data_dir, tmp_path):
     topic, log = str(tmp_path / "topic"), batch.Tables(spark, data_dir).payments
     land_topic(log, topic, -(-longest_partition(log) // 3))
