@@ -2,12 +2,14 @@
 
 An order line is single-space separated ``user ip category item amount``.
 Splitting at every single space means a doubled space yields an empty token
-and shifts later tokens; spaces at the end are ignored. Tokens 1, 2 and 4 are read; a line needs at least
+and shifts later tokens; spaces at the end are ignored. Tokens 0, 1, 2 and 4 are read; a line needs at least
 five tokens and a decimal token 4.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ ORDER_SEPARATOR = " "
 
 
 def checked_orders(log: DataFrame, separator: str = ORDER_SEPARATOR) -> DataFrame:
-    """Every envelope row with ``ip, category, amount`` and ``reason`` (null if accepted)."""
+    """Every envelope row with ``user, ip, category, amount`` and ``reason`` (null if accepted)."""
     tokens = F.split(F.col("value"), separator, -1)
     amount_text = F.get(tokens, 4)
     # empty tokens at the end don't count, so trailing spaces change nothing
@@ -38,6 +40,7 @@ def checked_orders(log: DataFrame, separator: str = ORDER_SEPARATOR) -> DataFram
     )
     return log.select(
         "topic", "partition", "offset", "value", "timestamp",
+        F.get(tokens, 0).alias("user"),
         F.get(tokens, 1).alias("ip"),
         F.get(tokens, 2).alias("category"),
         amount_text.try_cast(AMOUNT).alias("amount"),
@@ -45,8 +48,14 @@ def checked_orders(log: DataFrame, separator: str = ORDER_SEPARATOR) -> DataFram
     )
 
 
-def order_records(log: DataFrame, dedupe: bool = True, with_timestamp: bool = False, strict: bool = False) -> DataFrame:
-    """Accepted order lines ``topic, partition, offset, ip, category, amount``, one per record.
+def order_records(
+    log: DataFrame,
+    dedupe: bool = True,
+    with_timestamp: bool = False,
+    strict: bool = False,
+    columns: Sequence[str] = ("ip", "category", "amount"),
+) -> DataFrame:
+    """Accepted order lines, one per record: its key and ``columns``, of which there is also ``user``.
 
     ``with_timestamp`` keeps the broker timestamp; with ``strict`` any
     unreadable line raises instead of being quarantined.
@@ -56,7 +65,7 @@ def order_records(log: DataFrame, dedupe: bool = True, with_timestamp: bool = Fa
         require_no_rejects(checked, "order")
     checked = checked.where(F.col("reason").isNull())
     extra = ("timestamp",) if with_timestamp else ()
-    accepted = checked.select(*RECORD_KEY, "ip", "category", "amount", *extra)
+    accepted = checked.select(*RECORD_KEY, *columns, *extra)
     return distinct_records(accepted) if dedupe else accepted
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystream.functions.columns import half_up_tenths, parse_wall_clock
+from paystream.functions.columns import half_up_tenths, parse_wall_clock, sum_amount
 from paystream.settings import RECORD_KEY
 from paystream.sources.logs import distinct_records
 
@@ -126,3 +126,19 @@ def retry_share(orders: DataFrame, repeated: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("_retried"), F.lit(False))).cast("bigint").alias("retried_orders"),
     )
     return counts.withColumn("retry_pct", half_up_tenths(F.col("retried_orders"), F.col("orders"), 100))
+
+
+def daily_close_restatement(records: DataFrame) -> DataFrame:
+    """Per topic and day, what was known when the day closed and what arrived late.
+
+    Rows need ``topic, day, amount`` and the broker ``timestamp``. A record is
+    late when the broker got it at or after the midnight that ends its day.
+    """
+    late = F.col("timestamp") >= F.date_add("day", 1).cast("timestamp")
+    return records.groupBy("topic", "day").agg(
+        F.count_if(~late).cast("bigint").alias("closed_records"),
+        sum_amount(F.when(~late, F.col("amount"))).alias("closed_amount"),
+        F.count_if(late).cast("bigint").alias("late_records"),
+        sum_amount(F.when(late, F.col("amount"))).alias("late_amount"),
+        F.max("timestamp").alias("settled_at"),
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystream.functions.columns import epoch_millis, half_up_tenths, sum_amount
+from paystream.functions.columns import epoch_millis, half_up_tenths, parse_wall_clock, sum_amount
 from paystream.operators.ranking import top_k
 from paystream.operators.recharge import classify, province_present
 from paystream.settings import RECORD_KEY
@@ -277,3 +277,73 @@ def province_daily_failure_trend(facts: DataFrame, dictionary: DataFrame) -> Dat
     exact = F.col("failed_orders") / F.col("orders")
     previous = F.lag(exact).over(Window.partitionBy("province").orderBy("day"))
     return daily.withColumn("ratio_change", F.round(exact - previous, 3))
+
+
+def failure_episodes(facts: DataFrame, dictionary: DataFrame, shortest: int = 3) -> DataFrame:
+    """Runs of at least ``shortest`` failed orders of a province code with no successful one between them.
+
+    Records with the same request id are one order, which failed if all of
+    them did. Orders follow each other by request id. The failures of a run are
+    those with equally many successes before them, so a run needs no sequence
+    in one task: successes are counted per hour, summed over the hours before,
+    and ranked within the hour only. A province with very many orders is spread
+    over its hours, and a long run is combined map-side.
+    """
+    code, of_hour = "province_code", ["province_code", "request_hour"]
+    orders = (
+        province_present(facts)
+        .groupBy(code, "request_id")
+        .agg(F.min("is_failed").alias("is_failed"))
+        .withColumn("request_hour", F.substring("request_id", 1, 10))
+    )
+    succeeded = F.sum(F.when(F.col("is_failed"), 0).otherwise(1))
+    hours = orders.groupBy(*of_hour).agg(succeeded.alias("in_hour"))
+    earlier = Window.partitionBy(code).orderBy("request_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(*of_hour, F.coalesce(F.sum("in_hour").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy(*of_hour).orderBy("request_id").rowsBetween(Window.unboundedPreceding, 0)
+    runs = (
+        orders.withColumn("in_hour", succeeded.over(within))
+        .where("is_failed")
+        .join(hours, of_hour)
+        .groupBy(code, (F.col("before") + F.col("in_hour")).alias("successes_before"))
+        .agg(
+            F.min("request_id").alias("first_request_id"),
+            F.max("request_id").alias("last_request_id"),
+            F.count(F.lit(1)).alias("failed_orders"),
+        )
+        .where(F.col("failed_orders") >= shortest)
+    )
+    return name_provinces(runs, dictionary).select(
+        code, "province", "first_request_id", "last_request_id",
+        parse_wall_clock(F.col("first_request_id"), "yyyyMMddHHmm", 12).alias("started"),
+        parse_wall_clock(F.col("last_request_id"), "yyyyMMddHHmm", 12).alias("ended"),
+        "failed_orders",
+    )
+
+
+def hourly_volume_baseline(facts: DataFrame, days: int = 7) -> DataFrame:
+    """Orders per hour against their mean in the same hour of the ``days`` days before.
+
+    Baseline hours before the first order don't count, those without orders
+    count as 0. An hour without orders has a row if orders were expected in it.
+    Each hour hands its count on to the days after it, so silent hours appear
+    without a calendar to join with, and only hourly counts are shuffled.
+    """
+    counts = facts.where("is_order").groupBy("hour").agg(F.count(F.lit(1)).alias("orders"))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("ahead")
+    handed_on = counts.select("hour", "orders", ahead).select(
+        (F.col("hour") + F.make_dt_interval(F.col("ahead"))).alias("hour"), F.lit(0).alias("orders"), F.col("orders").alias("earlier")
+    )
+    hours = (
+        counts.withColumn("earlier", F.lit(0))
+        .unionByName(handed_on)
+        .groupBy("hour")
+        .agg(F.sum("orders").alias("orders"), F.sum("earlier").alias("earlier"))
+    )
+    # one row per hour, so a window over all of them is small
+    busy, everywhere = F.when(F.col("orders") > 0, F.col("hour")), Window.partitionBy()
+    hours = hours.withColumns({"first": F.min(busy).over(everywhere), "last": F.max(busy).over(everywhere)})
+    elapsed = F.floor((F.unix_seconds("hour") - F.unix_seconds("first")) / 86_400)
+    expected = F.try_divide(F.col("earlier"), F.least(F.lit(days), elapsed))
+    compared = hours.where("hour <= last").select("hour", "orders", expected.alias("expected"))
+    return compared.where("orders > 0 OR expected > 0").withColumn("deviation", F.col("orders") - F.col("expected"))

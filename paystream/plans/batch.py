@@ -380,6 +380,33 @@ def recharge_retry_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.retry_share(orders, quality.repeated_records(t.recharge))
 
 
+def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of at least three failed orders of a province in a row."""
+    t = Tables(spark, data_dir)
+    return rm.failure_episodes(recharge_facts(t.recharge, ["province_code", "request_id", "is_failed"]), t.dictionary)
+
+
+def hourly_volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per hour against the same hour of the seven days before."""
+    return rm.hourly_volume_baseline(recharge_facts(Tables(spark, data_dir).recharge, ["is_order", "hour"]))
+
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of categories bought by the same users."""
+    return om.category_affinity(order_records(Tables(spark, data_dir).orders, columns=["user", "category"]))
+
+
+def daily_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recharge and payment totals per day at its close and after it."""
+    t = Tables(spark, data_dir)
+    recharge = recharge_facts(t.recharge, ["is_success", "day", "paid", "timestamp"]).where("is_success")
+    payments = payment_records(t.payments, columns=["day", "amount", "timestamp"])
+    columns = ["topic", "day", "amount", "timestamp"]
+    return quality.daily_close_restatement(
+        recharge.withColumnRenamed("paid", "amount").select(*columns).unionByName(payments.select(*columns))
+    )
+
+
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records read, accepted and rejected per topic."""
     t = Tables(spark, data_dir)

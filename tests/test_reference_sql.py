@@ -58,6 +58,10 @@ QUERIES = {
     "category_hourly_revenue": batch.category_hourly_revenue,
     "province_daily_failure_trend": batch.province_daily_failure_trend,
     "phone_monthly_churn": batch.phone_monthly_churn,
+    "failure_episodes": batch.failure_episodes,
+    "hourly_volume_baseline": batch.hourly_volume_baseline,
+    "category_affinity": batch.category_affinity,
+    "daily_close_restatement": batch.daily_close_restatement,
     "recharge_retry_rate": batch.recharge_retry_rate,
 }
 
