@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystream import settings as S
+from paystream.functions.columns import sum_amount
 from paystream.operators import order_metrics as om
 from paystream.operators import payment_metrics as pm
 from paystream.operators import recharge_metrics as rm
 from paystream.operators.orders import order_records
 from paystream.operators.payments import checked_payments, payment_records
-from paystream.operators.recharge import RECORD_COLUMNS, checked_recharge, recharge_facts
+from paystream.operators.recharge import RECORD_COLUMNS, checked_recharge, facts_from_checked, recharge_facts
 from paystream.operators.sizing import broadcast_if_small
 from paystream.plans.batch import MAX_BROADCAST_PARTITIONS, Tables
 from paystream.session import run_dir
@@ -195,6 +196,11 @@ def _local_path(path: str) -> str:
     return path[len("file:") :] if path.startswith("file:") else path
 
 
+def _embedded_database(work: str) -> tuple[str, dict[str, str]]:
+    """A Derby database inside the Spark process, for local mode."""
+    return f"jdbc:derby:{_local_path(work)}/derby;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
 def jdbc_append(
     spark: SparkSession,
     data_dir: str,
@@ -211,8 +217,7 @@ def jdbc_append(
     t = Tables(spark, data_dir)
     work = run_dir(spark, "jdbc_append")
     if url is None:
-        url = f"jdbc:derby:{_local_path(work)}/derby;create=true"
-        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+        url, properties = _embedded_database(work)
     properties = properties or {}
     dictionary = rm.prepare_dictionary(t.dictionary.persist())
 
@@ -232,6 +237,83 @@ def jdbc_append(
     )
 
 
+# report name -> relational table
+REPORT_TABLES = {
+    "province_hourly_failures": "PROVINCE_HOURLY_FAILURES",
+    "province_order_stats": "PROVINCE_ORDER_COUNTS",
+    "hourly_flow": "HOURLY_FLOW",
+}
+
+
+def recharge_report_database(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+    cap: int | None = None,
+) -> DataFrame:
+    """The three recharge reports kept in relational tables from the stream, read back as one list.
+
+    Every batch replaces its own rows in all three tables in one transaction;
+    its rejected records are quarantined in a table of their own. Without
+    ``url`` the tables live in an embedded Derby database, as in ``jdbc_append``.
+    """
+    t = Tables(spark, data_dir)
+    work = run_dir(spark, "recharge_reports")
+    if url is None:
+        url, properties = _embedded_database(work)
+    properties = properties or {}
+    dictionary = rm.prepare_dictionary(t.dictionary.persist())
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        checked = checked_recharge(batch).persist()
+        try:
+            rejects = checked.where(F.col("reason").isNotNull()).select(*S.RECORD_KEY, "value", "reason")
+            write_batch(rejects, f"{work}/rejects", batch_id)
+            facts = facts_from_checked(checked, dedupe=False)
+            reports = {
+                "province_hourly_failures": rm.province_hourly_failures(facts, dictionary),
+                "province_order_stats": rm.province_order_counts(facts, dictionary),
+                # not every database has decimals of 38 digits
+                "hourly_flow": rm.hourly_flow(facts).withColumn("amount", F.col("amount").cast("decimal(31,2)")),
+            }
+            jdbc.replace_batch({REPORT_TABLES[name]: rows for name, rows in reports.items()}, url, batch_id, properties)
+        finally:
+            checked.unpersist()
+
+    topic = f"{work}/topic"
+    _in_two_parts(
+        t.recharge, topic, cap,
+        lambda: run_until_caught_up(topic_stream(spark, topic), skip_empty(handle), f"{work}/checkpoint"),
+    )
+    return recharge_reports(spark, url, properties)
+
+
+def recharge_reports(spark: SparkSession, url: str, properties: dict[str, str]) -> DataFrame:
+    """The three report tables combined over their batches, in one list; other reports' columns are null."""
+    failures, orders, flow = (jdbc.read_table(spark, url, table, properties) for table in REPORT_TABLES.values())
+    total = {c: F.sum(c).cast("bigint").alias(c) for c in ("failed_orders", "orders", "successes")}
+    reports = {
+        "province_hourly_failures": failures.groupBy("province_code", "hour").agg(
+            F.first("province").alias("province"), total["failed_orders"]
+        ),
+        "province_order_stats": rm.with_failed_ratio(orders.groupBy("province").agg(total["orders"], total["failed_orders"])),
+        "hourly_flow": flow.groupBy("hour").agg(total["successes"], sum_amount("amount").alias("amount")),
+    }
+    columns = {
+        "province_code": "string", "province": "string", "hour": "timestamp", "orders": "bigint", "failed_orders": "bigint",
+        "failed_ratio": "double", "successes": "bigint", "amount": "decimal(38,2)",
+    }
+    listed = [
+        rows.select(
+            F.lit(name).alias("report"),
+            *[(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns.items()],
+        )
+        for name, rows in reports.items()
+    ]
+    return reduce(DataFrame.unionByName, listed)
+
+
 # ---- per-batch deltas and cumulative snapshots ----------------------------
 
 

@@ -69,6 +69,13 @@ def test_jdbc_append_sums_to_batch(spark, data_dir):
     same(got, batch.province_hourly_failures(spark, data_dir))
 
 
+def test_report_database_equals_batch(spark, data_dir):
+    got = streams.recharge_report_database(spark, data_dir).cache()
+    for report in ("province_hourly_failures", "province_order_stats", "hourly_flow"):
+        want = getattr(batch, report)(spark, data_dir)
+        same(got.where(F.col("report") == report).select(*want.columns), want)
+
+
 def test_cumulative_snapshots_equal_batch(spark, data_dir):
     same(streams.cumulative_upsert(spark, data_dir), batch.hourly_flow(spark, data_dir))
     same(streams.cumulative_province_stats(spark, data_dir), batch.province_order_stats(spark, data_dir))
@@ -325,3 +332,25 @@ def test_jdbc_batch_replay_replaces_rows(spark, tmp_path):
     jdbc.append_batch(first.where("k = 'a'"), url, "T", 1, props)  # batch 1 replayed with other rows
     back = jdbc.read_table(spark, url, "T", props)
     assert sorted((r.k, r.n, r.batch_id) for r in back.collect()) == [("a", 1, 0), ("a", 1, 1), ("b", 2, 0)]
+
+
+def test_tables_of_a_batch_change_together(spark, tmp_path):
+    from paystream.sinks import jdbc
+
+    url, props = f"jdbc:derby:{tmp_path}/db;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+    def content():
+        return [sorted((r.k, r.n, r.batch_id) for r in jdbc.read_table(spark, url, t, props).collect()) for t in ("A", "B")]
+
+    def rows(*cells):
+        return spark.createDataFrame(list(cells), "k string, n long")
+
+    jdbc.replace_batch({"A": rows(("a", 1)), "B": rows(("b", 1))}, url, 0, props)
+    jdbc.replace_batch({"A": rows(("a", 2), ("c", 2)), "B": rows(("b", 2))}, url, 1, props)
+    before = content()
+    assert before == [[("a", 1, 0), ("a", 2, 1), ("c", 2, 1)], [("b", 1, 0), ("b", 2, 1)]]
+    with pytest.raises(Exception):  # the second table lacks the column, after the first one was changed
+        jdbc.replace_batch({"A": rows(("a", 9)), "B": rows(("b", 9)).withColumnRenamed("n", "other")}, url, 1, props)
+    assert content() == before
+    jdbc.replace_batch({"A": rows(("a", 2), ("c", 2)), "B": rows(("b", 2))}, url, 1, props)  # a replayed batch
+    assert content() == before
