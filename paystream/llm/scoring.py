@@ -5,10 +5,10 @@ to 6 bytes, has a Krichevsky-Trofimov estimate, and the tree weights the
 estimates of all depths by how well they predicted the training texts.
 
 The tree grows with the corpus and is never in one place. Contexts that share
-their nearest 2 bytes form a branch, which one task holds; it has each gram
-once, so it grows far more slowly than the corpus. Only the top of the tree is
-joined on the driver and broadcast (at most 2^24 decisions). Texts are scored
-in blocks, each joined with the probabilities of the grams it contains.
+their nearest 2 bytes form a branch, and one task holds some branches. Only the
+top of the tree is joined on the driver and broadcast (at most 2^24 decisions).
+Texts are counted and scored in blocks: each sends its distinct grams to the
+branches, sorted and as differences, and gets their probabilities back.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystream.llm.similarity import BLOCK_BYTES, _joined, _packed
-from paystream.llm.utf8 import LOWER, Texts, chunks, hash_ranges, texts_of, words_of
+from paystream.llm.utf8 import LOWER, Texts, chunks, hash_ranges, mix, texts_of, words_of
 from paystream.session import run_dir
 
 END = 0  # ends every text, and stands before it as context
@@ -29,6 +29,7 @@ WORDS_PER_TASK = 6_000_000
 DEPTH = 6  # bytes of context; with the byte itself they fit into one number
 NEAR = 2  # bytes of context that name a branch
 TEXT_BLOCK_BYTES = 24 << 20
+TEXT_BYTES_PER_PART = 16 << 20  # how much text one part of the branches answers for
 GRAMS_AT_ONCE = 1_000_000
 
 
@@ -91,49 +92,110 @@ def weigh(
     return chance, rest, (nodes, zeros, ones, evidence)
 
 
-def gram_scores(counts: DataFrame) -> DataFrame:
-    """Log10 probability of each gram's byte after its context: gram, log_chance.
+def _planes(values: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on, which compress far better than whole numbers."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
-    `counts` has each gram once with its count `n` in the training texts; grams
-    to be scored that never occur there have n = 0.
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def pack_rising(values: np.ndarray) -> bytes:
+    """Rising numbers as their differences."""
+    return _planes(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def unpack_rising(data: bytes, kind: type) -> np.ndarray:
+    return np.cumsum(_from_planes(data, kind), dtype=kind)
+
+
+def _as_path(found: np.ndarray) -> np.ndarray:
+    """Grams with their byte as the highest one, then the nearest context, so that those close in the tree are close in size."""
+    return found.view(np.uint64).byteswap() >> np.uint64(8)
+
+
+def _from_path(paths: np.ndarray) -> np.ndarray:
+    return (paths << np.uint64(8)).byteswap().view(np.int64)
+
+
+def gram_lists(block: int, found: np.ndarray, n: np.ndarray, parts: int) -> pa.RecordBatch:
+    """The distinct grams of one block and their counts, one row for each part of the branches."""
+    paths = _as_path(found)
+    part = mix(((found >> 8) & ((1 << (8 * NEAR)) - 1)).astype(np.uint64)) % np.uint64(parts)
+    order = np.lexsort((paths, part))
+    paths, n = paths[order], n[order].astype(np.uint32)
+    bounds = np.searchsorted(part[order], np.arange(parts + 1))
+    held = np.flatnonzero(np.diff(bounds))
+    cuts = [slice(bounds[i], bounds[i + 1]) for i in held]
+    return pa.RecordBatch.from_pydict({
+        "part": held, "block": np.full(len(held), block),
+        "paths": pa.array([pack_rising(paths[cut]) for cut in cuts], pa.binary()),
+        "counts": pa.array([_planes(n[cut]) for cut in cuts], pa.binary()),
+    })
+
+
+def gram_scores(lists: DataFrame, parts: int) -> DataFrame:
+    """Log10 probability of each gram's byte after its context, per block and part: block, paths, scores.
+
+    `lists` has the rows of `gram_lists` of all blocks; grams that are to be
+    scored but don't occur in the training texts have the count 0.
     """
-    spark = counts.sparkSession
-    columns = ("found", "chances", "nodes", "zeros", "ones", "evidence")
+    spark = lists.sparkSession
+    tops = ("nodes", "zeros", "ones", "evidence")
+    columns = ("paths", "chances", "blocks", "sizes", "places", *tops)
 
     def grow(table: pa.Table) -> pa.Table:
-        found, n = table.column("gram").to_numpy(), table.column("n").to_numpy()
-        nodes, went = _decisions(found)
+        of_block = [unpack_rising(paths, np.uint64) for paths in table.column("paths").to_pylist()]
+        counts = np.concatenate([_from_planes(n, np.uint32) for n in table.column("counts").to_pylist()])
+        paths, at, (n,) = _summed(np.concatenate(of_block), counts)
+        nodes, went = _decisions(_from_path(paths))
         ones = (n[:, None] * went).ravel()
         zeros = np.repeat(n, 8) - ones
         chances, _, top = weigh(nodes.ravel(), zeros, ones, np.zeros(len(ones)), range(DEPTH, NEAR - 1, -1))
-        return pa.table(_packed(**dict(zip(columns, (found, chances.astype(np.float32), *top)))))
-
-    near = F.shiftright("gram", 8).bitwiseAND((1 << (8 * NEAR)) - 1)
-    branches = (
-        counts.select(near.alias("near"), "gram", "n")
-        .groupBy("near")
-        .applyInArrow(grow, ", ".join(f"{name} binary" for name in columns))
-        .checkpoint()
-    )
-    tops = branches.select(*columns[2:]).toArrow()  # at most 2^24 nodes, whatever the corpus
-    nodes = _joined(tops, "nodes", np.int64)
+        sizes = np.array([len(some) for some in of_block])
+        places = [pack_rising(some.astype(np.uint32)) for some in np.split(at, np.cumsum(sizes)[:-1])]
+        packed = _packed(blocks=table.column("block").to_numpy(), sizes=sizes, **dict(zip(tops, top)))
+        packed |= {
+            "paths": pa.array([pack_rising(paths)], pa.binary()),
+            "chances": pa.array([_planes(chances.astype(np.float32))], pa.binary()),
+            "places": pa.array([b"".join(places)], pa.binary()),
+        }
+        return pa.table({name: packed[name] for name in columns})
+
+    folder = run_dir(spark, "context-tree")
+    lists.repartition(parts, "part").groupBy("part").applyInArrow(
+        grow, ", ".join(f"{name} binary" for name in columns)
+    ).write.parquet(folder)
+    branches = spark.read.parquet(folder)
+    top = branches.select(*tops).toArrow()  # at most 2^24 nodes, whatever the corpus
+    nodes = _joined(top, "nodes", np.int64)
     order = np.argsort(nodes)
-    zeros, ones, evidence = (_joined(tops, name, np.float64)[order] for name in columns[3:])
+    zeros, ones, evidence = (_joined(top, name, np.float64)[order] for name in tops[1:])
     chance, rest, _ = weigh(nodes[order], zeros, ones, evidence, range(NEAR - 1, -1, -1))
     shared = spark.sparkContext.broadcast((nodes[order], chance, rest))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, chance, rest = shared.value
         for batch in batches:
-            for packed, chances in zip(batch.column(0), batch.column(1)):
-                found = np.frombuffer(packed.as_buffer(), np.int64)
-                nodes, went = _decisions(found)
+            for row in batch.to_pylist():
+                paths = unpack_rising(row["paths"], np.uint64)
+                nodes, went = _decisions(_from_path(paths))
                 at = np.searchsorted(known, nodes & ((1 << (8 * NEAR + 8)) - 1))
-                one = chance[at] + rest[at] * np.frombuffer(chances.as_buffer(), np.float32).reshape(-1, 8)
-                scores = np.log10(np.where(went, one, 1 - one)).sum(axis=1)
-                yield pa.RecordBatch.from_pydict({"gram": found, "log_chance": scores.astype(np.float32)})
+                one = chance[at] + rest[at] * _from_planes(row["chances"], np.float32).reshape(-1, 8)
+                scores = np.log10(np.where(went, one, 1 - one)).sum(axis=1).astype(np.float32)
+                begin = 0
+                for block, size in zip(np.frombuffer(row["blocks"], np.int64), np.frombuffer(row["sizes"], np.int64)):
+                    places = unpack_rising(row["places"][begin : begin + 4 * size], np.uint32)
+                    begin += 4 * size
+                    yield pa.RecordBatch.from_pydict({
+                        "block": pa.array([block], pa.int64()),
+                        "scores": pa.array([_planes(scores[places])], pa.binary()),
+                        "paths": pa.array([pack_rising(paths[places])], pa.binary()),
+                    })
 
-    return branches.select("found", "chances").mapInArrow(finish, "gram long, log_chance float")
+    return branches.select(*columns[:5]).mapInArrow(finish, "block long, scores binary, paths binary")
 
 
 def number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,55 +208,53 @@ def number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         read += int(offsets[-1])
 
 
-def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct grams of each block of texts, with their counts in its training texts."""
-    block, parts = None, []
+def count_grams(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Distinct grams of each block of texts, with their counts in its training texts, as `gram_lists`."""
+    block, found_in = None, []
 
     def summed() -> tuple[np.ndarray, np.ndarray]:
-        found, _, (n,) = _summed(*(np.concatenate(column) for column in zip(*parts)))
+        found, _, (n,) = _summed(*(np.concatenate(column) for column in zip(*found_in)))
         return found, n
 
-    def counted() -> pa.RecordBatch:
-        found, n = summed()
-        return pa.RecordBatch.from_pydict({"block": np.full(len(found), block), "gram": found, "n": n})
-
     for batch in number_blocks(batches):
         blocks = batch.column("block").to_numpy()
         training = batch.column("training").to_numpy(zero_copy_only=False)
         bounds = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])[: len(blocks)])
         for begin, end in zip(bounds, np.append(bounds[1:], len(blocks))):
-            if parts and blocks[begin] != block:
-                yield counted()
-                parts = []
+            if found_in and blocks[begin] != block:
+                yield gram_lists(block, *summed(), parts)
+                found_in = []
             block = blocks[begin]
             for row, past, texts in chunks(texts_of(batch.column("text")[begin:end])):
                 found, first = grams(texts)
                 learned = np.repeat(training[begin + row : begin + past], np.diff(first))
                 for kind, weight in ((found[learned], 1), (found[~learned], 0)):
                     distinct, n = np.unique(kind, return_counts=True)
-                    parts.append((distinct, n * weight))
-                if sum(len(distinct) for distinct, _ in parts[1:]) > GRAMS_AT_ONCE:
-                    parts = [summed()]
-    if parts:
-        yield counted()
-
-
-def tree_scores(rows: DataFrame) -> DataFrame:
-    """Per row: number, key, training, n_tokens, n_bytes and the context tree's score."""
-    folder = run_dir(rows.sparkSession, "gram-counts")
-    rows.select("number", "training", "text").mapInArrow(count_grams, "block long, gram long, n double").write.parquet(folder)
-    found = rows.sparkSession.read.parquet(folder)
-    learned = gram_scores(found.groupBy("gram").agg(F.sum("n").alias("n")))
+                    found_in.append((distinct, n * weight))
+                if sum(len(distinct) for distinct, _ in found_in[1:]) > GRAMS_AT_ONCE:
+                    found_in = [summed()]
+    if found_in:
+        yield gram_lists(block, *summed(), parts)
+
+
+def tree_scores(rows: DataFrame, size: int) -> DataFrame:
+    """Per row: number, key, training, n_tokens, n_bytes and the context tree's score; `size` is the length of all texts."""
+    parts = max(1, -(-size // TEXT_BYTES_PER_PART))
+    lists = rows.select("number", "training", "text").mapInArrow(
+        lambda batches: count_grams(batches, parts), "part long, block long, paths binary, counts binary"
+    )
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known.column("gram").to_numpy())
-        ordered = known.column("gram").to_numpy()[order]
-        scores = known.column("log_chance").to_numpy()[order]
+        lists = zip(known.column("paths").to_pylist(), known.column("scores").to_pylist())
+        found, scores = zip(*((_from_path(unpack_rising(p, np.uint64)), _from_planes(s, np.float32)) for p, s in lists))
+        found, scores = np.concatenate(found), np.concatenate(scores)
+        order = np.argsort(found)
+        found, scores = found[order], scores[order]
         texts = texts.combine_chunks()
         sums, lengths, tokens = [], [], []
         for _, _, some in chunks(texts_of(texts.column("text").combine_chunks())):
             asked, first = grams(some)
-            total = np.append(0.0, np.cumsum(scores[np.searchsorted(ordered, asked)], dtype=np.float64))
+            total = np.append(0.0, np.cumsum(scores[np.searchsorted(found, asked)], dtype=np.float64))
             sums.append(np.diff(total[first]))
             lengths.append(np.diff(first))
             tokens.append(np.diff(words_of(some).first) + 1)
@@ -206,18 +266,17 @@ def tree_scores(rows: DataFrame) -> DataFrame:
     return (
         rows.mapInArrow(number_blocks, f"key {kind}, training boolean, text string, number long, block long")
         .groupBy("block")
-        .cogroup(found.select("block", "gram").join(learned, "gram").groupBy("block"))
+        .cogroup(gram_scores(lists, parts).groupBy("block"))
         .applyInArrow(score, f"number long, key {kind}, training boolean, n_tokens long, n_bytes long, score double")
     )
 
 
-def word_scores(rows: DataFrame) -> DataFrame:
+def word_scores(rows: DataFrame, size: int) -> DataFrame:
     """Per row: sum of log10(c + 0.5) over its words, how many have c > 0; `distinct` sums to all words with c > 0.
 
     c is a word's count in the training rows. Blocks of texts send each row's
     distinct words to the words' tasks, which know c and return sums per row.
     """
-    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(1, -(-size // (6 * WORDS_PER_TASK)))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,7 +347,8 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
         F.col(key).alias("key"), F.coalesce(training, F.lit(False)).alias("training"), F.coalesce(text, F.lit("")).alias("text")
     )
     rows = rows.withColumn("number", F.monotonically_increasing_id())
-    table = tree_scores(rows).join(word_scores(rows), "number", "left").fillna(0, ["log_counts", "n_known", "distinct"]).checkpoint()
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    table = tree_scores(rows, size).join(word_scores(rows, size), "number", "left").fillna(0, ["log_counts", "n_known", "distinct"]).checkpoint()
     tokens, texts, distinct = table.agg(
         F.sum(F.when(F.col("training"), F.col("n_tokens"))), F.count_if("training"), F.sum("distinct")
     ).first()

@@ -7,7 +7,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from paystream.llm.language import fold
-from paystream.llm.scoring import DEPTH, gram_scores, grams, score_documents
+from paystream.llm.scoring import (
+    DEPTH, _from_path, _from_planes, gram_lists, gram_scores, grams, score_documents, unpack_rising,
+)
 from paystream.llm.utf8 import texts_of
 
 DOCS = "doc_id long, text string, number int, training int"
@@ -72,9 +74,16 @@ def test_tree_equals_the_plain_definition_and_bytes_sum_to_one(spark):
     counts = dict(zip(found.tolist(), n.astype(float).tolist()))
     seen, unseen = int(found[-1]) >> 8, 3 << 40 | 2 << 8 | 1
     asked = {context << 8 | byte: 0.0 for context in (seen, unseen) for byte in range(256)}
-    rows = gram_scores(spark.createDataFrame(list((asked | counts).items()), "gram long, n double")).collect()
-    scores = {r.gram: r.log_chance for r in rows}
-    assert len(scores) == len(asked | counts)
+    # two blocks, of which the second repeats some grams of the first
+    blocks = [asked | {gram: n - 1 for gram, n in counts.items()}, dict.fromkeys(counts, 1.0)]
+    lists = [gram_lists(i, np.array(list(block)), np.array(list(block.values())), 3) for i, block in enumerate(blocks)]
+    rows = gram_scores(spark.createDataFrame(pa.Table.from_batches(lists)), 3).collect()
+    scores = [{}, {}]
+    for row in rows:
+        grams_of_row = _from_path(unpack_rising(row.paths, np.uint64)).tolist()
+        scores[row.block] |= dict(zip(grams_of_row, _from_planes(row.scores, np.float32).tolist()))
+    assert set(scores[0]) == set(asked | counts) and scores[1].items() <= scores[0].items() and set(scores[1]) == set(counts)
+    scores = scores[0]
 
     def spelled(context):
         return tuple(context >> 8 * back & 255 for back in range(DEPTH))
