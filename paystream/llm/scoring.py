@@ -29,7 +29,7 @@ WORDS_PER_TASK = 6_000_000
 DEPTH = 6  # bytes of context; with the byte itself they fit into one number
 NEAR = 2  # bytes of context that name a branch
 TEXT_BLOCK_BYTES = 24 << 20
-TEXT_BYTES_PER_PART = 16 << 20  # how much text one part of the branches answers for
+TEXT_BYTES_PER_PART = 6 << 20  # how much text one part of the branches answers for
 GRAMS_AT_ONCE = 1_000_000
 
 
@@ -254,7 +254,9 @@ def tree_scores(rows: DataFrame, size: int) -> DataFrame:
         sums, lengths, tokens = [], [], []
         for _, _, some in chunks(texts_of(texts.column("text").combine_chunks())):
             asked, first = grams(some)
-            total = np.append(0.0, np.cumsum(scores[np.searchsorted(found, asked)], dtype=np.float64))
+            # looked up once each and in order, which takes a fraction of the time
+            distinct, at = np.unique(asked, return_inverse=True)
+            total = np.append(0.0, np.cumsum(scores[np.searchsorted(found, distinct)][at], dtype=np.float64))
             sums.append(np.diff(total[first]))
             lengths.append(np.diff(first))
             tokens.append(np.diff(words_of(some).first) + 1)
