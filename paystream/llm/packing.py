@@ -8,6 +8,7 @@ items, until one group holds them all or merging saves no more sequences.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+from tokenizers import Tokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from paystream.session import run_dir, shared_dir
 
 CAPACITY = 1024
 END_ID = 2
-RANK_FILE = "byte_bpe_50k.tiktoken"
+RANK_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 BINS_PER_GROUP = 20_000
 SLACK = 2  # a sequence this close to full is finished
 MIN_GAIN = 0.0005  # a round that saves a smaller share of its sequences is the last
@@ -37,9 +39,24 @@ PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
 @cache
-def _encoding(rank_lines: bytes) -> tiktoken.Encoding:
+def _tokenizer(definition: str) -> Tokenizer:
+    return Tokenizer.from_str(definition)
+
+
+@cache
+def _encoding(rank_lines: bytes, definition: str) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    added = {token["content"]: token["id"] for token in json.loads(definition)["added_tokens"]}
+    ranks = {token: rank for token, rank in ranks.items() if rank not in added.values()}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+
+def token_ids(text: str, rank_lines: bytes, definition: str) -> np.ndarray:
+    """The text's ids as the tokenizer's own library gives them, which is only asked where the faster one gives up."""
+    try:
+        return _encoding(rank_lines, definition).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # about a million spaces in a row are too many for its splitting
+        return np.array(_tokenizer(definition).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def token_pieces(
@@ -57,18 +74,19 @@ def token_pieces(
     empty text is the end token alone. Only documents longer than `capacity`
     are cut, into full pieces after a first one that may be shorter.
     `ids_crc32` is the checksum of the ids as little-endian unsigned 32-bit
-    numbers. Special-token strings in a text are ordinary text.
+    numbers. Strings that the vocabulary adds as special tokens are one token.
     `tokenizer_dir` defaults to the environment's TOKENIZER_DIR.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
-        rank_lines = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary, under 1 MB
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, RANK_FILE), "rb") as ranks, open(os.path.join(folder, TOKENIZER_FILE)) as definition:
+        vocabulary = docs.sparkSession.sparkContext.broadcast((ranks.read(), definition.read()))  # two files, 2 MB
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(rank_lines.value)
+        files = vocabulary.value
         for batch in slices(batches):
             rows, pieces = [], []
             for row, body in enumerate(batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(body.as_py() or ""), end_id).astype("<u4")
+                ids = np.append(token_ids(body.as_py() or "", *files), end_id).astype("<u4")
                 start = 0
                 while start < len(ids):
                     end = start + ((len(ids) - start) % capacity or capacity)

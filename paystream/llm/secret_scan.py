@@ -7,6 +7,7 @@ shape, its neighbours and how the whole text looks.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystream.llm import crf
-from paystream.llm.spans import Span, find_spans, sample_texts, with_added
+from paystream.llm.spans import Span, covered, find_spans, sample_texts, with_added
 from paystream.llm.utf8 import LOWER, Texts, chunks, hash_ranges, slices, texts_of, words_of
 
 KINDS = ("assign", "access", "hex", "model")
@@ -180,6 +181,7 @@ def model_spans(texts: Texts, model: SecretModel) -> list[list[Span]]:
     open_words = np.flatnonzero(emissions[:, OUTSIDE] - emissions[:, BEGIN:].max(axis=1) < gain)
     owner = np.searchsorted(first, open_words, "right") - 1
     breaks = np.flatnonzero((np.diff(open_words) > 1) | (np.diff(owner) > 0)) + 1
+    known, byte, char = -1, 0, 0  # the text, and a place in it as bytes and characters
     for run, text in zip(np.split(open_words, breaks), owner[np.append(0, breaks)] if len(owner) else []):
         begin, end = max(run[0] - 1, first[text]), min(run[-1] + 2, first[text + 1])
         tags = crf.viterbi(emissions[begin:end], change)
@@ -188,20 +190,22 @@ def model_spans(texts: Texts, model: SecretModel) -> list[list[Span]]:
             body = texts.data[starts[word] : ends[word]].tobytes().decode()
             start, end = secret_part(body)
             if start < end:
-                at = len(texts.data[offset : starts[word]].tobytes().decode())
+                if text != known:
+                    known, byte, char = text, offset, 0
+                char += len(texts.data[byte : starts[word]].tobytes().decode())
+                at, byte = char, starts[word]
                 spans[text].append((at + start, at + end, "model"))
     return spans
 
 
 def beyond(by_rule: list[Span], added: list[Span]) -> list[Span]:
     """The parts of the added spans that no rule's span covers."""
-    parts, taken = [], sorted(by_rule)
+    parts, (starts, ends) = [], covered(by_rule)
     for at, end, kind in added:
-        for start, stop, _ in taken:
-            if start < end and at < stop:
-                if at < start:
-                    parts.append((at, start, kind))
-                at = stop
+        for i in range(bisect_right(ends, at), bisect_left(starts, end)):
+            if at < starts[i]:
+                parts.append((at, starts[i], kind))
+            at = ends[i]
         if at < end:
             parts.append((at, end, kind))
     return parts

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -18,10 +19,23 @@ SPAN_TYPE = pa.list_(pa.struct([
 Span = tuple[int, int, str]
 
 
+def covered(spans: Sequence[Span]) -> tuple[list[int], list[int]]:
+    """The stretches that the spans cover, as rising starts and ends."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end, _ in sorted(spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def with_added(by_rule: Sequence[Span], added: Sequence[Span], kinds: Sequence[str]) -> list[dict]:
     """All rule spans and those added ones that touch none, by start and then kind as listed."""
-    taken = sorted((start, end) for start, end, _ in by_rule)
-    free = [s for s in added if not any(start < s[1] and s[0] < end for start, end in taken)]
+    starts, ends = covered(by_rule)
+    free = [s for s in added if bisect_right(ends, s[0]) == bisect_left(starts, s[1])]
     spans = [(*span, True) for span in by_rule] + [(*span, False) for span in free]
     spans.sort(key=lambda s: (s[0], kinds.index(s[2]), not s[3]))
     return [{"kind": kind, "start": start, "end": end, "by_rule": rule} for start, end, kind, rule in spans]

@@ -16,11 +16,10 @@ def test_best_fit_uses_the_tightest_open_bin():
 
 
 def test_pieces_rebuild_every_document(spark):
-    texts = ["a b c", None, "", "the end " * 1500, "a b c", "<|endoftext|> x", "  two  spaces\n\n é ▁"]
+    texts = ["a b c", None, "", "the end " * 1500, "a b c", "<|endoftext|> x<|endoftext|>", " " * 1_000_000 + "a", "  two  spaces\n\n é ▁"]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)] + [(0, "a b c", "clash")], DOCS)
     rows = pack_documents(docs, capacity=64, with_ids=True).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         expected = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
         mine = rows[rows.doc_id == i].sort_values(["sequence_id", "start"] if i == 0 else "start")

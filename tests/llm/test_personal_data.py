@@ -1,9 +1,15 @@
 """All addresses and numbers here are made up for the test."""
 
+import random
+import re
+import time
+
 import numpy as np
 import pytest
 
-from paystream.llm.personal_data import Tagger, find_personal_data, labelled_windows, model_spans, rule_spans, train
+from paystream.llm.personal_data import (
+    ANCHOR, Tagger, find_personal_data, labelled_windows, laid_out, model_spans, open_characters, rule_spans, train,
+)
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +27,44 @@ def test_patterns():
     assert spans("+1 (212) 555-0100, +1 555") == [("+1 (212) 555-0100", "phone")]
 
 
+def test_patterns_match_as_plain_expressions_do():
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    }
+    rng = random.Random(9)
+    for _ in range(20_000):
+        text = "".join(rng.choice("ab12.@@.-_ é") for _ in range(rng.randrange(24)))
+        for kind, pattern in plain.items():
+            assert [s[:2] for s in rule_spans(text) if s[2] == kind] == [m.span() for m in re.finditer(pattern, text)]
+
+
+def test_long_runs_take_seconds():
+    began = time.monotonic()
+    for text in ("x" * 1_000_000 + "@", "1" * 1_000_000, "0" * 5000 + "1.1.1.1", "a@" * 200_000, "+1" * 200_000):
+        rule_spans(text)
+    assert time.monotonic() - began < 10
+
+
+def test_unread_windows_change_nothing(tagger, spark, data_root):
+    texts = [r.text or "" for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").limit(60).collect()]
+    texts += ["write to bob at mailhost dot org or call (212) 555-0100", "", "9" * 500, "x" * 200 + " 4111 1111 1111 1112"]
+    row, first = laid_out(texts)
+    everywhere, _ = open_characters(row, tagger, np.arange(first[-1]))
+    sought = np.array([b + m.start() for t, b in zip(texts, first) for m in ANCHOR.finditer(t)])
+    near, _ = open_characters(row, tagger, sought)
+    runs = np.split(everywhere, np.flatnonzero(np.diff(everywhere) > 1) + 1)
+    assert set(near) <= set(everywhere) and all(set(run) <= set(near) for run in runs if np.isin(run, sought).any())
+
+
+def test_added_spans_on_planted_data(tagger):
+    planted = ["bob at mailhost dot org", "(212) 555-0100", "jane @ example.com", "4111 1111 1111 1112"]
+    texts = [f"as was said in the house, {value} and the rest of it follows here" for value in planted]
+    for text, value, spans in zip(texts, planted, model_spans(texts, tagger)):
+        at = text.index(value)
+        assert any(start < at + len(value) and at < end for start, end, _ in spans), value
+
+
 def test_gradient_is_the_slope_of_the_loss():
     from paystream.llm import crf
 

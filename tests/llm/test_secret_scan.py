@@ -1,9 +1,12 @@
 """All passwords, keys and tokens here are made up for the test."""
 
+import time
+
 import pyarrow as pa
 import pytest
 
 from paystream.llm.secret_scan import MASK, beyond, find_secrets, mask_secrets, model_spans, rule_spans, secret_part, train
+from paystream.llm.spans import with_added
 from paystream.llm.utf8 import texts_of
 
 DOCS = "doc_id long, text string, n_chars int, spans string"
@@ -77,3 +80,13 @@ def test_odd_rows_and_masking(spark, model):
 
 def test_training_without_texts(spark):
     assert train(spark.createDataFrame([(1, None, 0, "x")], DOCS)).weights.any()
+
+
+def test_many_secrets_in_one_text_take_little_time():
+    rules = [(10 * i, 10 * i + 6, "hex") for i in range(16_000)]
+    added = [(10 * i + 4, 10 * i + 9, "model") for i in range(16_000)]
+    began = time.monotonic()
+    free = beyond(rules, added)
+    assert free == [(10 * i + 6, 10 * i + 9, "model") for i in range(16_000)]
+    assert len(with_added(rules, free, ("hex", "model"))) == 32_000
+    assert time.monotonic() - began < 1
