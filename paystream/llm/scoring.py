@@ -25,7 +25,7 @@ from paystream.llm.utf8 import LOWER, Texts, chunks, hash_ranges, mix, texts_of,
 from paystream.session import run_dir
 
 END = 0  # ends every text, and stands before it as context
-WORDS_PER_TASK = 6_000_000
+WORDS_PER_TASK = 2_000_000
 DEPTH = 6  # bytes of context; with the byte itself they fit into one number
 NEAR = 2  # bytes of context that name a branch
 TEXT_BLOCK_BYTES = 24 << 20
