@@ -29,7 +29,7 @@ WORDS_PER_TASK = 2_000_000
 DEPTH = 6  # bytes of context; with the byte itself they fit into one number
 NEAR = 2  # bytes of context that name a branch
 TEXT_BLOCK_BYTES = 16 << 20
-TEXT_BYTES_PER_PART = 6 << 20  # how much text one part of the branches answers for
+TEXT_BYTES_PER_PART = 4 << 20  # how much text one part of the branches answers for
 GRAMS_AT_ONCE = 1_000_000
 
 
@@ -53,6 +53,15 @@ def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return distinct, at, [np.bincount(at, value, len(distinct)) for value in values]
 
 
+def _added_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and the sums of their counts, in about half the memory of `_summed`."""
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    del order
+    new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[new], np.add.reduceat(n, new, dtype=n.dtype) if len(new) else n
+
+
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     shift = sum(np.log(x + k) for k in range(6))
     y = x + 6
@@ -213,8 +222,9 @@ def count_grams(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Re
     block, found_in = None, []
 
     def summed() -> tuple[np.ndarray, np.ndarray]:
-        found, _, (n,) = _summed(*(np.concatenate(column) for column in zip(*found_in)))
-        return found, n
+        keys, n = (np.concatenate(column) for column in zip(*found_in))
+        found_in.clear()
+        return _added_up(keys, n)
 
     for batch in number_blocks(batches):
         blocks = batch.column("block").to_numpy()
@@ -230,7 +240,7 @@ def count_grams(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Re
                 learned = np.repeat(training[begin + row : begin + past], np.diff(first))
                 for kind, weight in ((found[learned], 1), (found[~learned], 0)):
                     distinct, n = np.unique(kind, return_counts=True)
-                    found_in.append((distinct, n * weight))
+                    found_in.append((distinct, (n * weight).astype(np.uint32)))
                 if sum(len(distinct) for distinct, _ in found_in[1:]) > GRAMS_AT_ONCE:
                     found_in = [summed()]
     if found_in:
