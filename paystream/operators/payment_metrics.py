@@ -18,10 +18,10 @@ def daily_payments(payments: DataFrame) -> DataFrame:
     return payments.groupBy("day").agg(sum_amount("amount").alias("amount"), F.count(F.lit(1)).alias("payments"))
 
 
-def monthly_phone_average(payments: DataFrame) -> DataFrame:
-    """Payments, total and mean per (phone, month); mean = total as double / payments."""
+def monthly_phone_average(payments: DataFrame, *by: str) -> DataFrame:
+    """Payments, total and mean per (phone, month), and per further columns; mean = total as double / payments."""
     return (
-        payments.groupBy("phone", "month")
+        payments.groupBy(*by, "phone", "month")
         .agg(F.count(F.lit(1)).alias("payments"), sum_amount("amount").alias("total"))
         .withColumn("mean", F.col("total").cast("double") / F.col("payments"))
     )

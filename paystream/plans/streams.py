@@ -34,7 +34,8 @@ from paystream.sources import positions
 from paystream.sources.logs import distinct_records
 from paystream.sources.topics import land_topic, longest_partition, publish_records, read_published, topic_stream
 from paystream.streaming.jobs import OrderRevenue, PaymentStats, RechargeMonitor, TopicJob
-from paystream.streaming.runner import run_until_caught_up, skip_empty, stateful_session
+from paystream.streaming.recurrence import running_recurrence
+from paystream.streaming.runner import await_all, run_until_caught_up, skip_empty, start, stateful_session
 
 
 def _in_two_parts(log: DataFrame, topic_dir: str, cap: int | None, run: Callable[[], None]) -> None:
@@ -181,6 +182,37 @@ def keyed_record_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def legacy_payment_store(spark: SparkSession, data_dir: str, cap: int | None = None) -> DataFrame:
+    """Per (phone, month) hashes with ``cnt`` and the legacy ``money`` figure, kept up to date from the stream."""
+    work = run_dir(spark, "legacy_payments")
+    topic, session = f"{work}/topic", stateful_session(spark)
+
+    def keep(changed: DataFrame, batch_id: int) -> None:
+        write_batch(changed, f"{work}/changes", batch_id)
+
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        rejects = checked_payments(batch).where(F.col("reason").isNotNull())
+        write_batch(rejects.select(*S.RECORD_KEY, "value", "reason"), f"{work}/rejects", batch_id)
+
+    def run() -> None:
+        figures = running_recurrence(payment_records(topic_stream(session, topic), with_timestamp=True, dedupe=False))
+        await_all([
+            start(figures, skip_empty(keep), f"{work}/checkpoints/figures", "update"),
+            start(topic_stream(spark, topic), skip_empty(quarantine), f"{work}/checkpoints/rejects"),
+        ])
+
+    _in_two_parts(Tables(spark, data_dir).payments, topic, cap, run)
+    changes = read_batches(spark, f"{work}/changes")
+    if changes is None:
+        return spark.createDataFrame([], "key string, field string, value double")
+    fields = F.array(
+        F.struct(F.lit("cnt").alias("field"), F.col("payments").cast("double").alias("value")),
+        F.struct(F.lit("money").alias("field"), F.col("recurrence").alias("value")),
+    )
+    key = F.concat(F.lit(S.PHONE_MONTH_PREFIX), "phone", F.lit(":"), "month").alias("key")
+    return latest_values(changes, ["phone", "month"]).select(key, F.inline(fields))
+
+
 def dictionary_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province dictionary written under ``dict:city`` and read back."""
     rows = Tables(spark, data_dir).dictionary.select(

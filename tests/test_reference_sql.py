@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from paystream.plans import batch
+from paystream.plans import batch, payment_versions, streams
 from paystream.plans.reference_sql import reference_sql
 from tests.compare import diff, duckdb_rows
 
@@ -63,6 +63,8 @@ QUERIES = {
     "category_affinity": batch.category_affinity,
     "daily_close_restatement": batch.daily_close_restatement,
     "recharge_retry_rate": batch.recharge_retry_rate,
+    "legacy_payment_store": streams.legacy_payment_store,
+    "payment_store_versions": payment_versions.payment_store_versions,
 }
 
 SQL = reference_sql()
