@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -247,21 +248,84 @@ def count_grams(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Re
         yield gram_lists(block, *summed(), parts)
 
 
-def tree_scores(rows: DataFrame, size: int) -> DataFrame:
-    """Per row: number, key, training, n_tokens, n_bytes and the context tree's score; `size` is the length of all texts."""
+def _hashed_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, and where each text's begin."""
+    starts, ends, first = words_of(texts)
+    return hash_ranges(LOWER[texts.data], starts, ends), first
+
+
+def word_counts(rows: DataFrame, size: int) -> DataFrame:
+    """How often each word of a block of texts occurs in all training texts: block, scores, paths, distinct.
+
+    `paths` are the words' hashes, `scores` their counts; `distinct` sums to
+    the number of words in the training texts. A block sends each of its words once.
+    """
+    parts = max(1, -(-size // (6 * WORDS_PER_TASK)))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in number_blocks(batches):
+            blocks = batch.column("block").to_numpy()
+            training = batch.column("training").to_numpy(zero_copy_only=False)
+            bounds = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])[: len(blocks)])
+            for begin, end in zip(bounds, np.append(bounds[1:], len(blocks))):
+                for row, past, texts in chunks(texts_of(batch.column("text")[begin:end]), BLOCK_BYTES):
+                    words, first = _hashed_words(texts)
+                    learned = np.repeat(training[begin + row : begin + past], np.diff(first))
+                    words, n = _added_up(words, learned.astype(np.uint32))
+                    ends = np.searchsorted((words >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24), np.arange(parts + 1))
+                    held = np.flatnonzero(np.diff(ends))
+                    yield pa.RecordBatch.from_pydict({
+                        "part": held, "block": np.full(len(held), blocks[begin]),
+                        "words": pa.array([pack_rising(words[ends[i] : ends[i + 1]]) for i in held], pa.binary()),
+                        "times": pa.array([_planes(n[ends[i] : ends[i + 1]]) for i in held], pa.binary()),
+                    })
+
+    def look_up(table: pa.Table) -> pa.Table:
+        sent = [unpack_rising(words, np.uint64) for words in table.column("words").to_pylist()]
+        times = np.concatenate([_from_planes(n, np.uint32) for n in table.column("times").to_pylist()])
+        _, at, (sums,) = _summed(np.concatenate(sent), times)
+        known = np.split(sums[at].astype(np.int64), np.cumsum([len(words) for words in sent])[:-1])
+        distinct = np.zeros(len(sent), np.int64)
+        distinct[0] = (sums > 0).sum()
+        return pa.table({
+            "block": table.column("block"), "scores": pa.array([_planes(n) for n in known], pa.binary()),
+            "paths": table.column("words"), "distinct": distinct,
+        })
+
+    return (
+        rows.select("number", "training", "text")
+        .mapInArrow(send, "part long, block long, words binary, times binary")
+        .groupBy("part")
+        .applyInArrow(look_up, "block long, scores binary, paths binary, distinct long")
+    )
+
+
+def block_scores(rows: DataFrame, size: int) -> DataFrame:
+    """Per row: key, training, n_tokens, n_bytes, the context tree's score, and what the baseline needs.
+
+    That is the sum of log10(c + 0.5) over the row's words, c being a word's
+    count in the training rows, and how many have c > 0. `distinct` sums to all
+    words with c > 0. `size` is the length of all texts.
+    """
     parts = max(1, -(-size // TEXT_BYTES_PER_PART))
     lists = rows.select("number", "training", "text").mapInArrow(
         lambda batches: count_grams(batches, parts), "part long, block long, paths binary, counts binary"
     )
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        counted = known.filter(pc.is_valid(known.column("distinct")))
+        known = known.filter(pc.is_null(known.column("distinct")))
+        words = np.concatenate([np.empty(0, np.uint64), *(unpack_rising(w, np.uint64) for w in counted.column("paths").to_pylist())])
+        counts = np.concatenate([np.empty(0, np.int64), *(_from_planes(n, np.int64) for n in counted.column("scores").to_pylist())])
+        order = np.argsort(words)
+        words, counts = words[order], counts[order]
         lists = zip(known.column("paths").to_pylist(), known.column("scores").to_pylist())
         found, scores = zip(*((_from_path(unpack_rising(p, np.uint64)), _from_planes(s, np.float32)) for p, s in lists))
         found, scores = np.concatenate(found), np.concatenate(scores)
         order = np.argsort(found)
         found, scores = found[order], scores[order]
         texts = texts.combine_chunks()
-        sums, lengths, tokens = [], [], []
+        sums, lengths, tokens, logs, n_known = [], [], [], [], []
         for _, _, some in chunks(texts_of(texts.column("text").combine_chunks())):
             asked, first = grams(some)
             # looked up once each and in order, which takes a fraction of the time
@@ -269,79 +333,29 @@ def tree_scores(rows: DataFrame, size: int) -> DataFrame:
             total = np.append(0.0, np.cumsum(scores[np.searchsorted(found, distinct)][at], dtype=np.float64))
             sums.append(np.diff(total[first]))
             lengths.append(np.diff(first))
-            tokens.append(np.diff(words_of(some).first) + 1)
-        return texts.select(["number", "key", "training"]).append_column(
-            "n_tokens", pa.array(np.concatenate(tokens))
-        ).append_column("n_bytes", pa.array(np.concatenate(lengths))).append_column("score", pa.array(np.concatenate(sums)))
+            hashed, first = _hashed_words(some)
+            tokens.append(np.diff(first) + 1)
+            c = counts[np.searchsorted(words, hashed)]
+            owner = np.repeat(np.arange(len(some)), np.diff(first))
+            logs.append(np.bincount(owner, np.log10(c + 0.5), len(some)).astype(float))
+            n_known.append(np.bincount(owner, c > 0, len(some)).astype(np.int64))
+        distinct = np.zeros(len(texts), np.int64)
+        distinct[0] = pc.sum(counted.column("distinct")).as_py() or 0
+        found = {"n_tokens": tokens, "n_bytes": lengths, "score": sums, "log_counts": logs, "n_known": n_known, "distinct": [distinct]}
+        return pa.table(
+            {"key": texts.column("key"), "training": texts.column("training")} | {name: np.concatenate(v) for name, v in found.items()}
+        )
 
     kind = rows.schema["key"].dataType.simpleString()
+    known = gram_scores(lists, parts).withColumn("distinct", F.lit(None).cast("long")).unionByName(word_counts(rows, size))
     return (
         rows.mapInArrow(number_blocks, f"key {kind}, training boolean, text string, number long, block long")
         .groupBy("block")
-        .cogroup(gram_scores(lists, parts).groupBy("block"))
-        .applyInArrow(score, f"number long, key {kind}, training boolean, n_tokens long, n_bytes long, score double")
-    )
-
-
-def word_scores(rows: DataFrame, size: int) -> DataFrame:
-    """Per row: sum of log10(c + 0.5) over its words, how many have c > 0; `distinct` sums to all words with c > 0.
-
-    c is a word's count in the training rows. Blocks of texts send each row's
-    distinct words to the words' tasks, which know c and return sums per row.
-    """
-    parts = max(1, -(-size // (6 * WORDS_PER_TASK)))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers = batch.column(0).to_numpy(zero_copy_only=False)
-            training = batch.column(1).to_numpy(zero_copy_only=False)
-            for begin, past, texts in chunks(texts_of(batch.column(2)), BLOCK_BYTES):
-                starts, ends, first = words_of(texts)
-                words = hash_ranges(LOWER[texts.data], starts, ends)
-                owner = np.repeat(np.arange(begin, past), np.diff(first))
-                part = (words >> np.uint64(40)) % np.uint64(parts)
-                order = np.lexsort((words, owner, part))
-                words, owner, part = words[order], owner[order], part[order]
-                new = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1]))[: len(words)])
-                times = np.diff(np.append(new, len(words)))
-                words, owner, part = words[new], owner[new], part[new]
-                bounds = np.searchsorted(part, np.arange(parts + 1))
-                for target in range(parts):
-                    mine = slice(bounds[target], bounds[target + 1])
-                    holders, counts = np.unique(owner[mine], return_counts=True)
-                    if len(holders):
-                        yield pa.RecordBatch.from_pydict({"part": pa.array([target], pa.int64()), **_packed(
-                            numbers=numbers[holders], training=training[holders], counts=counts,
-                            words=words[mine], times=times[mine].astype(np.int32),
-                        )})
-
-    def look_up(table: pa.Table) -> pa.Table:
-        numbers, counts = _joined(table, "numbers", np.int64), _joined(table, "counts", np.int64)
-        words, times = _joined(table, "words", np.uint64), _joined(table, "times", np.int32)
-        training = np.repeat(_joined(table, "training", bool), counts)
-        order = np.argsort(words)
-        ordered = words[order]
-        new = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-        sums = np.add.reduceat((times * training)[order].astype(np.int64), new)
-        known = np.empty(len(words), np.int64)
-        known[order] = np.repeat(sums, np.diff(np.append(new, len(words))))
-        first = np.cumsum(counts) - counts
-        distinct = np.zeros(len(numbers), np.int64)
-        distinct[0] = (sums > 0).sum()
-        return pa.table({
-            "number": numbers,
-            "log_counts": np.add.reduceat(times * np.log10(known + 0.5), first),
-            "n_known": np.add.reduceat(times * (known > 0), first).astype(np.int64),
-            "distinct": distinct,
-        })
-
-    return (
-        rows.select("number", "training", "text")
-        .mapInArrow(send, "part long, numbers binary, training binary, counts binary, words binary, times binary")
-        .groupBy("part")
-        .applyInArrow(look_up, "number long, log_counts double, n_known long, distinct long")
-        .groupBy("number")
-        .agg(F.sum("log_counts").alias("log_counts"), F.sum("n_known").alias("n_known"), F.sum("distinct").alias("distinct"))
+        .cogroup(known.groupBy("block"))
+        .applyInArrow(
+            score,
+            f"key {kind}, training boolean, n_tokens long, n_bytes long, score double, log_counts double, n_known long, distinct long",
+        )
     )
 
 
@@ -360,7 +374,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     )
     rows = rows.withColumn("number", F.monotonically_increasing_id())
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    table = tree_scores(rows, size).join(word_scores(rows, size), "number", "left").fillna(0, ["log_counts", "n_known", "distinct"]).checkpoint()
+    table = block_scores(rows, size).checkpoint()
     tokens, texts, distinct = table.agg(
         F.sum(F.when(F.col("training"), F.col("n_tokens"))), F.count_if("training"), F.sum("distinct")
     ).first()
