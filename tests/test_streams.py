@@ -354,3 +354,41 @@ def test_tables_of_a_batch_change_together(spark, tmp_path):
     assert content() == before
     jdbc.replace_batch({"A": rows(("a", 2), ("c", 2)), "B": rows(("b", 2))}, url, 1, props)  # a replayed batch
     assert content() == before
+
+
+def test_batches_grow_with_a_long_backlog():
+    """Each batch has a fixed cost, so a hundredfold backlog must not take a hundred times as many."""
+
+    def count(longest):
+        batches = streams.batches_of(longest, 4)
+        assert 0 < batches.records * batches.rounds <= S.MOST_RECORDS_PER_TRIGGER
+        return -(-longest // (batches.records * batches.rounds))
+
+    assert [count(n) for n in (2, 40, 5_000)] == [2, 2, 2]
+    assert count(38_000) == 8
+    assert all(count(n) <= 2 * S.BACKLOG_BATCHES for n in (380_000, 3_800_000, 16_000_000))
+    assert streams.batches_of(3_800_000, 4, cap=100)[:2] == (100, 1)  # a cap holds whatever the backlog
+
+
+def _small_batches(monkeypatch, folder):
+    """Make a small topic a long backlog, and keep the streams' folders in ``folder``."""
+    for name, value in {"RECORDS_PER_TRIGGER": 5, "BACKLOG_BATCHES": 4, "FILES_PER_TRIGGER": 8}.items():
+        monkeypatch.setattr(S, name, value)
+    monkeypatch.setattr(streams, "run_dir", lambda spark, name: str(folder / name))
+
+
+def _most_batches(folder):
+    return max(sum(p.name.isdigit() for p in commits.iterdir()) for commits in folder.rglob("commits"))
+
+
+@pytest.mark.parametrize(
+    "query, same_as",
+    [
+        ("stream_running_totals", "volume_per_minute"),
+    ],
+)
+def test_a_long_backlog_takes_few_batches(spark, data_root, tmp_path, monkeypatch, query, same_as):
+    _small_batches(monkeypatch, tmp_path)
+    folder = os.path.join(data_root, "sf0.001")
+    same(getattr(streams, query)(spark, folder), getattr(batch, same_as)(spark, folder))
+    assert _most_batches(tmp_path) <= 8
