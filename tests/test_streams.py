@@ -392,3 +392,12 @@ def test_a_long_backlog_takes_few_batches(spark, data_root, tmp_path, monkeypatc
     folder = os.path.join(data_root, "sf0.001")
     same(getattr(streams, query)(spark, folder), getattr(batch, same_as)(spark, folder))
     assert _most_batches(tmp_path) <= 8
+
+
+def test_legacy_figures_take_few_batches_for_a_long_backlog(spark, data_root, tmp_path, monkeypatch):
+    _small_batches(monkeypatch, tmp_path)
+    folder = os.path.join(data_root, "sf0.001")
+    store = _store(streams.legacy_payment_store(spark, folder))
+    payments = payment_records(batch.Tables(spark, folder).payments).count()
+    assert sum(value for (_, field), value in store.items() if field == "cnt") == payments
+    assert _most_batches(tmp_path) <= 8
