@@ -401,3 +401,11 @@ def test_legacy_figures_take_few_batches_for_a_long_backlog(spark, data_root, tm
     payments = payment_records(batch.Tables(spark, folder).payments).count()
     assert sum(value for (_, field), value in store.items() if field == "cnt") == payments
     assert _most_batches(tmp_path) <= 8
+
+
+def test_counters_take_few_batches_for_a_long_backlog(spark, data_root, tmp_path, monkeypatch):
+    _small_batches(monkeypatch, tmp_path)
+    folder = os.path.join(data_root, "sf0.001")
+    store = _store(streams.recharge_job(spark, folder, cap=None, counters_only=True).store())
+    assert store[S.FACTS_KEY, "orderCount"] == batch.recharge_totals(spark, folder).first().orders
+    assert _most_batches(tmp_path) <= 8
