@@ -385,6 +385,7 @@ def _most_batches(folder):
     "query, same_as",
     [
         ("stream_running_totals", "volume_per_minute"),
+        ("stream_late_records", "hourly_flow"),
     ],
 )
 def test_a_long_backlog_takes_few_batches(spark, data_root, tmp_path, monkeypatch, query, same_as):
