@@ -386,6 +386,7 @@ def _most_batches(folder):
     [
         ("stream_running_totals", "volume_per_minute"),
         ("stream_late_records", "hourly_flow"),
+        ("stream_top_provinces", "top_provinces"),
     ],
 )
 def test_a_long_backlog_takes_few_batches(spark, data_root, tmp_path, monkeypatch, query, same_as):
