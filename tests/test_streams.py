@@ -388,6 +388,7 @@ def _most_batches(folder):
         ("stream_late_records", "hourly_flow"),
         ("stream_top_provinces", "top_provinces"),
         ("cumulative_province_stats", "province_order_stats"),
+        ("stream_batch_deltas", "province_hourly_failures"),
     ],
 )
 def test_a_long_backlog_takes_few_batches(spark, data_root, tmp_path, monkeypatch, query, same_as):
