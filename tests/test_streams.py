@@ -389,6 +389,7 @@ def _most_batches(folder):
         ("stream_top_provinces", "top_provinces"),
         ("cumulative_province_stats", "province_order_stats"),
         ("stream_batch_deltas", "province_hourly_failures"),
+        ("cumulative_upsert", "hourly_flow"),
     ],
 )
 def test_a_long_backlog_takes_few_batches(spark, data_root, tmp_path, monkeypatch, query, same_as):
