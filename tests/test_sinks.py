@@ -48,6 +48,13 @@ def test_landing_merge_replaces_and_inserts(spark, tmp_path):
     assert got == [("t", 0, 1, "a"), ("t", 0, 2, "B"), ("t", 0, 3, "d"), ("t", 1, 5, "c")]
 
 
+def test_first_landing_is_written_once(spark, tmp_path):
+    rows = spark.createDataFrame([("t", 0, 1, "a"), ("t", 0, 1, "a")], "topic string, partition bigint, offset bigint, v string")
+    merge_into(rows, str(tmp_path / "landing"), str(tmp_path / "staging"))
+    assert not (tmp_path / "staging").exists()
+    assert read_landing(spark, str(tmp_path / "landing"), ["offset", "v"]).collect() == [(1, "a")]
+
+
 def test_merge_into_an_unreadable_table_raises_and_leaves_it(spark, tmp_path):
     schema = "topic string, partition bigint, offset bigint, v string"
     broken = tmp_path / "landing" / "topic=t" / "partition=0" / "segment=0" / "part-0.parquet"
