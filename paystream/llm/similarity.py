@@ -25,7 +25,7 @@ from paystream.session import shared_dir
 WORDS = 5
 PERCENT = 80
 LIST_COST = 2  # a shingle is written to an inverted list and read from it
-LISTS_PER_TASK = 6_000_000  # shingles, distinct per block of texts
+LISTS_PER_TASK = 3_000_000  # shingles, distinct per block of texts
 BLOCK_BYTES = 8 << 20
 SETS_PER_BLOCK = 512
 COLUMNS_AT_ONCE = 8192
@@ -191,10 +191,11 @@ def shared_sets(docs: DataFrame, text: str, words: int, percent: int, n_shingles
         ordered = shingles[order]
         new = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
         often = np.empty(len(shingles), np.int32)
-        lengths = np.diff(np.append(new, len(ordered)))
+        lengths = np.diff(np.append(new, len(ordered))).astype(np.int32)
         often[order] = np.repeat(lengths, lengths)
+        del order, ordered, new, lengths
         shared = often > 1
-        owner = np.repeat(np.arange(len(ids)), counts)[shared]
+        owner = np.repeat(np.arange(len(ids), dtype=np.int32), counts)[shared]
         shingles, often = shingles[shared], often[shared]
         target = ids[owner] % n_lists
         rows = []
