@@ -32,6 +32,7 @@ NEAR = 2  # bytes of context that name a branch
 TEXT_BLOCK_BYTES = 16 << 20
 TEXT_BYTES_PER_PART = 4 << 20  # how much text one part of the branches answers for
 GRAMS_AT_ONCE = 1_000_000
+GRAMS_WEIGHED_AT_ONCE = 200_000  # each is eight decisions
 
 
 def grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -102,6 +103,27 @@ def weigh(
     return chance, rest, (nodes, zeros, ones, evidence)
 
 
+def weigh_branches(found: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """`weigh` for the decisions of grams seen `n` times, down to where their branches begin.
+
+    Gives the chances as one list and the last depth's nodes. Branches share
+    no node there, so only some are held as decisions at a time.
+    """
+    branch = (found >> 8) & ((1 << (8 * NEAR)) - 1)
+    order = np.argsort(branch, kind="stable")
+    begins = np.flatnonzero(np.diff(branch[order], prepend=-1))
+    cuts = begins[np.flatnonzero(np.diff(begins // GRAMS_WEIGHED_AT_ONCE)) + 1]
+    chances, tops = np.empty((len(found), 8), np.float32), []
+    for some in np.split(order, cuts):
+        nodes, went = _decisions(found[some])
+        ones = (n[some, None] * went).ravel()
+        zeros = np.repeat(n[some], 8) - ones
+        chance, _, top = weigh(nodes.ravel(), zeros, ones, np.zeros(len(ones)), range(DEPTH, NEAR - 1, -1))
+        chances[some] = chance.reshape(-1, 8)
+        tops.append(top)
+    return chances.ravel(), tuple(np.concatenate(column) for column in zip(*tops))
+
+
 def _planes(values: np.ndarray) -> bytes:
     """The numbers' first bytes, then their second ones and so on, which compress far better than whole numbers."""
     return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
@@ -160,16 +182,13 @@ def gram_scores(lists: DataFrame, parts: int) -> DataFrame:
         of_block = [unpack_rising(paths, np.uint64) for paths in table.column("paths").to_pylist()]
         counts = np.concatenate([_from_planes(n, np.uint32) for n in table.column("counts").to_pylist()])
         paths, at, (n,) = _summed(np.concatenate(of_block), counts)
-        nodes, went = _decisions(_from_path(paths))
-        ones = (n[:, None] * went).ravel()
-        zeros = np.repeat(n, 8) - ones
-        chances, _, top = weigh(nodes.ravel(), zeros, ones, np.zeros(len(ones)), range(DEPTH, NEAR - 1, -1))
+        chances, top = weigh_branches(_from_path(paths), n)
         sizes = np.array([len(some) for some in of_block])
         places = [pack_rising(some.astype(np.uint32)) for some in np.split(at, np.cumsum(sizes)[:-1])]
         packed = _packed(blocks=table.column("block").to_numpy(), sizes=sizes, **dict(zip(tops, top)))
         packed |= {
             "paths": pa.array([pack_rising(paths)], pa.binary()),
-            "chances": pa.array([_planes(chances.astype(np.float32))], pa.binary()),
+            "chances": pa.array([_planes(chances)], pa.binary()),
             "places": pa.array([b"".join(places)], pa.binary()),
         }
         return pa.table({name: packed[name] for name in columns})
