@@ -3,7 +3,9 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from paystream.functions import columns
 from paystream.operators import recharge_metrics as rm
 from paystream.operators.recharge import recharge_facts, recharge_records, recharge_rejects
 from paystream.sources.dictionary import province_dictionary
@@ -141,3 +143,13 @@ def test_strict_mode_raises_on_rejects(spark):
 def test_dictionary_with_another_separator(spark):
     d = province_dictionary(lines(spark, ["101\tArvenna", "102\tBel crosse\t"]), separator="\t")
     assert dict(d.collect()) == {"101": "Arvenna", "102": "Bel crosse"}
+
+
+def test_only_numbers_that_would_change_are_marked(spark):
+    """Marking takes longer than reading a record, and hexadecimal identifiers look like exponents."""
+    values = ['{"id":"RC2e4f1.5","n":5}', '{"n":[1, 2e3]}', '{"n":-0}', '{"n": 1.50}', '{"n":-1.5}']  # made up
+    marked = columns._with_marked_numbers(F.col("value")) != F.col("value")
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    assert [r[0] for r in df.select(marked).collect()] == [False, True, True, True, True]
+    texts = df.select(columns.json_text_fields("value", ["n"])["n"]).collect()
+    assert [r[0] for r in texts] == ["5", "[1,2e3]", "-0", "1.50", "-1.5"]
