@@ -118,6 +118,13 @@ def test_topic_is_delivered_in_offset_order(spark, data_dir, tmp_path):
     assert last == {r.partition: r.top for r in log.groupBy("partition").agg(F.max("offset").alias("top")).collect()}
 
 
+def test_rounds_of_a_topic_are_landed_side_by_side(spark, data_dir, tmp_path):
+    land_topic(batch.Tables(spark, data_dir).recharge, str(tmp_path / "topic"), 20)
+    files = list((tmp_path / "topic").glob("round=*/*.parquet"))
+    assert len(files) == len({f.parent for f in files}) > 8
+    assert len({f.name.split("-")[1] for f in files}) > 2  # numbers of the tasks that wrote them
+
+
 def test_log_ingest_keeps_every_record(spark, data_dir):
     t = batch.Tables(spark, data_dir)
     want = t.recharge.unionByName(t.orders).dropDuplicates(["topic", "partition", "offset"]).select("topic", "value")
