@@ -377,6 +377,15 @@ def test_batches_grow_with_a_long_backlog():
     assert streams.batches_of(3_800_000, 4, cap=100)[:2] == (100, 1)  # a cap holds whatever the backlog
 
 
+def test_streamed_ranking_names_provinces_after_counting(spark, data_root, tmp_path, monkeypatch):
+    """The dictionary meets a row per code in every batch, not a row per order."""
+    named = []
+    name = rm.name_provinces
+    monkeypatch.setattr(rm, "name_provinces", lambda rows, dictionary: named.append(rows.columns) or name(rows, dictionary))
+    streams.stream_top_provinces(spark, os.path.join(data_root, "sf0.001"))
+    assert named and all(columns == ["province_code", "orders", "failed_orders"] for columns in named)
+
+
 def _small_batches(monkeypatch, folder):
     """Make a small topic a long backlog, and keep the streams' folders in ``folder``."""
     for name, value in {"RECORDS_PER_TRIGGER": 5, "BACKLOG_BATCHES": 4, "FILES_PER_TRIGGER": 8}.items():
