@@ -20,7 +20,7 @@ from paystream.sinks import kv
 from paystream.sinks.tables import SnapshotTable, write_batch
 from paystream.sources.topics import land_topic, longest_partition, topic_stream
 from paystream.streaming.jobs import PaymentStats, RechargeMonitor
-from paystream.streaming.runner import run_until_caught_up
+from paystream.streaming.runner import run_until_caught_up, skip_empty
 from tests.compare import diff
 from tests.fixtures import FileHashClient
 
@@ -377,6 +377,24 @@ def test_batches_grow_with_a_long_backlog():
     assert streams.batches_of(3_800_000, 4, cap=100)[:2] == (100, 1)  # a cap holds whatever the backlog
 
 
+def test_a_batch_that_is_read_once_is_not_cached(spark):
+    cached = []
+    handler = skip_empty(lambda batch, batch_id: cached.append(batch.storageLevel.useMemory), reads_once=True)
+    handler(spark.range(3), 0)
+    handler(spark.range(0), 1)  # empty, so it isn't handled
+    assert cached == [False]
+
+
+def test_a_small_batch_is_aggregated_without_a_shuffle(spark, capsys):
+    def explain(batch, batch_id):
+        batch.groupBy("id").count().explain()
+
+    skip_empty(explain, one_task=True)(spark.range(0, 8, 1, 4), 0)
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Exchange" not in plan
+    assert streams.batches_of(38_000, 4, cap=100).one_task and not streams.batches_of(38_000, 4).one_task
+
+
 def test_streamed_ranking_names_provinces_after_counting(spark, data_root, tmp_path, monkeypatch):
     """The dictionary meets a row per code in every batch, not a row per order."""
     named = []
